@@ -235,7 +235,8 @@ def area_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         return sections.limit(0)
     path = out_dir or new_work_dir(spark, "area-report")
     replace_table(sections, path, partition_by=["section"])
-    return spark.read.parquet(path).select(*SECTION_COLUMNS)
+    back = spark.read.parquet(path).withColumn("section", F.col("section").cast("string"))
+    return back.select(*SECTION_COLUMNS)
 
 
 def area_top_schools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +352,8 @@ def reports_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = area_sections(schools, schooling, activity, cities, all_cities_headline=True)
     path = out_dir or new_work_dir(spark, "reports-by-area")
     replace_table(out, path, partition_by=["city"])
-    return spark.read.parquet(path).select("city", *SECTION_COLUMNS)
+    back = spark.read.parquet(path)
+    return back.select(F.col("city").cast("string").alias("city"), *SECTION_COLUMNS)
 
 
 def college_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +458,7 @@ def ingest_activity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     replace_table(clean, f"{base}/clean", partition_by=["app_cycle"])
     replace_table(quarantine, f"{base}/quarantine")
     back = spark.read.parquet(f"{base}/clean")
-    return back.select("applicant_id", "term", "app_cycle", "stage", "entry_level", "college_name",
+    return back.select("applicant_id", "term", F.col("app_cycle").cast("string").alias("app_cycle"), "stage", "entry_level", "college_name",
                        "mcu_code", "mcu_title", "recorded_at", "copies")
 
 
@@ -478,3 +480,224 @@ def snapshot_admissions(spark: SparkSession, data_dir: str, out_dir: str | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, used by the test suite
+# ---------------------------------------------------------------------------
+
+# Shared cohort definitions: the area, de-duplicated inputs, cohort records
+# and cohort activity within the report term and cycles.
+_COHORT_SQL = """
+area as (select city from (select city, count(*) as n from schools group by city) order by n desc, city limit 1),
+sg as (select distinct * from schooling),
+act as (select distinct * from activity),
+rec as (select sg.applicant_id, s.mident, s.school_name from sg join schools s on sg.mident_code = s.mident
+        where s.city in (select city from area)),
+ca as (select * from act where applicant_id in (select applicant_id from rec)
+       and term = 'Fall' and app_cycle in ('2023', '2024', '2025')),
+apps as (select * from ca where enrolment_stage = 'Application'),
+regs as (select * from ca where enrolment_stage = 'Registration' and entry_level = '1'),
+titles as (select mcu_code, min(mcu_title) as mcu_title from activity where mcu_code is not null group by 1)
+"""
+
+AREA_TOP_SCHOOLS_SQL = f"""
+with {_COHORT_SQL},
+c as (select mident, school_name, count(*) as records, count(distinct applicant_id) as applicants from rec group by 1, 2),
+r as (select *, cast(row_number() over (order by records desc, mident) as integer) as rank from c)
+select rank, mident, school_name, records, applicants from r where rank <= 20
+"""
+
+AREA_TOP_COLLEGES_SQL = f"""
+with {_COHORT_SQL},
+s as (select 'application' as stage, college_name from apps union all select 'registration', college_name from regs),
+c as (select stage, college_name, count(*) as count from s where college_name is not null group by 1, 2),
+r as (select *, cast(row_number() over (partition by stage order by count desc, college_name) as integer) as rank,
+             count / sum(count) over (partition by stage) as share from c)
+select stage, rank, college_name, count, share from r where rank <= 20
+"""
+
+AREA_TOP_PROGRAMMES_SQL = f"""
+with {_COHORT_SQL},
+s as (select 'application' as stage, mcu_code from apps union all select 'registration', mcu_code from regs),
+c as (select stage, mcu_code, count(*) as count from s where mcu_code is not null group by 1, 2),
+r as (select *, cast(row_number() over (partition by stage order by count desc, mcu_code) as integer) as rank,
+             count / sum(count) over (partition by stage) as share from c)
+select stage, rank, r.mcu_code, t.mcu_title, count, share from r left join titles t using (mcu_code) where rank <= 20
+"""
+
+AREA_YEARLY_TOTALS_SQL = f"""
+with {_COHORT_SQL}
+select app_cycle,
+  count(*) filter (where enrolment_stage = 'Application') as applications,
+  count(*) filter (where enrolment_stage = 'Registration' and entry_level = '1') as registrations,
+  count(distinct applicant_id) filter (where enrolment_stage = 'Registration' and entry_level = '1') as registrants
+from ca group by 1
+"""
+
+AREA_HEADLINE_COUNTS_SQL = f"""
+with {_COHORT_SQL}
+select (select count(distinct mident) from rec) as schools, (select count(*) from rec) as prospect_records,
+  (select count(distinct applicant_id) from rec) as prospects, (select count(*) from apps) as applications,
+  (select count(distinct applicant_id) from apps) as applicants, (select count(*) from regs) as registrations,
+  (select count(distinct applicant_id) from regs) as registrants
+"""
+
+_SECTIONS_SQL = """
+top_schools as (select 'schools' as section, mident as key, school_name as label, count(*) as count
+                from rec group by mident, school_name),
+top_app_col as (select 'app_colleges' as section, college_name as key, null as label, count(*) as count
+                from apps where college_name is not null group by 2),
+top_reg_col as (select 'reg_colleges' as section, college_name as key, null as label, count(*) as count
+                from regs where college_name is not null group by 2),
+top_app_prog as (select 'app_programmes' as section, a.mcu_code as key, t.mcu_title as label, count(*) as count
+                 from apps a left join titles t using (mcu_code) where a.mcu_code is not null group by 2, 3),
+top_reg_prog as (select 'reg_programmes' as section, a.mcu_code as key, t.mcu_title as label, count(*) as count
+                 from regs a left join titles t using (mcu_code) where a.mcu_code is not null group by 2, 3),
+tops as (select * from top_schools union all select * from top_app_col union all select * from top_reg_col
+         union all select * from top_app_prog union all select * from top_reg_prog),
+ranked as (select section, cast(row_number() over (partition by section order by count desc, key) as integer) as rank,
+                  key, cast(label as varchar) as label, count, count / sum(count) over (partition by section) as share from tops),
+years as (select 'app_years' as section, app_cycle as key, count(*) as count from apps group by 2
+          union all select 'reg_years', app_cycle, count(*) from regs group by 2),
+head as (select 'schools' as key, (select count(distinct mident) from rec) as count
+         union all select 'prospect_records', (select count(*) from rec)
+         union all select 'prospects', (select count(distinct applicant_id) from rec)
+         union all select 'applications', (select count(*) from apps)
+         union all select 'registrants', (select count(distinct applicant_id) from regs))
+"""
+
+AREA_REPORT_SQL = f"""
+with {_COHORT_SQL}, {_SECTIONS_SQL}
+select section, rank, key, label, count, share from ranked where rank <= 20
+union all select section, cast(null as integer), key, cast(null as varchar), count, cast(null as double) from years
+union all select 'headline', cast(null as integer), key, cast(null as varchar), count, cast(null as double) from head
+"""
+
+COLLEGE_REPORT_SQL = f"""
+with {_COHORT_SQL},
+college as (select college_name from (select college_name, count(*) as n from act where college_name is not null
+            group by 1) order by n desc, college_name limit 1),
+cact as (select * from ca where college_name in (select college_name from college)),
+crec as (select * from rec where applicant_id in (select applicant_id from cact)),
+capps as (select * from cact where enrolment_stage = 'Application'),
+cregs as (select * from cact where enrolment_stage = 'Registration' and entry_level = '1'),
+tops as (select 'schools' as section, mident as key, school_name as label, count(*) as count from crec group by 2, 3
+         union all select 'app_programmes', a.mcu_code, t.mcu_title, count(*) from capps a left join titles t using (mcu_code)
+                   where a.mcu_code is not null group by 2, 3
+         union all select 'reg_programmes', a.mcu_code, t.mcu_title, count(*) from cregs a left join titles t using (mcu_code)
+                   where a.mcu_code is not null group by 2, 3),
+ranked as (select section, cast(row_number() over (partition by section order by count desc, key) as integer) as rank,
+                  key, label, count, count / sum(count) over (partition by section) as share from tops),
+years as (select 'app_years' as section, app_cycle as key, count(*) as count from capps group by 2
+          union all select 'reg_years', app_cycle, count(*) from cregs group by 2),
+head as (select 'schools' as key, (select count(distinct mident) from crec) as count
+         union all select 'prospects', (select count(distinct applicant_id) from crec)
+         union all select 'applications', (select count(*) from capps)
+         union all select 'registrants', (select count(distinct applicant_id) from cregs))
+select section, rank, key, label, count, share from ranked where rank <= 20
+union all select section, cast(null as integer), key, cast(null as varchar), count, cast(null as double) from years
+union all select 'headline', cast(null as integer), key, cast(null as varchar), count, cast(null as double) from head
+"""
+
+REPORTS_BY_AREA_SQL = """
+with sg as (select distinct * from schooling),
+act as (select distinct * from activity),
+rec as (select s.city, sg.applicant_id, s.mident, s.school_name from sg join schools s on sg.mident_code = s.mident),
+members as (select distinct city, applicant_id from rec),
+ca as (select m.city, a.* from act a join members m using (applicant_id)
+       where term = 'Fall' and app_cycle in ('2023', '2024', '2025')),
+apps as (select * from ca where enrolment_stage = 'Application'),
+regs as (select * from ca where enrolment_stage = 'Registration' and entry_level = '1'),
+titles as (select mcu_code, min(mcu_title) as mcu_title from activity where mcu_code is not null group by 1),
+tops as (select city, 'schools' as section, mident as key, school_name as label, count(*) as count from rec group by 1, 3, 4
+         union all select city, 'app_colleges', college_name, null, count(*) from apps where college_name is not null group by 1, 3
+         union all select city, 'reg_colleges', college_name, null, count(*) from regs where college_name is not null group by 1, 3
+         union all select city, 'app_programmes', a.mcu_code, t.mcu_title, count(*) from apps a left join titles t using (mcu_code)
+                   where a.mcu_code is not null group by 1, 3, 4
+         union all select city, 'reg_programmes', a.mcu_code, t.mcu_title, count(*) from regs a left join titles t using (mcu_code)
+                   where a.mcu_code is not null group by 1, 3, 4),
+ranked as (select city, section, cast(row_number() over (partition by city, section order by count desc, key) as integer) as rank,
+                  key, cast(label as varchar) as label, count, count / sum(count) over (partition by city, section) as share from tops),
+years as (select city, 'app_years' as section, app_cycle as key, count(*) as count from apps group by 1, 3
+          union all select city, 'reg_years', app_cycle, count(*) from regs group by 1, 3),
+cities as (select distinct city from schools),
+h as (select c.city,
+        coalesce((select count(distinct mident) from rec r where r.city = c.city), 0) as schools,
+        coalesce((select count(*) from rec r where r.city = c.city), 0) as prospect_records,
+        coalesce((select count(distinct applicant_id) from rec r where r.city = c.city), 0) as prospects,
+        coalesce((select count(*) from apps r where r.city = c.city), 0) as applications,
+        coalesce((select count(distinct applicant_id) from regs r where r.city = c.city), 0) as registrants
+      from cities c),
+head as (unpivot h on schools, prospect_records, prospects, applications, registrants into name key value count)
+select city, section, rank, key, label, count, share from ranked where rank <= 20
+union all select city, section, cast(null as integer), key, cast(null as varchar), count, cast(null as double) from years
+union all select city, 'headline', cast(null as integer), key, cast(null as varchar), count, cast(null as double) from head
+"""
+
+COLLEGE_FUNNEL_SQL = """
+with a as (select * from activity where college_name is not null)
+select college_name, app_cycle,
+  count(distinct applicant_id) filter (where enrolment_stage = 'Application') as applicants,
+  count(distinct applicant_id) filter (where enrolment_stage = 'Offer') as offered,
+  count(distinct applicant_id) filter (where enrolment_stage = 'Confirmation') as confirmed,
+  count(distinct applicant_id) filter (where enrolment_stage = 'Registration') as registered,
+  (select count(*) from (select distinct * from activity d where d.enrolment_stage = 'Application'
+     and d.college_name = a.college_name and d.app_cycle = a.app_cycle)) as application_rows
+from a group by college_name, app_cycle
+"""
+
+PROGRAMME_TITLES_SQL = """
+select mcu_code, min(mcu_title) as mcu_title, count(distinct mcu_title) as title_count, count(*) as rows
+from activity where mcu_code is not null group by 1
+"""
+
+TREND_COUNTS_SQL = """
+with a as (select distinct * from activity),
+s as (select app_cycle, regexp_replace(enrolment_stage, '^\\s+|\\s+$', '', 'g') as t, applicant_id from a)
+select app_cycle, upper(substr(t, 1, 1)) || lower(substr(t, 2)) as stage, count(*) as rows,
+       count(distinct applicant_id) as applicants
+from s group by 1, 2
+"""
+
+ROW_PERCENTS_SQL = """
+with a as (select distinct * from activity where enrolment_stage = 'Registration' and mcu_code is not null),
+c as (select mcu_code, entry_level, count(*) as count from a group by 1, 2)
+select mcu_code, entry_level, count, sum(count) over (partition by mcu_code) as row_count,
+       count / sum(count) over (partition by mcu_code) as pct from c
+"""
+
+COL_PERCENTS_SQL = """
+with a as (select distinct * from activity where enrolment_stage = 'Application' and college_name is not null),
+c as (select college_name, app_cycle, count(*) as count from a group by 1, 2)
+select college_name, app_cycle, count, count / sum(count) over (partition by app_cycle) as pct from c
+"""
+
+TOP_K_SHARE_SQL = """
+with a as (select distinct * from activity where enrolment_stage = 'Application' and mcu_code is not null),
+c as (select mcu_code, count(*) as count from a group by 1),
+r as (select *, cast(row_number() over (order by count desc, mcu_code) as integer) as rank,
+             count / sum(count) over () as share from c),
+t as (select mcu_code, min(mcu_title) as mcu_title from activity where mcu_code is not null group by 1)
+select rank, r.mcu_code, t.mcu_title, count, share from r left join t using (mcu_code) where rank <= 20
+"""
+
+DEDUPE_SCHOOLING_SQL = """
+select applicant_id, mident_code, max(grad_year) as grad_year, count(*) as records from schooling group by 1, 2
+"""
+
+INGEST_ACTIVITY_SQL = """
+with c as (select applicant_id, term, app_cycle, enrolment_stage, entry_level, college_name, mcu_code, mcu_title,
+                  recorded_at, count(*) as copies from activity group by all),
+s as (select *, regexp_replace(enrolment_stage, '^\\s+|\\s+$', '', 'g') as t from c)
+select applicant_id, term, app_cycle, upper(substr(t, 1, 1)) || lower(substr(t, 2)) as stage, entry_level,
+       college_name, mcu_code, mcu_title, recorded_at, copies
+from s where college_name is not null and mcu_code is not null
+  and upper(substr(t, 1, 1)) || lower(substr(t, 2)) in ('Application', 'Offer', 'Confirmation', 'Registration')
+"""
+
+SNAPSHOT_ADMISSIONS_SQL = """
+select 'activity' as table_name, (select count(*) from activity) as rows, 9 as columns
+union all select 'schooling', (select count(*) from schooling), 4
+union all select 'schools', (select count(*) from schools), 5
+"""

@@ -130,7 +130,7 @@ def survey_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | N
     path = out_dir or new_work_dir(spark, "survey-frequencies")
     replace_table(rows, path, partition_by=["question"])
     back = spark.read.parquet(path)
-    return back.select("question", "wording", "answer", "n", "pct")
+    return back.select(F.col("question").cast("string").alias("question"), "wording", "answer", "n", "pct")
 
 
 def multi_freq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def clean_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     reason = F.concat_ws("; ", F.when(~F.col("weight_ok"), F.lit("missing weight")),
                          F.when(F.col("birth_date").isNull(), F.lit("unreadable date of birth")))
     replace_table(stored.filter(~F.col("valid")).withColumn("reason", reason), f"{base}/quarantine")
-    return stored.select("resp_id", "survey_code", "campus", "gender", "hours", "birth_date", "age",
+    return stored.select("resp_id", F.col("survey_code").cast("string").alias("survey_code"), "campus", "gender", "hours", "birth_date", "age",
                          "weight_ok", "late", "valid")
 
 
