@@ -387,9 +387,9 @@ def merge_topic_lists(steps: DataFrame, model, topic_goal: int = 18, temperature
             return pd.DataFrame([(node, f"merge level {level} node {node}", ok, merged)],
                                 columns=["node", "source", "success", "topics"])
 
-        step = current.groupBy(F.floor(F.col("node") / 2).alias("_g")).applyInPandas(
+        step = current.withColumn("_g", F.floor(F.col("node") / 2)).groupBy("_g").applyInPandas(
             lambda pdf: merge(pdf.drop(columns=["_g"])), TOPIC_STEP_SCHEMA)
-        step = step.localCheckpoint() if False else step.checkpoint()
+        step = step.checkpoint()
         rounds.append(step)
         current = step.select("node", "topics")
         n = step.count()
