@@ -28,11 +28,17 @@ def small_dir(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root}/odd"
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tallyho-tests-")
     session = build_session(
-        "local[4]", shuffle_partitions=4,
+        "local[4]", shuffle_partitions=4, app_name="tallyho-tests",
         **{"spark.checkpoint.dir": f"{scratch}/checkpoints",
            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
            "spark.driver.memory": "4g"})
