@@ -11,8 +11,8 @@ from tallyho.functions.text import trim_ws
 # Accepted date-of-birth layouts, tried in this order: a text shape that
 # selects the layout, and the Spark datetime pattern that reads it.
 DATE_FORMATS = [
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),            # 1999-03-04
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),            # 04/03/1999 (day first)
+    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),               # 1999-03-04
+    (r"^\d{2}/\d{2}/\d{4}$", "dd/MM/yyyy"),               # 04/03/1999 (day first)
     (r"^[A-Za-z]+ \d{1,2}, \d{4}$", "MMMM d, yyyy"),     # March 4, 1999
 ]
 

@@ -64,13 +64,13 @@ def strip_spreadsheet_cr(c: ColumnOrName) -> Column:
 
 
 def label_after_hyphen(c: ColumnOrName) -> Column:
-    """Text after the last hyphen that is followed by white space.
+    """Text after the last hyphen that is followed by a space or a tab.
 
     Codebook wording such as ``Rate your agreement - Services - Part - time
     students`` becomes ``time students``; text without such a hyphen is kept
     whole.
     """
-    return F.regexp_replace(as_col(c), r"(?s)^.*-\s", "")
+    return F.regexp_replace(as_col(c), r"(?s)^.*-[ \t]", "")
 
 
 def wrap_words(c: ColumnOrName, width: int = 30, sep: str = "\n") -> Column:

@@ -261,9 +261,9 @@ def _birth_date_sql(x: str) -> str:
     """DuckDB: the date-of-birth layouts applied to column ``x``."""
     t = f"trim({x})"
     return (
-        f"coalesce(case when regexp_matches({t}, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}$') "
+        f"coalesce(case when regexp_matches({t}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') "
         f"then cast(try_strptime({t}, '%Y-%m-%d') as date) end, "
-        f"case when regexp_matches({t}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') "
+        f"case when regexp_matches({t}, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') "
         f"then cast(try_strptime({t}, '%d/%m/%Y') as date) end, "
         f"case when regexp_matches({t}, '^[A-Za-z]+ \\d{{1,2}}, \\d{{4}}$') "
         f"then cast(try_strptime({t}, '%B %d, %Y') as date) end)"
@@ -391,7 +391,7 @@ def label_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_ITEMS_SQL = """
-select lower(q) as item, regexp_replace(text, '^[\\s\\S]*-\\s', '') as label from questions where starts_with(q, 'Q10_')
+select lower(q) as item, regexp_replace(text, '^[\\s\\S]*-[ \t]', '') as label from questions where starts_with(q, 'Q10_')
 """
 
 
@@ -413,7 +413,7 @@ l as (unpivot (select weight, q10_1, q10_2, q10_3, q10_4, q10_5, q10_6 from s wh
       on q10_1, q10_2, q10_3, q10_4, q10_5, q10_6 into name item value answer),
 a as (select item, answer, sum(weight) as count from l group by 1, 2),
 t as (select item, answer, count, sum(count) over (partition by item) as item_total from a)
-select t.item, regexp_replace(q.text, '^[\\s\\S]*-\\s', '') as label, answer, count, item_total, count / item_total as pct
+select t.item, regexp_replace(q.text, '^[\\s\\S]*-[ \\t]', '') as label, answer, count, item_total, count / item_total as pct
 from t left join questions q on lower(q.q) = t.item
 """
 
@@ -627,7 +627,7 @@ o as (select item, answer, sum(weight) as count from k group by 1, 2),
 t as (select item, sum(weight) as base from k group by 1),
 u as (select c.item, c.campus, c.answer, c.is_overall, c.count, b.base from c join b using (item, campus)
       union all select o.item, null, o.answer, true, o.count, t.base from o join t using (item))
-select u.item, regexp_replace(q.text, '^[\\s\\S]*-\\s', '') as label, u.campus, u.answer, u.is_overall,
+select u.item, regexp_replace(q.text, '^[\\s\\S]*-[ \\t]', '') as label, u.campus, u.answer, u.is_overall,
        u.count, u.base, u.count / u.base as pct
 from u left join questions q on lower(q.q) = u.item
 """

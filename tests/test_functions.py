@@ -53,11 +53,11 @@ def test_base_label_round_trips(spark):
 
 
 def test_parse_date_formats_and_bad_dates(spark):
-    df = _one_col(spark, ["1999-03-04", "04/03/1999", "March 4, 1999", "2001-02-29", "2000-02-29",
-                          "", "unknown", None, " 1999-3-4 "])
+    df = _one_col(spark, ["1999-03-04", "04/03/1999", "March 4, 1999", "2001-02-29", "2000-02-29", "4/3/1999",
+                          "", "unknown", None, " 1999-03-04 ", "1999-3-4"])
     got = _values(df.select("i", parse_date("v").alias("out")))
     d = dt.date(1999, 3, 4)
-    assert got == [d, d, d, None, dt.date(2000, 2, 29), None, None, None, d]
+    assert got == [d, d, d, None, dt.date(2000, 2, 29), None, None, None, None, d, None]
 
 
 def test_completed_years_leap_day(spark):
@@ -70,8 +70,10 @@ def test_completed_years_leap_day(spark):
 
 
 def test_label_after_hyphen(spark):
-    df = _one_col(spark, ["Rate - Part - time", "No hyphen here", "Rate your agreement - Services"])
-    assert _values(df.select("i", label_after_hyphen("v").alias("out"))) == ["time", "No hyphen here", "Services"]
+    df = _one_col(spark, ["Rate - Part - time", "No hyphen here", "Rate your agreement - Services",
+                          "Tab -\tafter", "Line -\nbreak"])
+    assert _values(df.select("i", label_after_hyphen("v").alias("out"))) == \
+        ["time", "No hyphen here", "Services", "after", "Line -\nbreak"]
 
 
 def _wrap_brute(text, width=30):
