@@ -391,7 +391,7 @@ def label_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABEL_ITEMS_SQL = """
-select lower(q) as item, regexp_replace(text, '^[\\s\\S]*-[ \t]', '') as label from questions where starts_with(q, 'Q10_')
+select lower(q) as item, regexp_replace(text, '^[\\s\\S]*-[ \\t]', '') as label from questions where starts_with(q, 'Q10_')
 """
 
 
