@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyho.operators.tabulate import share
+from tallyho.session import materialize
 
 
 # ---------------------------------------------------------------------------
@@ -113,7 +114,14 @@ def chi_square_test(cells: DataFrame, by: Sequence[str], row: str, col: str,
     cells are zero.  A 2x2 table gets the Yates correction
     ``y = min(0.5, |O - E|)``.  A table with one row, one column or a zero
     row total is skipped and gets NULL statistics.
+
+    The cell table is category-sized and read by several margins, so it is
+    stored once (:func:`~tallyho.session.materialize`) before they run.
     """
+    return _chi_square(materialize(cells), by, row, col, count)
+
+
+def _chi_square(cells: DataFrame, by: Sequence[str], row: str, col: str, count: str) -> DataFrame:
     by = list(by)
     m = _margins(cells, by, row, col, count)
     dev = F.abs(F.col(count) - F.col("_E"))
@@ -177,11 +185,15 @@ def cell_flags(cells: DataFrame, by: Sequence[str], row: str, col: str,
     else +1 for z >= 2, -1 for z <= -2 and 0 in between.
     """
     by = list(by)
+    cells = materialize(cells)
     grid = contingency_grid(cells, by, row, col, count)
     m = _margins(grid, by, row, col, count)
-    test = chi_square_test(cells, by, row, col, count)
-    m = m.join(test.select(*by, "p_value", "skipped"), on=by, how="inner") if by else \
-        m.crossJoin(F.broadcast(test.select("p_value", "skipped")))
+    test = _chi_square(cells, by, row, col, count)
+    if by:
+        m = m.join(test.select(*by, "p_value", "skipped"), on=by, how="inner")
+    else:
+        m = m.withColumn("p_value", test.select("p_value").scalar()) \
+             .withColumn("skipped", test.select("skipped").scalar())
     denom = F.sqrt(F.col("_E") * (1 - F.col("_R") / F.col("_N")) * (1 - F.col("_C") / F.col("_N")))
     z = F.try_divide(F.col(count) - F.col("_E"), denom)
     flag = (F.when(F.col("skipped") | F.col("p_value").isNull() | (F.col("p_value") > alpha), 9)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions import stage_name
 from tallyho.operators.tabulate import attach_total, share
+from tallyho.session import materialize
 from tallyho.sources.tables import read_table
 from tallyho.sources.writers import replace_table
 
@@ -72,7 +73,9 @@ def cohort_activity(records: DataFrame, activity: DataFrame, term: str | None,
 
     An applicant with records in two cities belongs to both cohorts, so the
     join on ``(applicant_id)`` against distinct ``(city, applicant_id)``
-    pairs yields each of their rows once per city.
+    pairs yields each of their rows once per city.  The join is keyed by
+    applicant, so a college or city holding a large share of the rows does
+    not concentrate work in one task.
     """
     act = activity
     if term is not None:
@@ -83,6 +86,44 @@ def cohort_activity(records: DataFrame, activity: DataFrame, term: str | None,
     return act.join(members, "applicant_id", "inner")
 
 
+APP, REG = "application", "registration"
+
+
+def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame, cities: DataFrame,
+                  term: str | None = REPORT_TERM, years: Sequence[str] | None = REPORT_YEARS,
+                  store: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three tables every report section is computed from.
+
+    * ``records`` - ``(city, mident, applicant_id)``: cohort school records
+      (identical schooling rows once);
+    * ``events`` - ``(city, stage, college_name, mcu_code, app_cycle,
+      applicant_id)``: cohort activity rows (identical rows once) in the
+      term and cycles, ``stage`` being ``application``, ``registration``
+      (first level) or NULL for other stages;
+    * ``facts`` - row counts of ``events`` per city, stage, college,
+      programme and cycle: a category-sized table.
+
+    With ``store`` (for jobs that build several sections) each table is
+    stored once, so the big inputs are scanned, de-duplicated and joined
+    once and every section reads the stored rows; a job that reads each
+    table once leaves them lazy.
+    """
+    keep = materialize if store else (lambda df: df)
+    records = keep(cohort_records(schools, schooling, cities).select("city", "mident", "applicant_id"))
+    stage = F.when(is_application(), F.lit(APP)).when(is_first_level_registration(), F.lit(REG))
+    events = keep(cohort_activity(records, activity, term, years).select(
+        "city", stage.alias("stage"), "college_name", "mcu_code", "app_cycle", "applicant_id"))
+    facts = keep(events.groupBy("city", "stage", "college_name", "mcu_code", "app_cycle")
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return records, events, facts
+
+
+def stage_counts(facts: DataFrame, stage: str, key: str, by: Sequence[str] = ("city",)) -> DataFrame:
+    """Rows of one stage per ``by`` and non-NULL ``key``, summed from the facts."""
+    return facts.filter((F.col("stage") == stage) & F.col(key).isNotNull()) \
+        .groupBy(*by, key).agg(F.sum("n").alias("count"))
+
+
 def is_application() -> F.Column:
     return F.col("enrolment_stage") == "Application"
 
@@ -132,17 +173,13 @@ def area_sections(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
     ``app_programmes``, ``reg_programmes`` (top ``k``), ``app_years``,
     ``reg_years`` and ``headline``.
     """
-    records = cohort_records(schools, schooling, cities)
-    act = cohort_activity(records, activity, term, years)
-    apps = act.filter(is_application())
-    regs = act.filter(is_first_level_registration())
+    records, events, facts = cohort_tables(schools, schooling, activity, cities, term, years)
     titles = smallest_titles(activity)
 
-    def section(df: DataFrame, name: str, key: str, label=None) -> DataFrame:
-        ranked = top_k(_count_by(df, ["city"], key), ["city"], key, k=k)
-        lab = label if label is not None else F.lit(None).cast("string")
+    def section(stage: str, name: str, key: str) -> DataFrame:
+        ranked = top_k(stage_counts(facts, stage, key), ["city"], key, k=k)
         return ranked.select("city", F.lit(name).alias("section"), "rank",
-                             F.col(key).cast("string").alias("key"), lab.alias("label"),
+                             F.col(key).cast("string").alias("key"), F.lit(None).cast("string").alias("label"),
                              F.col("count").cast("bigint").alias("count"), "share")
 
     school_counts = top_k(_count_by(records, ["city"], "mident"), ["city"], "mident", k=k)
@@ -151,20 +188,20 @@ def area_sections(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
         "city", F.lit("schools").alias("section"), "rank", F.col("mident").alias("key"),
         F.col("school_name").alias("label"), F.col("count").cast("bigint").alias("count"), "share")
 
-    def programmes(df: DataFrame, name: str) -> DataFrame:
-        ranked = top_k(_count_by(df, ["city"], "mcu_code"), ["city"], "mcu_code", k=k)
+    def programmes(stage: str, name: str) -> DataFrame:
+        ranked = top_k(stage_counts(facts, stage, "mcu_code"), ["city"], "mcu_code", k=k)
         return ranked.join(titles, "mcu_code", "left").select(
             "city", F.lit(name).alias("section"), "rank", F.col("mcu_code").alias("key"),
             F.col("mcu_title").alias("label"), F.col("count").cast("bigint").alias("count"), "share")
 
-    def years_sec(df: DataFrame, name: str) -> DataFrame:
-        c = df.groupBy("city", "app_cycle").agg(F.count(F.lit(1)).alias("count"))
+    def years_sec(stage: str, name: str) -> DataFrame:
+        c = facts.filter(F.col("stage") == stage).groupBy("city", "app_cycle").agg(F.sum("n").alias("count"))
         return c.select("city", F.lit(name).alias("section"), F.lit(None).cast("int").alias("rank"),
                         F.col("app_cycle").alias("key"), F.lit(None).cast("string").alias("label"),
                         F.col("count").cast("bigint").alias("count"),
                         F.lit(None).cast("double").alias("share"))
 
-    headline = headline_counts(records, apps, regs, cities if all_cities_headline else None)
+    headline = headline_counts(records, events, facts, cities if all_cities_headline else None)
     metrics = ["schools", "prospect_records", "prospects", "applications", "registrants"]
     head = headline.select("city", F.explode(F.array(*[
         F.struct(F.lit(m).alias("key"), F.col(m).alias("count")) for m in metrics])).alias("_m")) \
@@ -172,30 +209,33 @@ def area_sections(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
                 "_m.key", F.lit(None).cast("string").alias("label"),
                 F.col("_m.count").cast("bigint").alias("count"), F.lit(None).cast("double").alias("share"))
 
-    parts = [schools_sec, section(apps, "app_colleges", "college_name"),
-             section(regs, "reg_colleges", "college_name"),
-             programmes(apps, "app_programmes"), programmes(regs, "reg_programmes"),
-             years_sec(apps, "app_years"), years_sec(regs, "reg_years"), head]
+    parts = [schools_sec, section(APP, "app_colleges", "college_name"),
+             section(REG, "reg_colleges", "college_name"),
+             programmes(APP, "app_programmes"), programmes(REG, "reg_programmes"),
+             years_sec(APP, "app_years"), years_sec(REG, "reg_years"), head]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def headline_counts(records: DataFrame, apps: DataFrame, regs: DataFrame,
+def headline_counts(records: DataFrame, events: DataFrame, facts: DataFrame,
                     cities: DataFrame | None = None) -> DataFrame:
-    """Headline figures per city.  With ``cities``, cities lacking a cohort
-    get zeros instead of no row."""
+    """Headline figures per city from the cohort tables.  With ``cities``,
+    cities lacking a cohort get zeros instead of no row."""
     r = records.groupBy("city").agg(
         F.countDistinct("mident").alias("schools"),
         F.count(F.lit(1)).alias("prospect_records"),
         F.countDistinct("applicant_id").alias("prospects"))
-    a = apps.groupBy("city").agg(F.count(F.lit(1)).alias("applications"),
-                                 F.countDistinct("applicant_id").alias("applicants"))
-    g = regs.groupBy("city").agg(F.count(F.lit(1)).alias("registrations"),
-                                 F.countDistinct("applicant_id").alias("registrants"))
+    rows = facts.groupBy("city").agg(
+        F.sum(F.when(F.col("stage") == APP, F.col("n"))).alias("applications"),
+        F.sum(F.when(F.col("stage") == REG, F.col("n"))).alias("registrations"))
+    people = events.filter(F.col("stage").isNotNull()).groupBy("city").agg(
+        F.countDistinct(F.when(F.col("stage") == APP, F.col("applicant_id"))).alias("applicants"),
+        F.countDistinct(F.when(F.col("stage") == REG, F.col("applicant_id"))).alias("registrants"))
+    a = rows.join(people, "city", "full")
     base = cities.select("city").distinct() if cities is not None else r.select("city")
-    out = base.join(r, "city", "left").join(a, "city", "left").join(g, "city", "left")
+    out = base.join(r, "city", "left").join(a, "city", "left")
     cols = ["schools", "prospect_records", "prospects", "applications", "applicants",
             "registrations", "registrants"]
     return out.select("city", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
@@ -253,11 +293,10 @@ def area_top_schools(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_tops(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     schools, schooling, activity, area = _area(spark, data_dir)
-    records = cohort_records(schools, schooling, area)
-    act = cohort_activity(records, activity, REPORT_TERM, REPORT_YEARS)
-    stage = F.when(is_application(), "application").when(is_first_level_registration(), "registration")
-    rows = act.withColumn("stage", stage).filter(F.col("stage").isNotNull())
-    return top_k(_count_by(rows, ["stage"], key), ["stage"], key), activity
+    _, _, facts = cohort_tables(schools, schooling, activity, area, store=False)
+    counts = facts.filter(F.col("stage").isNotNull() & F.col(key).isNotNull()) \
+        .groupBy("stage", key).agg(F.sum("n").alias("count"))
+    return top_k(counts, ["stage"], key), activity
 
 
 def area_top_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,35 +315,44 @@ def area_top_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort application and first-level registration rows per cycle."""
     schools, schooling, activity, area = _area(spark, data_dir)
-    records = cohort_records(schools, schooling, area)
-    act = cohort_activity(records, activity, REPORT_TERM, REPORT_YEARS)
-    return act.groupBy("app_cycle").agg(
-        F.count(F.when(is_application(), 1)).alias("applications"),
-        F.count(F.when(is_first_level_registration(), 1)).alias("registrations"),
-        F.countDistinct(F.when(is_first_level_registration(), F.col("applicant_id"))).alias("registrants"))
+    _, events, _ = cohort_tables(schools, schooling, activity, area, store=False)
+    stage = F.col("stage")
+    return events.groupBy("app_cycle").agg(
+        F.count(F.when(stage == APP, 1)).cast("bigint").alias("applications"),
+        F.count(F.when(stage == REG, 1)).cast("bigint").alias("registrations"),
+        F.countDistinct(F.when(stage == REG, F.col("applicant_id"))).cast("bigint").alias("registrants"))
 
 
 def area_headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report's headline figures in one row."""
     schools, schooling, activity, area = _area(spark, data_dir)
-    records = cohort_records(schools, schooling, area)
-    act = cohort_activity(records, activity, REPORT_TERM, REPORT_YEARS)
-    h = headline_counts(records, act.filter(is_application()), act.filter(is_first_level_registration()), area)
-    return h.drop("city")
+    records, events, _ = cohort_tables(schools, schooling, activity, area, store=False)
+    stage = F.col("stage")
+    rows = events.filter(stage.isNotNull()).groupBy("city").agg(
+        F.count(F.when(stage == APP, 1)).alias("applications"),
+        F.countDistinct(F.when(stage == APP, F.col("applicant_id"))).alias("applicants"),
+        F.count(F.when(stage == REG, 1)).alias("registrations"),
+        F.countDistinct(F.when(stage == REG, F.col("applicant_id"))).alias("registrants"))
+    head = records.groupBy("city").agg(F.countDistinct("mident").alias("schools"),
+                       F.count(F.lit(1)).alias("prospect_records"),
+                       F.countDistinct("applicant_id").alias("prospects"))
+    cols = ["schools", "prospect_records", "prospects", "applications", "applicants",
+            "registrations", "registrants"]
+    # One row even when the area has no cohort: the area itself is the base.
+    return area.join(head, "city", "left").join(rows, "city", "left").select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
 def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area cohort narrowed to the busiest college: schools, top programmes,
     yearly totals and headline figures (same filters as the area report)."""
     schools, schooling, activity, area = _area(spark, data_dir)
+    records, events, _ = cohort_tables(schools, schooling, activity, area)
     college = busiest_college(activity)
-    records = cohort_records(schools, schooling, area)
-    act = cohort_activity(records, activity, REPORT_TERM, REPORT_YEARS) \
-        .join(college, "college_name", "left_semi")
-    apps = act.filter(is_application())
-    regs = act.filter(is_first_level_registration())
+    col_events = materialize(events.join(college, "college_name", "left_semi"))
+    facts = col_events.groupBy("city", "stage", "college_name", "mcu_code", "app_cycle") \
+        .agg(F.count(F.lit(1)).alias("n"))
     # Cohort records of applicants who have activity at the college.
-    with_college = records.join(act.select("city", "applicant_id").distinct(),
+    with_college = records.join(col_events.select("city", "applicant_id").distinct(),
                                 ["city", "applicant_id"], "left_semi")
     titles = smallest_titles(activity)
 
@@ -313,27 +361,27 @@ def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("schools").alias("section"), "rank", F.col("mident").alias("key"),
         F.col("school_name").alias("label"), F.col("count").cast("bigint").alias("count"), "share")
 
-    def programmes(df: DataFrame, name: str) -> DataFrame:
-        ranked = top_k(_count_by(df, ["city"], "mcu_code"), ["city"], "mcu_code")
+    def programmes(stage: str, name: str) -> DataFrame:
+        ranked = top_k(stage_counts(facts, stage, "mcu_code"), ["city"], "mcu_code")
         return ranked.join(titles, "mcu_code", "left").select(
             F.lit(name).alias("section"), "rank", F.col("mcu_code").alias("key"),
             F.col("mcu_title").alias("label"), F.col("count").cast("bigint").alias("count"), "share")
 
-    def years_sec(df: DataFrame, name: str) -> DataFrame:
-        c = df.groupBy("app_cycle").agg(F.count(F.lit(1)).alias("count"))
+    def years_sec(stage: str, name: str) -> DataFrame:
+        c = facts.filter(F.col("stage") == stage).groupBy("app_cycle").agg(F.sum("n").alias("count"))
         return c.select(F.lit(name).alias("section"), F.lit(None).cast("int").alias("rank"),
                         F.col("app_cycle").alias("key"), F.lit(None).cast("string").alias("label"),
                         F.col("count").cast("bigint").alias("count"), F.lit(None).cast("double").alias("share"))
 
-    head = headline_counts(with_college, apps, regs, area)
+    head = headline_counts(with_college, col_events, facts, area)
     metrics = ["schools", "prospects", "applications", "registrants"]
     head_sec = head.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("key"), F.col(m).alias("count")) for m in metrics])).alias("_m")) \
         .select(F.lit("headline").alias("section"), F.lit(None).cast("int").alias("rank"), "_m.key",
                 F.lit(None).cast("string").alias("label"), F.col("_m.count").cast("bigint").alias("count"),
                 F.lit(None).cast("double").alias("share"))
-    parts = [schools_sec, programmes(apps, "app_programmes"), programmes(regs, "reg_programmes"),
-             years_sec(apps, "app_years"), years_sec(regs, "reg_years"), head_sec]
+    parts = [schools_sec, programmes(APP, "app_programmes"), programmes(REG, "reg_programmes"),
+             years_sec(APP, "app_years"), years_sec(REG, "reg_years"), head_sec]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -22,6 +22,7 @@ from tallyho.functions import (
 from tallyho.operators import stats, tabulate as tab
 from tallyho.operators.prep import auto_recode_columns, dummy_code, not_in as not_in_filter, recode
 from tallyho.sources.tables import read_table, submissions
+from tallyho.session import materialize
 from tallyho.sources.writers import replace_table
 
 # The agreement battery and its answer scale, in display order.
@@ -599,7 +600,7 @@ def banner_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("demo"), F.col(d).alias("value"))
                                 for d in BANNER_DEMOGRAPHICS])).alias("_d")
     long = s.select("weight", "q1", pairs).select("weight", "q1", "_d.demo", "_d.value")
-    cells = tab.crosstab_cells(long, "value", "q1", weight="weight", by=["demo"])
+    cells = materialize(tab.crosstab_cells(long, "value", "q1", weight="weight", by=["demo"]))
     flags = stats.cell_flags(cells.filter(~F.col("is_overall")), ["demo"], "value", "q1")
     out = cells.join(flags.select("demo", "value", "q1", "flag"), ["demo", "value", "q1"], "left")
     return out.select("demo", "value", "q1", "is_overall", "count", "base", "pct",
@@ -647,7 +648,7 @@ def cell_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row shares, rounded shares, row totals and flags in one table (all years)."""
-    cells = _campus_by_satisfaction(spark, data_dir)
+    cells = materialize(_campus_by_satisfaction(spark, data_dir))
     flags = stats.cell_flags(cells.filter(~F.col("is_overall")), [], "campus", "q1")
     out = cells.join(flags.select("campus", "q1", "flag"), ["campus", "q1"], "left")
     return out.select("campus", "q1", "is_overall", "count", "pct",

@@ -81,3 +81,17 @@ def local_os_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage.
+
+    Used where a job reads one intermediate several times (a crosstab cell
+    table feeding margins, tests and flags; a report's filtered cohort
+    feeding every section).  Without it each reuse would re-run the scans
+    and shuffles behind the intermediate.  The rows go to a reliable
+    checkpoint in the shared folder, so a lost executor does not send the
+    job back to the source tables either.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
