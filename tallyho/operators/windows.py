@@ -11,7 +11,9 @@ instead cuts the order key into ranges whose boundaries come from an
 approximate quantile sketch (a bounded list on the driver), numbers rows
 within each (group, range) slice, and adds each slice's offset - the
 running total of the slice sizes before it, computed on the tiny table of
-slice sizes.  The result is identical to a global ``row_number()``.
+slice sizes (counted by a partial aggregate, not from the window).  Slices
+are assigned by a binary search over the boundaries.  The result is
+identical to a global ``row_number()``.
 """
 
 from __future__ import annotations
@@ -25,13 +27,16 @@ from tallyho.functions.columns import as_col
 from tallyho.operators.tabulate import join_on_keys
 
 
-def _range_bucket(order_col: str, bounds: Sequence[float]) -> Column:
-    """Index of the range ``order_col`` falls into, given sorted boundaries."""
-    v = F.col(order_col).cast("double")
-    expr = F.lit(len(bounds))
-    for i in range(len(bounds) - 1, -1, -1):
-        expr = F.when(v <= F.lit(float(bounds[i])), F.lit(i)).otherwise(expr)
-    return expr
+def _with_range_slice(df: DataFrame, order_col: str, bounds: Sequence[float], name: str) -> DataFrame:
+    """Add ``name``: the index of the range of ``bounds`` that ``order_col``
+    falls in, found by a binary search on the JVM (MLlib's ``Bucketizer``),
+    so thousands of slices cost a few comparisons per row."""
+    from pyspark.ml.feature import Bucketizer
+    splits = [-float("inf"), *bounds, float("inf")]
+    tmp = f"{name}_v"
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=name, handleInvalid="keep")
+    out = b.transform(df.withColumn(tmp, F.col(order_col).cast("double")))
+    return out.withColumn(name, F.col(name).cast("int")).drop(tmp)
 
 
 def range_bounds(df: DataFrame, order_col: str, slices: int) -> list[float]:
@@ -56,10 +61,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (),
     if slices is None:
         slices = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     bounds = range_bounds(df, order_by[0], slices)
-    sliced = df.withColumn("_slice", _range_bucket(order_by[0], bounds))
+    sliced = _with_range_slice(df, order_by[0], bounds, "_slice")
     local = sliced.withColumn(
         "_i", F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*order_by)))
-    sizes = local.groupBy(*by, "_slice").agg(F.max("_i").alias("_size"))
+    sizes = sliced.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(F.sum("_size").over(
