@@ -8,16 +8,16 @@ Scale notes
 * Every aggregate groups on low-cardinality answer keys, so Spark's partial
   (map-side) aggregation shrinks the data before the shuffle; a campus
   holding a third of all rows costs no more than any other key.
-* Shares divide by group totals computed with a second small aggregate and
-  joined back on the group keys (or attached as a scalar subquery when there
-  are no group keys).  No window ever runs over respondent-level rows.
+* Shares divide by group totals taken with a window over the aggregated,
+  category-sized table, so each job reads its input once.  No window ever
+  runs over respondent-level rows.
 """
 
 from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.columns import as_col, ColumnOrName
@@ -32,14 +32,11 @@ def weight_col(weight: ColumnOrName | None) -> Column:
 def attach_total(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
     """Add ``name`` = sum of ``value`` within ``by`` (over all rows if empty).
 
-    The totals are a separate aggregate joined back on the group keys, so no
-    single task ever holds a whole group; with no keys the total is a scalar
-    subquery evaluated once.
+    ``df`` is an aggregate (one row per category), so the total is a window
+    over that category-sized table: the plan stays one pipeline and the
+    rows below the aggregate are scanned once.
     """
-    if not by:
-        total = df.agg(F.sum(value))
-        return df.withColumn(name, total.scalar())
-    return join_on_keys(df, df.groupBy(*by).agg(F.sum(value).alias(name)), by, how="left")
+    return df.withColumn(name, F.sum(value).over(Window.partitionBy(*[F.col(c) for c in by])))
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -101,12 +98,9 @@ def multi_freq(df: DataFrame, options: Column, weight: ColumnOrName | None = Non
     marked = rows.select(*by, "_w", F.explode(
         F.concat("_opts", F.array(F.lit(None).cast("string")))).alias(option_name))
     agg = marked.groupBy(*by, option_name).agg(F.sum("_w").alias("count"))
-    cases = agg.filter(F.col(option_name).isNull()).select(*by, F.col("count").alias("cases"))
-    opts = agg.filter(F.col(option_name).isNotNull())
-    if by:
-        out = opts.join(cases, on=list(by), how="inner")
-    else:
-        out = opts.withColumn("cases", cases.select("cases").scalar())
+    per_group = Window.partitionBy(*[F.col(c) for c in by])
+    cases = F.max(F.when(F.col(option_name).isNull(), F.col("count"))).over(per_group)
+    out = agg.withColumn("cases", cases).filter(F.col(option_name).isNotNull())
     return out.select(*by, option_name, "count", "cases", share("count", "cases").alias("pct"))
 
 
@@ -154,9 +148,11 @@ def crosstab_cells(df: DataFrame, row: str, col: str, weight: ColumnOrName | Non
                 .select(*by, "_w", F.explode(F.concat("_r", marker)).alias(row_name), "_c")
                 .select(*by, "_w", row_name, F.explode(F.concat("_c", marker)).alias(col_name)))
     agg = exploded.groupBy(*by, row_name, col_name).agg(F.sum("_w").alias("count"))
-    bases = agg.filter(F.col(col_name).isNull()).select(*by, row_name, F.col("count").alias("base"))
-    cells = agg.filter(F.col(col_name).isNotNull())
-    joined = join_on_keys(cells, bases, list(by) + [row_name])
+    # The base of a row is its (row, NULL) total: a window over the
+    # aggregated cells of that row, which are few.
+    per_row = Window.partitionBy(*[F.col(c) for c in [*by, row_name]])
+    base = F.max(F.when(F.col(col_name).isNull(), F.col("count"))).over(per_row)
+    joined = agg.withColumn("base", base).filter(F.col(col_name).isNotNull())
     return joined.select(*by, row_name, col_name,
                          F.col(row_name).isNull().alias("is_overall"),
                          "count", "base", share("count", "base").alias("pct"))

@@ -419,27 +419,54 @@ from t left join questions q on lower(q.q) = t.item
 """
 
 
+LIKERT_SIDES = [("Strongly agree", 1), ("Agree", 1), ("Disagree", -1), ("Strongly disagree", -1)]
+
+
 def likert_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diverging stacked-bar data: signed agreement shares per battery item."""
-    s = submissions(spark, data_dir)
-    five = tab.battery_freq(s, BATTERY_ITEMS, weight="weight") \
-        .filter(F.col("answer").isin(AGREEMENT_SCALE)).select("item", "answer", "count")
-    totals = five.groupBy("item").agg(F.sum("count").alias("n"))
-    sides = F.array(*[F.struct(F.lit(a).alias("answer"), F.lit(sign).alias("sign"))
-                      for a, sign in [("Strongly agree", 1), ("Agree", 1),
-                                      ("Disagree", -1), ("Strongly disagree", -1)]])
-    grid = totals.select("item", "n", F.explode(sides).alias("_a")) \
-                 .select("item", "n", "_a.answer", "_a.sign")
-    out = grid.join(five, ["item", "answer"], "left") \
-              .withColumn("share", F.coalesce(tab.share("count", "n"), F.lit(0.0)))
-    label = F.when(F.col("share") < 0.045, F.lit("")).otherwise(percent_label("share"))
-    labels = _codebook(spark, data_dir)
-    n_range = totals.agg(F.min("n").alias("n_min"), F.max("n").alias("n_max"))
-    return out.join(labels, "item", "left").select(
-        "item", F.col("label").alias("label_text"), "answer",
-        (F.col("share") * F.col("sign")).alias("value"), label.alias("label"),
-        n_range.select("n_min").scalar().cast("double").alias("n_min"),
-        n_range.select("n_max").scalar().cast("double").alias("n_max"))
+    """Diverging stacked-bar data: signed agreement shares per battery item.
+
+    One aggregate per item gives its total over the five agreement answers
+    and the weight of each charted answer; the neutral answer counts in the
+    total but is not charted, and an absent answer charts as 0.  The item
+    range of totals is a window over the few item rows.
+    """
+    s = submissions(spark, data_dir).withColumn("_w", F.col("weight").cast("double"))
+    long = tab.battery_long(s.filter(F.col("_w").isNotNull()), BATTERY_ITEMS, keep=["_w"]) \
+        .filter(F.col("answer").isin(AGREEMENT_SCALE))
+    per_item = long.groupBy("item").agg(
+        F.sum("_w").alias("n"),
+        *[F.sum(F.when(F.col("answer") == a, F.col("_w"))).alias(f"_a{i}") for i, (a, _) in enumerate(LIKERT_SIDES)])
+    sides = F.array(*[F.struct(F.lit(a).alias("answer"), F.lit(sign).alias("sign"), F.col(f"_a{i}").alias("count"))
+                      for i, (a, sign) in enumerate(LIKERT_SIDES)])
+    all_items = Window.partitionBy()
+    rows = per_item.select("item", "n", F.explode(sides).alias("_a"),
+                           F.min("n").over(all_items).cast("double").alias("n_min"),
+                           F.max("n").over(all_items).cast("double").alias("n_max"))
+    share = F.coalesce(tab.share(F.col("_a.count"), F.col("n")), F.lit(0.0))
+    rows = rows.select("item", F.col("_a.answer").alias("answer"), (share * F.col("_a.sign")).alias("value"),
+                       share.alias("_share"), "n_min", "n_max")
+    label = F.when(F.col("_share") < 0.045, F.lit("")).otherwise(percent_label("_share"))
+    return rows.join(_codebook(spark, data_dir), "item", "left").select(
+        "item", F.col("label").alias("label_text"), "answer", "value", label.alias("label"), "n_min", "n_max")
+
+
+LIKERT_SERIES_SQL = f"""
+with s as ({_SUBMISSIONS}),
+l as (unpivot (select weight, q10_1, q10_2, q10_3, q10_4, q10_5, q10_6 from s where weight is not null)
+      on q10_1, q10_2, q10_3, q10_4, q10_5, q10_6 into name item value answer),
+f as (select item, answer, weight from l
+      where answer in ('Strongly agree', 'Agree', 'Neither agree nor disagree', 'Disagree', 'Strongly disagree')),
+n as (select item, sum(weight) as n from f group by 1),
+sides as (select * from (values ('Strongly agree', 1), ('Agree', 1), ('Disagree', -1), ('Strongly disagree', -1))
+          t(answer, sign)),
+c as (select item, answer, sum(weight) as count from f group by 1, 2),
+g as (select n.item, n.n, sides.answer, sides.sign, coalesce(c.count / n.n, 0) as share
+      from n, sides left join c on c.item = n.item and c.answer = sides.answer)
+select g.item, regexp_replace(q.text, '^[\\s\\S]*-[ \\t]', '') as label_text, g.answer, g.share * g.sign as value,
+       case when g.share < 0.045 then '' else cast(cast(round(g.share * 100) as bigint) as varchar) || '%' end as label,
+       (select min(n) from n) as n_min, (select max(n) from n) as n_max
+from g left join questions q on lower(q.q) = g.item
+"""
 
 
 def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
