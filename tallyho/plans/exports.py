@@ -39,20 +39,21 @@ def harvest_evaluations(grids: DataFrame) -> DataFrame:
     """Instructor, course and comment rows of same-layout evaluation workbooks.
 
     ``person`` is Summary!A3.  On sheet ``Comments`` rows are read from row 3
-    down to (not including) the first row whose column B is empty; the
-    stop row of each file is a per-file ``min``, so no window is needed.
+    down to (not including) the first row whose column B is empty.  Both
+    the person and the stop row are windows over the file's rows, so the
+    grids are scanned once and shuffled once by file; a file is one
+    workbook, the most any task holds.
     """
-    person = grids.filter((F.col("sheet") == "Summary") & (F.col("row_no") == 3)) \
-        .select("path", cell(1).alias("person"))
-    comments = grids.filter((F.col("sheet") == "Comments") & (F.col("row_no") >= 3)) \
-        .select("path", "row_no", cell(2).alias("course"), cell(3).alias("comment"))
-    empty_b = F.col("course").isNull() | (F.col("course") == "")
-    stops = comments.filter(empty_b).groupBy("path").agg(F.min("row_no").alias("_stop"))
-    kept = comments.join(stops, "path", "left") \
-        .filter(F.col("_stop").isNull() | (F.col("row_no") < F.col("_stop")))
-    out = kept.join(person, "path", "left")
-    return out.select("path", "row_no", "person", "course",
-                      strip_spreadsheet_cr("comment").alias("comment"))
+    per_file = Window.partitionBy("path")
+    is_comment = (F.col("sheet") == "Comments") & (F.col("row_no") >= 3)
+    empty_b = cell(2).isNull() | (cell(2) == "")
+    g = grids.filter(is_comment | ((F.col("sheet") == "Summary") & (F.col("row_no") == 3))).select(
+        "path", "sheet", "row_no", "cells",
+        F.min_by(cell(1), F.when(F.col("sheet") == "Summary", F.col("row_no"))).over(per_file).alias("person"),
+        F.min(F.when(is_comment & empty_b, F.col("row_no"))).over(per_file).alias("_stop"))
+    kept = g.filter(is_comment & (F.col("_stop").isNull() | (F.col("row_no") < F.col("_stop"))))
+    return kept.select("path", "row_no", "person", cell(2).alias("course"),
+                       strip_spreadsheet_cr(cell(3)).alias("comment"))
 
 
 def crawl_evaluation_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -91,28 +92,30 @@ def tidy_cube(grids: DataFrame, keys=CUBE_KEYS, header_label: str = "College Nam
     when they change are filled down within the file; the ``last_years``
     largest four-digit year columns of each file are kept; values lose
     their grouping commas; empty and zero values are dropped.
+
+    Every per-file quantity (header row, last row, header cells, year
+    columns) is a window over the file's rows, so the grid is scanned once
+    and shuffled once by file.
     """
-    header = grids.filter(cell(1) == header_label).groupBy("path").agg(
-        F.min("row_no").alias("_header_row"))
-    last = grids.groupBy("path").agg(F.max("row_no").alias("_last_row"))
-    bounds = header.join(last, "path")
-    data = grids.join(bounds, "path") \
-        .filter((F.col("row_no") > F.col("_header_row")) & (F.col("row_no") < F.col("_last_row")))
-    data = data.select("path", "row_no", "cells", *[cell(i + 1).alias(k) for i, k in enumerate(keys)])
+    per_file = Window.partitionBy("path")
+    is_header = cell(1) == header_label
+    g = grids.select(
+        "path", "row_no", "cells",
+        F.min(F.when(is_header, F.col("row_no"))).over(per_file).alias("_header_row"),
+        F.max("row_no").over(per_file).alias("_last_row"),
+        F.min_by(F.col("cells"), F.when(is_header, F.col("row_no"))).over(per_file).alias("_header"))
+    data = g.filter((F.col("row_no") > F.col("_header_row")) & (F.col("row_no") < F.col("_last_row")))
+    # (year, position) of the header's four-digit cells, latest years first.
+    years = F.filter(F.transform("_header", lambda h, i: F.struct(h.alias("year"), i.alias("pos"))),
+                     lambda p: p["year"].rlike(r"^\d{4}$"))
+    data = data.select("path", "row_no", "cells",
+                       F.slice(F.sort_array(years, asc=False), 1, last_years).alias("_years"),
+                       *[cell(i + 1).alias(k) for i, k in enumerate(keys)])
     data = fill_down(data, keys, ["path"], "row_no")
-
-    header_cells = grids.join(header, "path") \
-        .filter(F.col("row_no") == F.col("_header_row")) \
-        .select("path", F.posexplode("cells").alias("_pos", "year")) \
-        .filter(F.col("year").rlike(r"^\d{4}$"))
-    rank = F.row_number().over(Window.partitionBy("path").orderBy(F.col("year").desc()))
-    years = header_cells.withColumn("_r", rank).filter(F.col("_r") <= last_years).drop("_r")
-
-    values = data.select("path", "row_no", *keys, F.posexplode("cells").alias("_pos", "_cell"))
-    out = values.join(years, ["path", "_pos"], "inner")
-    value = F.replace(F.col("_cell"), F.lit(","), F.lit("")).try_cast("bigint")
-    out = out.withColumn("value", value).filter(F.col("value").isNotNull() & (F.col("value") != 0))
-    return out.select("path", "row_no", *keys, "year", "value")
+    out = data.select("path", "row_no", *keys, "cells", F.explode("_years").alias("_y"))
+    value = F.replace(F.get(F.col("cells"), F.col("_y.pos")), F.lit(","), F.lit("")).try_cast("bigint")
+    out = out.select("path", "row_no", *keys, F.col("_y.year").alias("year"), value.alias("value"))
+    return out.filter(F.col("value").isNotNull() & (F.col("value") != 0))
 
 
 def tidy_cube_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,30 +162,36 @@ def tidy_report_grids(grids: DataFrame, keys=REPORT_KEYS, drop_rows=(1, 3), drop
     the nearest metric to its left), the second holds years, the third the
     key names, and data follow.  Keys fill down; NULL values are dropped,
     zeros are kept.
+
+    The header rows reach each data row through windows over its file, so
+    the grid is scanned once and shuffled once by file.
     """
-    last = grids.groupBy("path").agg(F.max("row_no").alias("_last"))
-    rows = grids.join(last, "path") \
-        .filter(~F.col("row_no").isin(list(drop_rows)) & (F.col("row_no") <= F.col("_last") - drop_tail))
+    per_file = Window.partitionBy("path")
+    last = grids.withColumn("_last", F.max("row_no").over(per_file))
+    rows = last.filter(~F.col("row_no").isin(list(drop_rows)) & (F.col("row_no") <= F.col("_last") - drop_tail))
     keep = F.filter(F.col("cells"), lambda c, i: ~(i + 1).isin(list(drop_cells)))
     rows = rows.select("path", "row_no", keep.alias("cells"))
     # Rank the remaining rows of each file: the first three are headers.
     ranked = rows.withColumn("_n", F.row_number().over(Window.partitionBy("path").orderBy("row_no")))
-    metric_row = ranked.filter(F.col("_n") == 1).select(
-        "path", F.transform("cells", lambda c, i: F.try_element_at(
-            F.filter(F.slice(F.col("cells"), 1, i + 1), lambda x: x.isNotNull()), F.lit(-1))).alias("_metrics"))
-    year_row = ranked.filter(F.col("_n") == 2).select("path", F.col("cells").alias("_years"))
-    heads = metric_row.join(year_row, "path")
-    columns = heads.select("path", F.posexplode(F.arrays_zip("_metrics", "_years")).alias("_pos", "_h")) \
-        .select("path", "_pos", F.col("_h._metrics").alias("metric"), F.col("_h._years").alias("year")) \
-        .filter(F.col("year").isNotNull() & (F.col("_pos") >= len(keys)))
+    ranked = ranked.select(
+        "path", "row_no", "cells", "_n",
+        F.min_by(F.col("cells"), F.when(F.col("_n") == 1, F.col("_n"))).over(per_file).alias("_metric_row"),
+        F.min_by(F.col("cells"), F.when(F.col("_n") == 2, F.col("_n"))).over(per_file).alias("_year_row"))
+    metrics = F.transform("_metric_row", lambda c, i: F.try_element_at(
+        F.filter(F.slice(F.col("_metric_row"), 1, i + 1), lambda x: x.isNotNull()), F.lit(-1)))
+    heads = F.filter(
+        F.transform(F.arrays_zip(metrics.alias("metric"), F.col("_year_row").alias("year")),
+                    lambda h, i: F.struct(h["metric"].alias("metric"), h["year"].alias("year"), i.alias("pos"))),
+        lambda h: h["year"].isNotNull() & (h["pos"] >= len(keys)))
     data = ranked.filter(F.col("_n") > 3).select(
-        "path", "row_no", "cells", *[cell(i + 1).alias(k) for i, k in enumerate(keys)])
+        "path", "row_no", "cells", heads.alias("_heads"), *[cell(i + 1).alias(k) for i, k in enumerate(keys)])
     data = fill_down(data, keys, ["path"], "row_no")
-    values = data.select("path", "row_no", *keys, F.posexplode("cells").alias("_pos", "_cell")) \
-        .filter(F.col("_cell").isNotNull())
-    out = values.join(columns, ["path", "_pos"], "inner")
-    value = F.replace(F.col("_cell"), F.lit(","), F.lit("")).try_cast("bigint")
-    return out.select("path", "row_no", *keys, "metric", "year", value.alias("value"))
+    out = data.select("path", "row_no", *keys, "cells", F.explode("_heads").alias("_h"))
+    raw = F.get(F.col("cells"), F.col("_h.pos"))
+    value = F.replace(raw, F.lit(","), F.lit("")).try_cast("bigint")
+    return out.filter(raw.isNotNull()).select(
+        "path", "row_no", *keys, F.col("_h.metric").alias("metric"), F.col("_h.year").alias("year"),
+        value.alias("value"))
 
 
 def tidy_metric_report(spark: SparkSession, data_dir: str) -> DataFrame:
