@@ -91,7 +91,7 @@ APP, REG = "application", "registration"
 
 def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame, cities: DataFrame,
                   term: str | None = REPORT_TERM, years: Sequence[str] | None = REPORT_YEARS,
-                  store: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  store: bool = True, all_stages: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three tables every report section is computed from.
 
     * ``records`` - ``(city, mident, applicant_id)``: cohort school records
@@ -99,7 +99,8 @@ def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
     * ``events`` - ``(city, stage, college_name, mcu_code, app_cycle,
       applicant_id)``: cohort activity rows (identical rows once) in the
       term and cycles, ``stage`` being ``application``, ``registration``
-      (first level) or NULL for other stages;
+      (first level), or NULL for other stages, which are kept only with
+      ``all_stages`` (otherwise the stage filter reaches the Parquet scan);
     * ``facts`` - row counts of ``events`` per city, stage, college,
       programme and cycle: a category-sized table.
 
@@ -111,7 +112,8 @@ def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
     keep = materialize if store else (lambda df: df)
     records = keep(cohort_records(schools, schooling, cities).select("city", "mident", "applicant_id"))
     stage = F.when(is_application(), F.lit(APP)).when(is_first_level_registration(), F.lit(REG))
-    events = keep(cohort_activity(records, activity, term, years).select(
+    act = activity if all_stages else activity.filter(is_application() | is_first_level_registration())
+    events = keep(cohort_activity(records, act, term, years).select(
         "city", stage.alias("stage"), "college_name", "mcu_code", "app_cycle", "applicant_id"))
     facts = keep(events.groupBy("city", "stage", "college_name", "mcu_code", "app_cycle")
                  .agg(F.count(F.lit(1)).alias("n")))
@@ -315,7 +317,8 @@ def area_top_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort application and first-level registration rows per cycle."""
     schools, schooling, activity, area = _area(spark, data_dir)
-    _, events, _ = cohort_tables(schools, schooling, activity, area, store=False)
+    # Every cycle with any cohort row appears, so other stages stay in.
+    _, events, _ = cohort_tables(schools, schooling, activity, area, store=False, all_stages=True)
     stage = F.col("stage")
     return events.groupBy("app_cycle").agg(
         F.count(F.when(stage == APP, 1)).cast("bigint").alias("applications"),
@@ -346,7 +349,8 @@ def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area cohort narrowed to the busiest college: schools, top programmes,
     yearly totals and headline figures (same filters as the area report)."""
     schools, schooling, activity, area = _area(spark, data_dir)
-    records, events, _ = cohort_tables(schools, schooling, activity, area)
+    # Any activity at the college puts an applicant's records in, so every stage stays.
+    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True)
     college = busiest_college(activity)
     col_events = materialize(events.join(college, "college_name", "left_semi"))
     facts = col_events.groupBy("city", "stage", "college_name", "mcu_code", "app_cycle") \
