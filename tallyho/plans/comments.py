@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -323,6 +323,88 @@ where not exists (select 1 from validated v where v.comment_id = c.comment_id an
 """
 
 
+# ---------------------------------------------------------------------------
+# Tabulating the coded topics
+# ---------------------------------------------------------------------------
+
+def coded_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(comment_id, resp_id, question, topics)``: each successfully coded
+    comment with the distinct topics of its first valid attempt (possibly
+    none)."""
+    win = coding.first_success(_validated(spark, data_dir)) \
+        .select("comment_id", F.array_distinct("codes").alias("topics"))
+    c = read_table(spark, data_dir, "comments").select("comment_id", "resp_id", "question")
+    return win.join(c, "comment_id", "inner").select("comment_id", "resp_id", "question", "topics")
+
+
+def topic_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many coded comments of each question raise each topic.
+
+    ``comments``: coded comments of the question naming the topic (each
+    comment once however often it repeats the code); ``coded_comments``:
+    all coded comments of the question, those with no topic included;
+    ``pct`` = comments / coded_comments, so shares may sum past 1.  One
+    aggregate: each comment's topics plus a NULL total marker are exploded
+    and counted together.
+    """
+    t = coded_topics(spark, data_dir)
+    marked = t.select("question", F.explode(F.concat("topics", F.array(F.lit(None).cast("string")))).alias("topic"))
+    agg = marked.groupBy("question", "topic").agg(F.count(F.lit(1)).alias("comments"))
+    per_q = Window.partitionBy("question")
+    total = F.max(F.when(F.col("topic").isNull(), F.col("comments"))).over(per_q)
+    out = agg.withColumn("coded_comments", total).filter(F.col("topic").isNotNull())
+    return out.select("question", "topic", F.col("comments").cast("bigint"),
+                      F.col("coded_comments").cast("bigint"),
+                      (F.col("comments") / F.col("coded_comments")).alias("pct"))
+
+
+TOPIC_FREQUENCIES_SQL = _PARSED_SQL + """,
+win as (select comment_id, list_distinct(arg_min(codes, attempt)) as topics from validated where valid group by 1),
+ct as (select w.comment_id, c.question, w.topics from win w join comments c using (comment_id)),
+n as (select question, count(*) as coded_comments from ct group by 1),
+f as (select question, topic, count(*) as comments from (select question, unnest(topics) as topic from ct) group by 1, 2)
+select f.question, f.topic, f.comments, n.coded_comments, f.comments / n.coded_comments as pct
+from f join n using (question)
+"""
+
+
+def topic_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campus by topic of the coded comments, per question.
+
+    Rows are the submitting campus (submissions each once), columns the
+    topics a comment raises: a multi-response crosstab counting comments,
+    built by the same one-shuffle cell-table plan as the survey crosstabs.
+    Comments coded with no topic leave the bases, as an unanswered
+    select-all question would.
+    """
+    from tallyho.operators.tabulate import crosstab_cells
+    from tallyho.sources.tables import submissions
+    t = coded_topics(spark, data_dir)
+    campus = submissions(spark, data_dir).select("resp_id", "campus")
+    rows = t.join(campus, "resp_id", "inner").filter(F.col("campus").isNotNull())
+    cells = crosstab_cells(rows, "campus", "topics", by=["question"], col_options=F.col("topics"),
+                           col_name="topic")
+    return cells.select("question", "campus", "topic", "is_overall", "count", "base", "pct")
+
+
+TOPIC_CROSSTAB_SQL = _PARSED_SQL + """,
+win as (select comment_id, list_distinct(arg_min(codes, attempt)) as topics from validated where valid group by 1),
+s as (select distinct on (resp_id) resp_id, campus from responses),
+ct as (select c.question, s.campus, w.topics from win w join comments c using (comment_id)
+      join s using (resp_id) where s.campus is not null and len(w.topics) > 0),
+x as (select question, campus, unnest(topics) as topic from ct),
+cells as (select question, campus, topic, count(*) as count from x group by 1, 2, 3),
+bases as (select question, campus, count(*) as base from ct group by 1, 2),
+ov as (select question, topic, count(*) as count from x group by 1, 2),
+tot as (select question, count(*) as base from ct group by 1)
+select question, campus, topic, false as is_overall, cast(count as double) as count, cast(base as double) as base,
+       count / base as pct from cells join bases using (question, campus)
+union all
+select question, null, topic, true, cast(count as double), cast(base as double), count / base
+from ov join tot using (question)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Model jobs
 # ---------------------------------------------------------------------------
