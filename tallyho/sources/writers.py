@@ -33,13 +33,15 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
                     mode: str = "overwrite", single_file: bool = False) -> None:
     """Write delimited text with quoted fields.
 
-    ``single_file`` coalesces to one partition for a hand-off file a person
-    opens; leave it off for data-sized outputs, which then write in
-    parallel.  In append mode each write adds files that carry their own
-    header line, so a reader with ``header=True`` sees the header once per
-    file and never as data.
+    ``single_file`` writes one file with one header, a hand-off file a
+    person opens: the rows are computed in parallel and only the final
+    write runs in one task (``repartition(1)``, not ``coalesce(1)``, which
+    would pull the whole computation into that task).  Leave it off for
+    data-sized outputs, which then write in parallel.  In append mode each
+    write adds files that carry their own header line, so a reader with
+    ``header=True`` sees the header once per file and never as data.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode(mode).option("header", str(header).lower()).option("sep", sep)
         .option("quote", '"').option("escape", '"').csv(path))
 

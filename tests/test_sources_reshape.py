@@ -151,3 +151,15 @@ def test_selection_ordering_and_stacking(spark):
     dup = spark.createDataFrame([(1, 5, "late"), (1, 2, "early"), (2, 9, "only")], "k int, t int, v string")
     firsts = {r["k"]: (r["t"], r["v"]) for r in reshape.first_row_per_key(dup, ["k"], ["t"]).collect()}
     assert firsts == {1: (2, "early"), 2: (9, "only")}
+
+
+def test_evaluation_crawl_writes_one_file(spark, small_dir, scratch_dir):
+    from tallyho.plans.exports import crawl_evaluation_workbooks
+    out = os.path.join(scratch_dir, "crawl")
+    rows = crawl_evaluation_workbooks(spark, small_dir, out_dir=out)
+    parts = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0]), encoding="utf-8") as f:
+        assert f.readline().strip() == "path,row_no,person,course,comment"
+    back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(out)
+    assert back.count() == rows.count()
