@@ -8,7 +8,7 @@ from tallyho.functions.numbers import (
 )
 from tallyho.functions.text import (
     as_options, clean_wording, file_name, first_word, is_blank, label_after_hyphen,
-    report_full_name, snake_name, split_options, stage_name, strip_spreadsheet_cr,
+    report_full_name, snake_name, split_options, stage_name, strip_spreadsheet_cr, substring_options,
     trim_ws, wrap_words,
 )
 
@@ -17,5 +17,5 @@ __all__ = [
     "completed_years", "file_name", "first_number", "first_word", "format_count",
     "format_percent", "is_blank", "label_after_hyphen", "parse_date", "parse_value",
     "percent_label", "report_full_name", "snake_name", "split_options", "stage_name",
-    "strip_spreadsheet_cr", "trim_ws", "wrap_words",
+    "strip_spreadsheet_cr", "substring_options", "trim_ws", "wrap_words",
 ]

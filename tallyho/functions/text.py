@@ -44,6 +44,20 @@ def split_options(c: ColumnOrName, delimiter: str = OPTION_DELIMITER) -> Column:
     return F.array_distinct(pieces)
 
 
+def substring_options(c: ColumnOrName, levels) -> Column:
+    """Options of a select-all cell found by substring: every level that
+    occurs anywhere in the cell's text, in level order.
+
+    This reproduces substring matching, where ``Art`` also counts a cell
+    holding ``Arts``; :func:`split_options` (exact options) is the default
+    everywhere else.  A NULL cell gives NULL, a blank cell no options.
+    """
+    col = as_col(c)
+    arr = F.array(*[F.lit(x) for x in levels])
+    return F.when(col.isNull(), F.lit(None).cast("array<string>")) \
+        .otherwise(F.filter(arr, lambda x: F.contains(col, x)))
+
+
 def as_options(c: ColumnOrName) -> Column:
     """A single-response answer as a one-element option array (NULL stays NULL)."""
     col = as_col(c)

@@ -59,13 +59,14 @@ def share(num: ColumnOrName, den: ColumnOrName) -> Column:
 # ---------------------------------------------------------------------------
 
 def freq_table(df: DataFrame, question: str, weight: ColumnOrName | None = None,
-               by: Sequence[str] = (), drop_na: bool = True) -> DataFrame:
+               by: Sequence[str] = (), drop_na: bool = True, base: str = "group") -> DataFrame:
     """Weighted frequency of each answer: ``(by..., answer, weighted, n, count, pct)``.
 
     ``weighted`` sums the weight (a NULL weight adds 0), ``n`` counts rows,
     ``count`` is ``weighted`` rounded half to even, and ``pct`` divides the
-    unrounded sum by the group's total.  NULL answers are dropped before the
-    shares are taken unless ``drop_na`` is false.
+    unrounded sum by the group's total (``base="total"``: by the grand
+    total over all groups).  NULL answers are dropped before the shares are
+    taken unless ``drop_na`` is false.
     """
     w = F.coalesce(weight_col(weight), F.lit(0.0))
     rows = df.select(*by, F.col(question), w.alias("_w"))
@@ -73,7 +74,7 @@ def freq_table(df: DataFrame, question: str, weight: ColumnOrName | None = None,
         rows = rows.filter(F.col(question).isNotNull())
     agg = rows.groupBy(*by, question).agg(F.sum("_w").alias("weighted"),
                                           F.count(F.lit(1)).alias("n"))
-    agg = attach_total(agg, "weighted", list(by), "_total")
+    agg = attach_total(agg, "weighted", list(by) if base == "group" else [], "_total")
     return agg.select(*by, question, "weighted", "n",
                       F.bround("weighted", 0).cast("bigint").alias("count"),
                       share("weighted", "_total").alias("pct"))
@@ -111,7 +112,7 @@ def multi_freq(df: DataFrame, options: Column, weight: ColumnOrName | None = Non
 def crosstab_cells(df: DataFrame, row: str, col: str, weight: ColumnOrName | None = None,
                    by: Sequence[str] = (), row_options: Column | None = None,
                    col_options: Column | None = None, row_name: str | None = None,
-                   col_name: str | None = None) -> DataFrame:
+                   col_name: str | None = None, base: str = "respondents") -> DataFrame:
     """The weighted crosstab *cell table*.
 
     Output ``(by..., row, col, is_overall, count, base, pct)``:
@@ -121,7 +122,9 @@ def crosstab_cells(df: DataFrame, row: str, col: str, weight: ColumnOrName | Non
       many column options they chose);
     * Overall rows (``is_overall``, row NULL) - weight choosing c, over the
       total weight of kept respondents;
-    * ``pct = count / base``.
+    * ``pct = count / base``; with ``base="responses"`` it is instead the
+      cell's share of all responses in its row (the sum of the row's cells),
+      which differs when the column variable is multi-response.
 
     Kept respondents have a weight, all group keys, and at least one option on
     both variables.  Either variable may be multi-response: pass its option
@@ -151,11 +154,15 @@ def crosstab_cells(df: DataFrame, row: str, col: str, weight: ColumnOrName | Non
     # The base of a row is its (row, NULL) total: a window over the
     # aggregated cells of that row, which are few.
     per_row = Window.partitionBy(*[F.col(c) for c in [*by, row_name]])
-    base = F.max(F.when(F.col(col_name).isNull(), F.col("count"))).over(per_row)
-    joined = agg.withColumn("base", base).filter(F.col(col_name).isNotNull())
+    base_col = F.max(F.when(F.col(col_name).isNull(), F.col("count"))).over(per_row)
+    joined = agg.withColumn("base", base_col).filter(F.col(col_name).isNotNull())
+    if base == "responses":
+        pct = share("count", F.sum("count").over(per_row))
+    else:
+        pct = share("count", "base")
     return joined.select(*by, row_name, col_name,
                          F.col(row_name).isNull().alias("is_overall"),
-                         "count", "base", share("count", "base").alias("pct"))
+                         "count", "base", pct.alias("pct"))
 
 
 def item_crosstab(df: DataFrame, options: Column, item: str, demo: str,

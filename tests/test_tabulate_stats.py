@@ -195,3 +195,36 @@ def test_histogram_discrete_has_empty_bins(spark):
     df = spark.createDataFrame([(v,) for v in [2, 2, 5, None]], "x int")
     rows = stats.histogram_discrete(df, "x").orderBy("bin").collect()
     assert [(r["bin"], r["count"]) for r in rows] == [(2, 2), (3, 0), (4, 0), (5, 1)]
+
+
+def test_switches_reproduce_substring_total_and_response_bases(spark):
+    from tallyho.functions import substring_options
+    from tallyho.operators.tabulate import freq_table
+    df = spark.createDataFrame([("Art,Music",), ("Arts",)], "ms string")
+    exact = {r["option"]: r["count"] for r in multi_freq(df, split_options("ms")).collect()}
+    loose = {r["option"]: r["count"] for r in multi_freq(df, substring_options("ms", ["Art", "Music"])).collect()}
+    assert exact["Art"] == 1 and loose["Art"] == 2
+    g = spark.createDataFrame([("A", "x", 1.0), ("A", "y", 1.0), ("B", "x", 2.0)], "g string, a string, w double")
+    within = {(r["g"], r["a"]): r["pct"] for r in freq_table(g, "a", weight="w", by=["g"]).collect()}
+    overall = {(r["g"], r["a"]): r["pct"] for r in freq_table(g, "a", weight="w", by=["g"], base="total").collect()}
+    assert within[("A", "x")] == 0.5 and overall[("A", "x")] == 0.25 and overall[("B", "x")] == 0.5
+    m = spark.createDataFrame([("r", "A,B"), ("r", "A")], "g string, ms string")
+    resp = {r["option"]: r["pct"] for r in crosstab_cells(m, "g", "ms", col_options=split_options("ms"),
+                                                          col_name="option").filter("not is_overall").collect()}
+    by_responses = {r["option"]: r["pct"] for r in crosstab_cells(
+        m, "g", "ms", col_options=split_options("ms"), col_name="option", base="responses")
+        .filter("not is_overall").collect()}
+    assert resp == {"A": 1.0, "B": 0.5} and by_responses == pytest.approx({"A": 2 / 3, "B": 1 / 3})
+
+
+def test_overall_row_left_in_the_test(spark):
+    # Passing the Overall row as an ordinary row reproduces a test that keeps it.
+    table = [[30, 20, 10], [18, 22, 20], [48, 42, 30]]
+    rows = [(f"r{i}", f"c{j}", float(v)) for i, r in enumerate(table) for j, v in enumerate(r)]
+    cells = spark.createDataFrame(rows, "r string, c string, count double")
+    t = stats.chi_square_test(cells, [], "r", "c").first()
+    assert (round(t["chi2"], 6), t["df"], round(t["p_value"], 6)) == (6.428571, 4, 0.169347)
+    z = {r["c"]: r["z"] for r in stats.cell_flags(cells, [], "r", "c").filter("r = 'r0'").collect()}
+    assert [round(z[c], 4) for c in ("c0", "c1", "c2")] == [1.8257, -0.3125, -1.7213]
+    flags = {r["flag"] for r in stats.cell_flags(cells, [], "r", "c").collect()}
+    assert flags == {9}
