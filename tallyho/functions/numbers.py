@@ -20,6 +20,12 @@ def first_number(c: ColumnOrName) -> Column:
     return F.when(col.rlike(r"\d"), F.replace(raw, F.lit(","), F.lit("")).try_cast("double"))
 
 
+def to_numeric(c: ColumnOrName) -> Column:
+    """Text to a number; anything that does not read as one becomes NULL
+    (never an error, even with ANSI mode on)."""
+    return F.trim(as_col(c).cast("string")).try_cast("double")
+
+
 def parse_value(c: ColumnOrName, percent: str = "auto") -> Column:
     """Read a typed-in number.
 

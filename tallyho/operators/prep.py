@@ -44,6 +44,19 @@ def recode_by_table(df: DataFrame, column: str, lookup: DataFrame, old: str = "o
     return out.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
+def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """Left join of ``df`` to a lookup table whose key has another name.
+
+    Spark picks the join strategy: a small lookup (schools, routes) is
+    broadcast by its measured size, a large one is shuffled.  Rows of
+    ``df`` without a match keep NULL lookup columns.
+    """
+    cols = [c for c in (columns or lookup.columns) if c != right_key]
+    lk = lookup.select(F.col(right_key).alias("_lookup_key"), *cols)
+    return df.join(lk, df[left_key] == lk["_lookup_key"], "left").drop("_lookup_key")
+
+
 def set_where(df: DataFrame, column: str, predicate: Column, value) -> DataFrame:
     """Overwrite ``column`` with ``value`` in the rows matching ``predicate``."""
     v = value if isinstance(value, Column) else F.lit(value)

@@ -126,3 +126,14 @@ def test_snake_name_and_report_names(spark):
     paths = _one_col(spark, ["/x/Report - Ada Lovelace.xlsx", "/x/Report - .xlsx", "/x/Report - Ada.XLSX",
                              "/x/notes.txt"])
     assert _values(paths.select("i", report_full_name("v").alias("out"))) == ["Ada Lovelace", None, None, None]
+
+
+def test_to_numeric_and_lookup_join(spark):
+    from tallyho.functions import to_numeric
+    from tallyho.operators.prep import lookup_join
+    df = _one_col(spark, ["12", " 3.5 ", "n/a", None])
+    assert _values(df.select("i", to_numeric("v").alias("out"))) == [12.0, 3.5, None, None]
+    schools = spark.createDataFrame([("123456", "North High")], "mident string, school_name string")
+    rec = spark.createDataFrame([(0, "123456"), (1, "999999")], "i int, mident_code string")
+    got = _values(lookup_join(rec, schools, "mident_code", "mident").select("i", F.col("school_name").alias("out")))
+    assert got == ["North High", None]
