@@ -409,16 +409,27 @@ def reports_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def college_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct applicants at each admission stage, per college and cycle."""
+    """Distinct applicants at each admission stage, per college and cycle.
+
+    The distinct people come from one de-duplication of the narrow
+    ``(college, cycle, stage, applicant)`` keys and a small count per
+    stage, instead of one ``countDistinct`` per stage, which Spark would
+    plan by copying every activity row once per stage before the shuffle.
+    Rows of other stages keep their (college, cycle) pair in with NULL keys.
+    """
     act = read_table(spark, data_dir, "activity").filter(F.col("college_name").isNotNull())
     stage = F.col("enrolment_stage")
+    known = stage.isin(STAGES)
+    keys = act.select("college_name", "app_cycle", F.when(known, stage).alias("_stage"),
+                      F.when(known, F.col("applicant_id")).alias("_applicant")).distinct()
+    people = keys.groupBy("college_name", "app_cycle").agg(
+        *[F.count(F.when((F.col("_stage") == s) & F.col("_applicant").isNotNull(), 1)).alias(n)
+          for s, n in zip(STAGES, ["applicants", "offered", "confirmed", "registered"])])
     distinct_apps = act.filter(stage == "Application").distinct() \
         .groupBy("college_name", "app_cycle").agg(F.count(F.lit(1)).alias("application_rows"))
-    people = act.groupBy("college_name", "app_cycle").agg(
-        *[F.countDistinct(F.when(stage == s, F.col("applicant_id"))).alias(n)
-          for s, n in zip(STAGES, ["applicants", "offered", "confirmed", "registered"])])
     out = people.join(distinct_apps, ["college_name", "app_cycle"], "left")
-    return out.select("college_name", "app_cycle", "applicants", "offered", "confirmed", "registered",
+    return out.select("college_name", "app_cycle",
+                      *[F.col(c).cast("bigint").alias(c) for c in ["applicants", "offered", "confirmed", "registered"]],
                       F.coalesce("application_rows", F.lit(0)).cast("bigint").alias("application_rows"))
 
 
