@@ -546,7 +546,7 @@ def snapshot_admissions(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, used by the test suite
+# DuckDB statements of what the jobs above return, used by the test suite
 # ---------------------------------------------------------------------------
 
 # Shared cohort definitions: the area, de-duplicated inputs, cohort records
