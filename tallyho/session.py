@@ -16,18 +16,26 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "tallyho", **conf: str) -> SparkSession:
     """A session with the settings these jobs are written for.
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run
     time; the session time zone is UTC so timestamp-without-zone columns
-    never shift; the web UI is off.
+    never shift; the web UI is off.  ``master`` and ``shuffle_partitions``
+    are set only when given (or, for the master, when nothing else chose
+    one), so under ``spark-submit`` the cluster's own settings stand.
     """
+    from pyspark import SparkConf
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
