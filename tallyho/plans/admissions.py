@@ -345,43 +345,53 @@ def area_headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return area.join(head, "city", "left").join(rows, "city", "left").select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
-def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area cohort narrowed to the busiest college: schools, top programmes,
-    yearly totals and headline figures (same filters as the area report)."""
-    schools, schooling, activity, area = _area(spark, data_dir)
-    # Any activity at the college puts an applicant's records in, so every stage stays.
-    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True)
-    college = busiest_college(activity)
-    col_events = materialize(events.join(college, "college_name", "left_semi"))
-    facts = col_events.groupBy("city", "stage", "college_name", "mcu_code", "app_cycle") \
+def college_sections(schools: DataFrame, records: DataFrame, events: DataFrame, titles: DataFrame,
+                     colleges: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The college report's sections for every college in ``colleges``:
+    ``(college_name, section, rank, key, label, count, share)``.
+
+    ``records`` and ``events`` are one area's cohort tables (every stage
+    kept).  ``schools`` counts the cohort records of applicants with any
+    activity at the college; programme tops, yearly rows and the headline
+    use the college's cohort activity.  Every grouping and ranking carries
+    the college key, so all colleges come out of the same scans; a college
+    with no cohort activity still gets zero headline rows.
+    """
+    col_events = materialize(events.join(colleges, "college_name", "left_semi"))
+    pairs = col_events.select("city", "college_name", "applicant_id").distinct()
+    with_college = records.join(pairs, ["city", "applicant_id"], "inner")
+    facts = col_events.groupBy("college_name", "stage", "mcu_code", "app_cycle") \
         .agg(F.count(F.lit(1)).alias("n"))
-    # Cohort records of applicants who have activity at the college.
-    with_college = records.join(col_events.select("city", "applicant_id").distinct(),
-                                ["city", "applicant_id"], "left_semi")
-    titles = smallest_titles(activity)
+    cols = ["college_name", "section", "rank", "key", "label", "count", "share"]
 
-    school_counts = top_k(_count_by(with_college, ["city"], "mident"), ["city"], "mident")
+    school_counts = top_k(_count_by(with_college, ["college_name"], "mident"), ["college_name"], "mident", k=k)
     schools_sec = school_counts.join(schools.select("mident", "school_name"), "mident", "left").select(
-        F.lit("schools").alias("section"), "rank", F.col("mident").alias("key"),
+        "college_name", F.lit("schools").alias("section"), "rank", F.col("mident").alias("key"),
         F.col("school_name").alias("label"), F.col("count").cast("bigint").alias("count"), "share")
 
     def programmes(stage: str, name: str) -> DataFrame:
-        ranked = top_k(stage_counts(facts, stage, "mcu_code"), ["city"], "mcu_code")
+        ranked = top_k(stage_counts(facts, stage, "mcu_code", by=["college_name"]), ["college_name"], "mcu_code", k=k)
         return ranked.join(titles, "mcu_code", "left").select(
-            F.lit(name).alias("section"), "rank", F.col("mcu_code").alias("key"),
+            "college_name", F.lit(name).alias("section"), "rank", F.col("mcu_code").alias("key"),
             F.col("mcu_title").alias("label"), F.col("count").cast("bigint").alias("count"), "share")
 
     def years_sec(stage: str, name: str) -> DataFrame:
-        c = facts.filter(F.col("stage") == stage).groupBy("app_cycle").agg(F.sum("n").alias("count"))
-        return c.select(F.lit(name).alias("section"), F.lit(None).cast("int").alias("rank"),
+        c = facts.filter(F.col("stage") == stage).groupBy("college_name", "app_cycle").agg(F.sum("n").alias("count"))
+        return c.select("college_name", F.lit(name).alias("section"), F.lit(None).cast("int").alias("rank"),
                         F.col("app_cycle").alias("key"), F.lit(None).cast("string").alias("label"),
                         F.col("count").cast("bigint").alias("count"), F.lit(None).cast("double").alias("share"))
 
-    head = headline_counts(with_college, col_events, facts, area)
+    recs = with_college.groupBy("college_name").agg(F.countDistinct("mident").alias("schools"),
+                                                    F.countDistinct("applicant_id").alias("prospects"))
+    apps = facts.filter(F.col("stage") == APP).groupBy("college_name").agg(F.sum("n").alias("applications"))
+    regs = col_events.filter(F.col("stage") == REG).groupBy("college_name").agg(
+        F.countDistinct("applicant_id").alias("registrants"))
     metrics = ["schools", "prospects", "applications", "registrants"]
-    head_sec = head.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("key"), F.col(m).alias("count")) for m in metrics])).alias("_m")) \
-        .select(F.lit("headline").alias("section"), F.lit(None).cast("int").alias("rank"), "_m.key",
+    head = colleges.select("college_name").distinct().join(recs, "college_name", "left") \
+        .join(apps, "college_name", "left").join(regs, "college_name", "left")
+    head_sec = head.select("college_name", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("key"), F.coalesce(F.col(m), F.lit(0)).alias("count")) for m in metrics])).alias("_m")) \
+        .select("college_name", F.lit("headline").alias("section"), F.lit(None).cast("int").alias("rank"), "_m.key",
                 F.lit(None).cast("string").alias("label"), F.col("_m.count").cast("bigint").alias("count"),
                 F.lit(None).cast("double").alias("share"))
     parts = [schools_sec, programmes(APP, "app_programmes"), programmes(REG, "reg_programmes"),
@@ -389,9 +399,33 @@ def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    return out.select(*cols)
+
+
+def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area cohort narrowed to the busiest college: schools, top programmes,
+    yearly totals and headline figures (same filters as the area report)."""
+    schools, schooling, activity, area = _area(spark, data_dir)
+    # Any activity at the college puts an applicant's records in, so every stage stays.
+    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True)
+    out = college_sections(schools, records, events, smallest_titles(activity), busiest_college(activity))
     return out.select(*SECTION_COLUMNS)
 
 
+def reports_by_college(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The college report for every college with cohort activity in the area,
+    computed at once and written one folder per college."""
+    from tallyho.session import new_work_dir
+    schools, schooling, activity, area = _area(spark, data_dir)
+    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True)
+    colleges = events.filter(F.col("college_name").isNotNull()).select("college_name").distinct()
+    out = college_sections(schools, records, events, smallest_titles(activity), colleges)
+    path = out_dir or new_work_dir(spark, "reports-by-college")
+    replace_table(out, path, partition_by=["college_name"])
+    back = spark.read.parquet(path)
+    return back.select(F.col("college_name").cast("string").alias("college_name"), *SECTION_COLUMNS)
+
+
 def reports_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The area report for every city at once, written one folder per city.
 
@@ -663,6 +697,40 @@ union all select section, cast(null as integer), key, cast(null as varchar), cou
 union all select 'headline', cast(null as integer), key, cast(null as varchar), count, cast(null as double) from head
 """
 
+REPORTS_BY_COLLEGE_SQL = f"""
+with {_COHORT_SQL},
+cact as (select * from ca where college_name is not null),
+colleges as (select distinct college_name from cact),
+pairs as (select distinct college_name, applicant_id from cact),
+crec as (select p.college_name, r.* from rec r join pairs p using (applicant_id)),
+capps as (select * from cact where enrolment_stage = 'Application'),
+cregs as (select * from cact where enrolment_stage = 'Registration' and entry_level = '1'),
+tops as (select college_name, 'schools' as section, mident as key, school_name as label, count(*) as count
+         from crec group by 1, 3, 4
+         union all select a.college_name, 'app_programmes', a.mcu_code, t.mcu_title, count(*)
+         from capps a left join titles t using (mcu_code) where a.mcu_code is not null group by 1, 3, 4
+         union all select a.college_name, 'reg_programmes', a.mcu_code, t.mcu_title, count(*)
+         from cregs a left join titles t using (mcu_code) where a.mcu_code is not null group by 1, 3, 4),
+ranked as (select college_name, section,
+                  cast(row_number() over (partition by college_name, section order by count desc, key) as integer) as rank,
+                  key, label, count, count / sum(count) over (partition by college_name, section) as share from tops),
+years as (select college_name, 'app_years' as section, app_cycle as key, count(*) as count from capps group by 1, 3
+          union all select college_name, 'reg_years', app_cycle, count(*) from cregs group by 1, 3),
+hs as (select college_name, count(distinct mident) as schools, count(distinct applicant_id) as prospects
+       from crec group by 1),
+ha as (select college_name, count(*) as applications from capps group by 1),
+hr as (select college_name, count(distinct applicant_id) as registrants from cregs group by 1),
+h as (select college_name, coalesce(schools, 0) as schools, coalesce(prospects, 0) as prospects,
+             coalesce(applications, 0) as applications, coalesce(registrants, 0) as registrants
+      from colleges left join hs using (college_name) left join ha using (college_name) left join hr using (college_name)),
+head as (unpivot h on schools, prospects, applications, registrants into name key value count)
+select college_name, section, rank, key, label, count, share from ranked where rank <= 20
+union all select college_name, section, cast(null as integer), key, cast(null as varchar), count, cast(null as double)
+from years
+union all select college_name, 'headline', cast(null as integer), key, cast(null as varchar), count,
+       cast(null as double) from head
+"""
+
 REPORTS_BY_AREA_SQL = """
 with sg as (select distinct * from schooling),
 act as (select distinct * from activity),
