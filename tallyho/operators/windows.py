@@ -96,7 +96,9 @@ def fill_down(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str]
               order_by: str) -> DataFrame:
     """Replace each NULL in ``columns`` by the nearest non-NULL value above it.
 
-    Partitioned by file (and sheet), so each window is one file's rows.
+    Partitioned by file (and sheet), so each window is one file's rows;
+    ``partition_by`` must name such bounded groups (a worksheet has at most
+    1,048,576 rows), never a key whose group grows with the data.
     """
     w = Window.partitionBy(*partition_by).orderBy(order_by) \
         .rowsBetween(Window.unboundedPreceding, 0)

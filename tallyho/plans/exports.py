@@ -5,10 +5,13 @@ array (column A first, empty cells NULL).  Jobs here turn export layouts into
 tidy long tables, harvest thousands of same-layout workbooks at once, and
 build mail-merge and routing tables from a file listing.
 
-Per-file logic (header rows, stop rows, the year columns of a file) is
-computed as small per-file aggregates joined back on ``path``; fill-down
-uses a window partitioned by file, so work spreads over files and one
-file's rows are the most a task ever holds.
+Per-file logic (header rows, stop rows, the year columns of a file) and
+fill-down are windows partitioned by file, so work spreads over files and
+one file's rows are the most a task ever holds.  A worksheet holds at most
+1,048,576 rows (the workbook format's own limit), so even a file carrying a
+large share of all rows is a bounded task.  Survey-vendor CSV exports have
+no such limit; their header rows are joined back on ``path`` instead, a
+join whose skewed partitions Spark's adaptive execution splits.
 """
 
 from __future__ import annotations
