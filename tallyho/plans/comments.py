@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tallyho.functions.text import trim_ws
 from tallyho.operators import coding, models
 from tallyho.operators.windows import batch_rows, number_rows as number_in_order
+from tallyho.session import materialize
 from tallyho.sources.tables import read_table
 from tallyho.sources.writers import read_delimited, replace_table, write_delimited, write_json
 
@@ -442,15 +443,35 @@ def model_replies(spark: SparkSession, data_dir: str, model=None, partitions: in
     return out.select("comment_id", "question", "prompt", "reply", "prompt_tokens", "completion_tokens", "model")
 
 
+def stored_labels(spark: SparkSession, store: str) -> DataFrame | None:
+    """Labelling results kept at ``store`` by earlier runs (with their ``run``
+    number), or None when no run has stored any yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(store)
+    except AnalysisException:
+        return None
+
+
+def newest_labels(stored: DataFrame) -> DataFrame:
+    """Each comment's row from the newest run that labelled it."""
+    cols = [f.name for f in models.LABEL_RESULT_SCHEMA.fields if f.name != "comment_id"]
+    best = stored.groupBy("comment_id").agg(F.max_by(F.struct(*cols), "run").alias("_row"))
+    return best.select("comment_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
 def code_comments(spark: SparkSession, data_dir: str, model=None, out_dir: str | None = None,
                   partitions: int | None = None) -> DataFrame:
     """Code every comment with zero or more topics, retrying at a rising
-    temperature, and store the labelling result, the coded rows and the
+    temperature, and store the labelling results, the coded rows and the
     label log under ``out_dir``.
 
-    Model calls are side effects, so the labelling result is written once
-    and every other table is derived from the stored copy.  Returns the
-    label log with each comment's codes.
+    Model calls are side effects, so each run's results are written once
+    (to their own ``run`` partition of ``labels``) and every other table is
+    derived from the stored copy.  Rerunning into the same ``out_dir``
+    resumes: comments an earlier run coded successfully are skipped, the
+    rest (never attempted or failed) are labelled again, and each comment's
+    newest result wins.  Returns the label log with each comment's codes.
     """
     from tallyho.session import new_work_dir
     model = model or models.KeywordModel()
@@ -458,16 +479,25 @@ def code_comments(spark: SparkSession, data_dir: str, model=None, out_dir: str |
     topics = read_table(spark, data_dir, "topics")
     titles = [r["title"] for r in clean_topics(topics).select("title").collect()]  # small fixed frame
     base = out_dir or new_work_dir(spark, "code-comments")
-    result = models.label_comments(label_prompts(comments, topics), titles, model, partitions=partitions)
-    replace_table(result, f"{base}/labels")
-    stored = spark.read.parquet(f"{base}/labels")
-    coded = stored.filter("success").select("comment_id", F.explode_outer("codes").alias("code")) \
+    store = f"{base}/labels"
+    prompts = label_prompts(comments, topics)
+    earlier = stored_labels(spark, store)
+    run = 1
+    if earlier is not None:
+        done = earlier.filter("success").select("comment_id").distinct()
+        prompts = prompts.join(done, "comment_id", "left_anti")
+        run = int(earlier.agg(F.max("run")).first()[0] or 0) + 1
+    result = models.label_comments(prompts, titles, model, partitions=partitions)
+    (result.withColumn("run", F.lit(run)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(store))
+    current = materialize(newest_labels(spark.read.parquet(store)))
+    coded = current.filter("success").select("comment_id", F.explode_outer("codes").alias("code")) \
         .join(comments.select("comment_id", F.col("text").alias("comment")), "comment_id", "left") \
         .select("comment_id", "comment", F.coalesce("code", F.lit("")).alias("code"))
-    write_delimited(coded, f"{base}/coded_rows", mode="append")
-    log = stored.select("comment_id", "success", "attempts", "final_temperature", "duration_s", "model",
-                        "prompt_tokens", "completion_tokens",
-                        F.coalesce(F.size("codes"), F.lit(0)).cast("int").alias("code_count"), "codes")
+    write_delimited(coded, f"{base}/coded_rows")
+    log = current.select("comment_id", "success", "attempts", "final_temperature", "duration_s", "model",
+                         "prompt_tokens", "completion_tokens",
+                         F.coalesce(F.size("codes"), F.lit(0)).cast("int").alias("code_count"), "codes")
     replace_table(log, f"{base}/label_log")
     return spark.read.parquet(f"{base}/label_log")
 

@@ -184,3 +184,29 @@ def test_discover_topics_logs_every_step(spark, small_dir):
     assert 0 in steps and final and all(r["title"] for r in final if r["success"])
     assert len({r["source"] for r in log if r["step"] == 0}) == \
         -(-spark.read.parquet(f"{small_dir}/comments.parquet").count() // 40)
+
+
+def test_code_comments_resumes_where_it_stopped(spark, scratch_dir, tmp_path):
+    import os
+    # Made-up comments and topic frame in a small table folder of their own.
+    data = str(tmp_path / "tables")
+    os.makedirs(data)
+    spark.createDataFrame([(1, 10, "Q30", "c1"), (2, 11, "Q30", "c2"), (3, 12, "Q31", "c3")],
+                          "comment_id long, resp_id long, question string, text string") \
+        .write.parquet(f"{data}/comments.parquet")
+    spark.createDataFrame([("Food", "Meals"), ("Parking", None)], "title string, description string") \
+        .write.parquet(f"{data}/topics.parquet")
+    out = f"{scratch_dir}/coding"
+    first = ScriptedModel({"c1": ['{"coding": ["Food"]}'], "c2": ["oops"], "c3": ['{"coding": []}']})
+    first.name = "run-one"
+    log1 = {r["comment_id"]: (r["success"], r["model"]) for r in comments.code_comments(
+        spark, data, model=first, out_dir=out).collect()}
+    assert log1 == {1: (True, "run-one"), 2: (False, ""), 3: (True, "run-one")}
+    second = ScriptedModel({"c1": ['{"coding": ["Parking"]}'], "c2": ['{"coding": ["Parking"]}'],
+                            "c3": ['{"coding": ["Parking"]}']})
+    second.name = "run-two"
+    log2 = {r["comment_id"]: (r["success"], r["model"], list(r["codes"])) for r in comments.code_comments(
+        spark, data, model=second, out_dir=out).collect()}
+    assert log2 == {1: (True, "run-one", ["Food"]), 2: (True, "run-two", ["Parking"]), 3: (True, "run-one", [])}
+    coded = sorted((r["comment_id"], r["code"]) for r in comments.read_coded_rows(spark, f"{out}/coded_rows").collect())
+    assert coded == [(1, "Food"), (2, "Parking"), (3, None)]
