@@ -210,3 +210,14 @@ def test_code_comments_resumes_where_it_stopped(spark, scratch_dir, tmp_path):
     assert log2 == {1: (True, "run-one", ["Food"]), 2: (True, "run-two", ["Parking"]), 3: (True, "run-one", [])}
     coded = sorted((r["comment_id"], r["code"]) for r in comments.read_coded_rows(spark, f"{out}/coded_rows").collect())
     assert coded == [(1, "Food"), (2, "Parking"), (3, None)]
+
+
+def test_prompts_filled_in_spark_equal_python_formatting(spark):
+    rows = [("Q30", "Parking is {never} free", "- Food: Meals\n- Parking: "), ("Q31", "", "")]
+    df = spark.createDataFrame(rows, "question string, comment string, topics string")
+    for template in (models.LABEL_TEMPLATE, models.MERGE_TEMPLATE):
+        names = ["question", "topics", "comment"] if template is models.LABEL_TEMPLATE else ["goal", "baseline", "topics"]
+        cols = {n: F.col(c) for n, c in zip(names, ["question", "comment", "topics"])}
+        got = [r["p"] for r in df.select(comments.fill_template(template, **cols).alias("p")).collect()]
+        want = [template.format(**{n: v for n, v in zip(names, row)}) for row in rows]
+        assert got == want
