@@ -276,7 +276,7 @@ def area_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if area.isEmpty():
         return sections.limit(0)
     path = out_dir or new_work_dir(spark, "area-report")
-    replace_table(sections, path, partition_by=["section"])
+    replace_table(sections, path, partition_by=["section"], one_file_per_key=True)
     back = spark.read.parquet(path).withColumn("section", F.col("section").cast("string"))
     return back.select(*SECTION_COLUMNS)
 
@@ -421,7 +421,7 @@ def reports_by_college(spark: SparkSession, data_dir: str, out_dir: str | None =
     colleges = events.filter(F.col("college_name").isNotNull()).select("college_name").distinct()
     out = college_sections(schools, records, events, smallest_titles(activity), colleges)
     path = out_dir or new_work_dir(spark, "reports-by-college")
-    replace_table(out, path, partition_by=["college_name"])
+    replace_table(out, path, partition_by=["college_name"], one_file_per_key=True)
     back = spark.read.parquet(path)
     return back.select(F.col("college_name").cast("string").alias("college_name"), *SECTION_COLUMNS)
 
@@ -437,7 +437,7 @@ def reports_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = No
     cities = schools.select("city").distinct()
     out = area_sections(schools, schooling, activity, cities, all_cities_headline=True)
     path = out_dir or new_work_dir(spark, "reports-by-area")
-    replace_table(out, path, partition_by=["city"])
+    replace_table(out, path, partition_by=["city"], one_file_per_key=True)
     back = spark.read.parquet(path)
     return back.select(F.col("city").cast("string").alias("city"), *SECTION_COLUMNS)
 

@@ -129,7 +129,7 @@ def survey_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | N
     from tallyho.session import new_work_dir
     rows = freq_all_questions(spark, data_dir)
     path = out_dir or new_work_dir(spark, "survey-frequencies")
-    replace_table(rows, path, partition_by=["question"])
+    replace_table(rows, path, partition_by=["question"], one_file_per_key=True)
     back = spark.read.parquet(path)
     return back.select(F.col("question").cast("string").alias("question"), "wording", "answer", "n", "pct")
 

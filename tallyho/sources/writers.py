@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing whatever a previous run left there."""
-    w = df.write.mode("overwrite").format(fmt)
+                  fmt: str = "parquet", one_file_per_key: bool = False) -> None:
+    """Write ``df`` to ``path``, replacing whatever a previous run left there.
+
+    ``one_file_per_key`` first gathers each partition value's rows into one
+    task, so a report split by city or question becomes one file per key
+    instead of one per key and task.  Use it only for category-sized
+    results: for data-sized tables a key holding a large share of the rows
+    must stay spread over many writers.
+    """
+    out = df.repartition(*partition_by) if one_file_per_key and partition_by else df
+    w = out.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)

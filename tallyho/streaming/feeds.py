@@ -233,20 +233,19 @@ def start_coded_rows(replies: DataFrame, titles: list[str], comments: DataFrame,
 # Jobs over the stored tables
 # ---------------------------------------------------------------------------
 
-def _run_twice(start) -> None:
-    """Run a stream to the end of its input, then restart it from its
-    checkpoint, which must find nothing left to do."""
-    for _ in range(2):
-        queries = start()
-        for q in (queries if isinstance(queries, list) else [queries]):
-            q.awaitTermination()
+def _run_to_end(start) -> None:
+    """Run a stream until it has consumed its input, then stop it.  A later
+    start with the same checkpoint resumes after the last committed batch."""
+    queries = start()
+    for q in (queries if isinstance(queries, list) else [queries]):
+        q.awaitTermination()
 
 
 def stream_registration_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Registration counts kept by the streaming job over the activity feed."""
     from tallyho.session import new_work_dir
     base = out_dir or new_work_dir(spark, "registration-counts")
-    _run_twice(lambda: start_registration_counts(stream_table(spark, data_dir, "activity"),
+    _run_to_end(lambda: start_registration_counts(stream_table(spark, data_dir, "activity"),
                                                  f"{base}/store", f"{base}/checkpoint"))
     return read_registration_counts(spark, f"{base}/store")
 
@@ -263,7 +262,7 @@ def stream_survey_freq(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Recommend-question frequencies kept by the streaming job over submissions."""
     from tallyho.session import new_work_dir
     base = out_dir or new_work_dir(spark, "survey-freq")
-    _run_twice(lambda: start_survey_freq(stream_table(spark, data_dir, "responses"),
+    _run_to_end(lambda: start_survey_freq(stream_table(spark, data_dir, "responses"),
                                          f"{base}/store", f"{base}/checkpoint"))
     return read_survey_freq(spark, f"{base}/store")
 
@@ -276,6 +275,6 @@ def stream_coded_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = out_dir or new_work_dir(spark, "coded-rows-stream")
     titles = [r["title"] for r in clean_topics(read_table(spark, data_dir, "topics")).collect()]
     comments = read_table(spark, data_dir, "comments")
-    _run_twice(lambda: start_coded_rows(stream_table(spark, data_dir, "replies"), titles, comments,
+    _run_to_end(lambda: start_coded_rows(stream_table(spark, data_dir, "replies"), titles, comments,
                                         f"{base}/rows", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/rows").select("comment_id", "comment", "code")
