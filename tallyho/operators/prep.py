@@ -95,9 +95,3 @@ def dummy_code(df: DataFrame, key: str, options: Column, option_name: str = "opt
     chosen = F.when(F.col("_opts").isNull(), F.lit(None).cast("int")) \
               .otherwise(F.array_contains("_opts", F.col(option_name)).cast("int"))
     return expanded.select(key, option_name, chosen.alias(flag_name))
-
-
-def dedupe_records(df: DataFrame, keys: Sequence[str], max_col: str, count_name: str = "records") -> DataFrame:
-    """One row per key combination (NULL a value of its own): the largest
-    non-NULL ``max_col`` and the number of input rows, repeats included."""
-    return df.groupBy(*keys).agg(F.max(max_col).alias(max_col), F.count(F.lit(1)).alias(count_name))

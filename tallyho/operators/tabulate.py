@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions.columns import as_col, ColumnOrName
-from tallyho.functions.text import as_options, split_options
+from tallyho.functions.text import as_options
 
 
 def weight_col(weight: ColumnOrName | None) -> Column:
@@ -84,7 +84,7 @@ def multi_freq(df: DataFrame, options: Column, weight: ColumnOrName | None = Non
                by: Sequence[str] = (), option_name: str = "option") -> DataFrame:
     """Weighted share of respondents choosing each option.
 
-    ``options`` is an array column (see :func:`split_options`).  ``cases`` is
+    ``options`` is an array column (see :func:`tallyho.functions.split_options`).  ``cases`` is
     the weight of respondents in the group with at least one option, so the
     shares of a group may sum past 1.  Rows with a NULL weight or group key
     are left out.  One explode adds a NULL marker per respondent, so options
@@ -225,8 +225,3 @@ def battery_freq(df: DataFrame, items: Iterable[str], weight: ColumnOrName | Non
     agg = attach_total(agg, "count", [item_name], "item_total")
     return agg.select(item_name, answer_name, "count", "item_total",
                       share("count", "item_total").alias("pct"))
-
-
-def options_of(c: ColumnOrName) -> Column:
-    """Options of a select-all cell (re-exported for callers of this module)."""
-    return split_options(c)

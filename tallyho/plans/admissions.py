@@ -259,11 +259,6 @@ def _area(spark: SparkSession, data_dir: str):
     return schools, schooling, activity, choose_area(schools)
 
 
-def area_sections_for_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    schools, schooling, activity, area = _area(spark, data_dir)
-    return area_sections(schools, schooling, activity, area).select(*SECTION_COLUMNS)
-
-
 def area_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole cohort report for the area with the most schools.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyho.functions import (
     base_from_label, base_label, clean_wording, completed_years, format_count,
-    format_percent, is_blank, label_after_hyphen, parse_date, parse_value, percent_label,
+    format_percent, label_after_hyphen, parse_date, parse_value, percent_label,
     split_options, trim_ws, wrap_words,
 )
 from tallyho.operators import stats, tabulate as tab

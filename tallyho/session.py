@@ -7,7 +7,6 @@ laptop or a unit test) gets a fresh folder of its own, created once.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,20 +76,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True when ``path`` is on the local file system (no URI scheme)."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python's own file functions can use it."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
-
-
 def materialize(df):
     """Compute ``df`` once and cut its lineage.
 

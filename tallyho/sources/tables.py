@@ -7,7 +7,6 @@ lazy, so Catalyst prunes columns and pushes filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,26 +27,3 @@ def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     the shuffle.
     """
     return read_table(spark, data_dir, "responses").dropDuplicates(["resp_id"])
-
-
-def distinct_activity(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
-    """Admissions activity with exact repeats removed (all columns equal).
-
-    ``where`` (a Column) filters before the de-duplication so the shuffle
-    only carries the rows a job needs.  Projection must come *after* this:
-    de-duplicating a projection would merge rows that differ elsewhere.
-    """
-    df = read_table(spark, data_dir, "activity")
-    if where is not None:
-        df = df.filter(where)
-    return df.distinct()
-
-
-def distinct_schooling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """School records with exact repeats removed."""
-    return read_table(spark, data_dir, "schooling").distinct()
-
-
-def null_safe_key(*cols: str):
-    """Helper for joins where NULL must match NULL."""
-    return [F.col(c) for c in cols]

@@ -137,3 +137,22 @@ def test_to_numeric_and_lookup_join(spark):
     rec = spark.createDataFrame([(0, "123456"), (1, "999999")], "i int, mident_code string")
     got = _values(lookup_join(rec, schools, "mident_code", "mident").select("i", F.col("school_name").alias("out")))
     assert got == ["North High", None]
+
+
+def test_set_where_row_shares_and_write_by_key(spark, scratch_dir):
+    import os
+    from tallyho.operators.prep import set_where
+    from tallyho.operators.windows import row_shares
+    from tallyho.sources.writers import append_table, write_by_key
+    df = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 3.0), ("b", "x", None)], "k string, c string, v double")
+    fixed = set_where(df, "v", F.col("k") == "b", 2.0)
+    assert sorted(tuple(r) for r in fixed.collect())[-1] == ("b", "x", 2.0)
+    shares = {(r["k"], r["c"]): (r["pct"], r["n"]) for r in row_shares(df, ["k"], "v", total_name="n").collect()}
+    assert shares[("a", "x")] == (0.25, 4.0) and shares[("b", "x")] == (None, 0.0)
+    out = os.path.join(scratch_dir, "by_key")
+    write_by_key(fixed, out, ["k"])
+    assert sorted(n for n in os.listdir(out) if n.startswith("k=")) == ["k=a", "k=b"]
+    log = os.path.join(scratch_dir, "log")
+    append_table(df, log)
+    append_table(df, log)
+    assert spark.read.parquet(log).count() == 6
