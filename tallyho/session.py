@@ -21,7 +21,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     AQE is on so shuffle partitions coalesce and skewed joins split at run
     time; the session time zone is UTC so timestamp-without-zone columns
-    never shift; the web UI is off.  ``master`` and ``shuffle_partitions``
+    never shift; the web UI is off; Spark deletes a job's checkpoint files
+    once nothing refers to them.  ``master`` and ``shuffle_partitions``
     are set only when given (or, for the master, when nothing else chose
     one), so under ``spark-submit`` the cluster's own settings stand.
     """
@@ -41,6 +42,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in conf.items():
