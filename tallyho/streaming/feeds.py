@@ -94,8 +94,26 @@ _COUNT_SCHEMA = T.StructType([
     T.StructField("n", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
+def _dedupe(df: DataFrame, keys: list[str] | None, event_time: str, lateness: str | None) -> DataFrame:
+    """Drop repeated rows (or repeated ``keys``) across the whole stream.
+
+    Without ``lateness`` the state keeps every key ever seen: exact for any
+    lateness, growing with the distinct keys.  With a bound such as
+    ``"400 days"`` the key state is dropped once the event-time watermark
+    passes it, which keeps state bounded; a row or copy arriving later than
+    the bound is then left out, so give a bound no real arrival exceeds.
+    """
+    if lateness is None:
+        return df.dropDuplicates(keys) if keys else df.dropDuplicates()
+    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast keeps the instant.
+    timed = df.withColumn("_event_time", F.col(event_time).cast("timestamp")) \
+        .withWatermark("_event_time", lateness)
+    out = timed.dropDuplicatesWithinWatermark(keys) if keys else timed.dropDuplicatesWithinWatermark()
+    return out.drop("_event_time")
+
+
 def start_registration_counts(activity: DataFrame, store: str, checkpoint: str,
-                              available_now: bool = True) -> list[StreamingQuery]:
+                              available_now: bool = True, lateness: str | None = None) -> list[StreamingQuery]:
     """Keep registration counts per college and cycle current.
 
     ``activity`` is the admissions feed as a stream.  Two queries share it:
@@ -103,13 +121,15 @@ def start_registration_counts(activity: DataFrame, store: str, checkpoint: str,
     counts new distinct rows per batch; the other drops repeated
     ``(college, cycle, applicant)`` keys and counts new registrants.  Each
     batch writes only its per-college increments, so the stored tables grow
-    by a few rows per batch, never by the feed's size.
+    by a few rows per batch, never by the feed's size.  ``lateness`` bounds
+    the de-duplication state (see :func:`_dedupe`); by default it is exact.
     """
     spark = activity.sparkSession
     use_rocksdb_state(spark)
     regs = activity.filter((F.col("enrolment_stage") == "Registration") & F.col("college_name").isNotNull())
-    rows = regs.dropDuplicates()
-    people = regs.select(*_KEY, "applicant_id").dropDuplicates()
+    rows = _dedupe(regs, None, "recorded_at", lateness)
+    people = _dedupe(regs.select(*_KEY, "applicant_id", "recorded_at"), [*_KEY, "applicant_id"],
+                     "recorded_at", lateness).select(*_KEY, "applicant_id")
 
     def increments(batch: DataFrame) -> DataFrame:
         return batch.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("n"))
@@ -145,17 +165,19 @@ _FREQ_SCHEMA = T.StructType([
 
 
 def start_survey_freq(responses: DataFrame, store: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, lateness: str | None = None) -> StreamingQuery:
     """Keep the weighted frequency of ``q3`` per survey year current.
 
     Submissions are de-duplicated on ``resp_id`` in state, so a copy that
     arrives in a later batch counts once; the aggregate runs in update mode
     and each batch stores the groups it changed (a handful of rows).
+    ``lateness`` bounds the de-duplication state (see :func:`_dedupe`).
     """
     spark = responses.sparkSession
     use_rocksdb_state(spark)
-    kept = responses.filter(F.col("weight").isNotNull() & F.col("q3").isNotNull()) \
-        .select("resp_id", "survey_code", "q3", "weight").dropDuplicates(["resp_id"])
+    kept = _dedupe(responses.filter(F.col("weight").isNotNull() & F.col("q3").isNotNull())
+                   .select("resp_id", "survey_code", "q3", "weight", "submitted_at"),
+                   ["resp_id"], "submitted_at", lateness).drop("submitted_at")
     agg = kept.groupBy("survey_code", "q3").agg(
         F.sum("weight").alias("weighted"), F.count(F.lit(1)).alias("n"))
     _ensure_table(spark, store, _FREQ_SCHEMA)

@@ -118,3 +118,21 @@ def test_streaming_jobs_match_batch_jobs(spark, small_dir):
     coded = feeds.stream_coded_rows(spark, small_dir)
     assert sorted(tuple(r) for r in coded.collect()) == \
         sorted(tuple(r) for r in comments.coded_rows_table(spark, small_dir).collect())
+
+
+def test_bounded_lateness_gives_the_same_counts_within_the_bound(spark, scratch_dir):
+    landing, store, cp = f"{scratch_dir}/in", f"{scratch_dir}/store", f"{scratch_dir}/cp"
+    schema = spark.createDataFrame([], ACTIVITY).schema
+    rows = [_act(1, "2023", "Registration", "A"), _act(1, "2023", "Registration", "A"),
+            _act(2, "2023", "Registration", "A", day=3), _act(3, "2024", "Registration", "B")]
+    spark.createDataFrame(rows, ACTIVITY).coalesce(1).write.parquet(f"{landing}/part1")
+    spark.createDataFrame(rows[:1], ACTIVITY).coalesce(1).write.parquet(f"{landing}/part2")
+
+    def start():
+        src = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+            .option("maxFilesPerTrigger", "1").parquet(landing)
+        return feeds.start_registration_counts(src, store, cp, lateness="800 days")
+
+    _run(start)
+    got = {(r[0], r[1]): (r[2], r[3]) for r in feeds.read_registration_counts(spark, store).collect()}
+    assert got == {("A", "2023"): (2, 2), ("B", "2024"): (1, 1)}
