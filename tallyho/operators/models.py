@@ -358,7 +358,9 @@ def merge_topic_lists(steps: DataFrame, model, topic_goal: int = 18, temperature
     to merge each pair; a merge must give 1 to ``topic_goal`` topics and is
     retried hotter until the temperature passes the cap, after which the
     earlier lists are kept concatenated.  Every group holds two bounded
-    lists, never the comments.  Returns the steps of every round.
+    lists, never the comments.  When the last list still holds more than
+    ``topic_goal`` topics it is condensed once more (kept as it is if that
+    fails).  Returns the steps of every round.
     """
     rounds = []
     current = steps.filter(F.size("topics") > 0).select("node", "topics")
@@ -393,4 +395,23 @@ def merge_topic_lists(steps: DataFrame, model, topic_goal: int = 18, temperature
         rounds.append(step)
         current = step.select("node", "topics")
         n = step.count()
+    if current.filter(F.size("topics") > topic_goal).count() > 0:
+
+        def condense(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            client = model.open()
+            for pdf in batches:
+                out = []
+                for node, topics in zip(pdf["node"], pdf["topics"]):
+                    listed = [dict(x) for x in topics]
+                    result, temp = None, temperature
+                    if len(listed) > topic_goal:
+                        prompt = CONDENSE_TEMPLATE.format(goal=topic_goal, topics=format_topics(listed))
+                        while temp <= max_temperature + 1e-9 and result is None:
+                            result = topics_if_valid(client.complete(prompt, temp).text, topic_goal)
+                            temp = round(temp + temp_increase, 10)
+                    out.append((int(node), "condense final list", result is not None,
+                                result if result is not None else listed))
+                yield pd.DataFrame(out, columns=["node", "source", "success", "topics"])
+
+        rounds.append(current.mapInPandas(condense, TOPIC_STEP_SCHEMA).checkpoint())
     return rounds

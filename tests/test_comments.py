@@ -221,3 +221,11 @@ def test_prompts_filled_in_spark_equal_python_formatting(spark):
         got = [r["p"] for r in df.select(comments.fill_template(template, **cols).alias("p")).collect()]
         want = [template.format(**{n: v for n, v in zip(names, row)}) for row in rows]
         assert got == want
+
+
+def test_discover_topics_condenses_an_oversized_final_list(spark, small_dir):
+    log = comments.discover_topics(spark, small_dir, size=10000, topic_goal=3, batch_topics_max=8).collect()
+    last = max(r["step"] for r in log)
+    final = [r for r in log if r["step"] == last]
+    assert {r["source"] for r in final} == {"condense final list"}
+    assert all(r["success"] for r in final) and len(final) <= 3
