@@ -300,7 +300,8 @@ def cleaned_responses(s: DataFrame) -> DataFrame:
     gender = (F.when(F.lower(g) == "woman", "Woman").when(F.lower(g) == "man", "Man").otherwise(g))
     birth = parse_date("dob")
     year = F.regexp_extract("survey_code", r"(\d{4})", 1).cast("int")
-    cutoff = F.date_add(F.make_date(year, F.lit(2), F.lit(1)), 42).cast("timestamp")
+    # Wall-clock comparison: both sides stay timestamps without time zone.
+    cutoff = F.date_add(F.make_date(year, F.lit(2), F.lit(1)), 42).cast("timestamp_ntz")
     out = s.select(
         "resp_id", "survey_code", "campus", gender.alias("gender"),
         parse_value("q20").alias("hours"), birth.alias("birth_date"), "submitted_at", "weight")
