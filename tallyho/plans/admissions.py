@@ -91,7 +91,8 @@ APP, REG = "application", "registration"
 
 def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame, cities: DataFrame,
                   term: str | None = REPORT_TERM, years: Sequence[str] | None = REPORT_YEARS,
-                  store: bool = True, all_stages: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  store: bool = True, all_stages: bool = False,
+                  with_facts: bool = True) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """The three tables every report section is computed from.
 
     * ``records`` - ``(city, mident, applicant_id)``: cohort school records
@@ -102,7 +103,8 @@ def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
       (first level), or NULL for other stages, which are kept only with
       ``all_stages`` (otherwise the stage filter reaches the Parquet scan);
     * ``facts`` - row counts of ``events`` per city, stage, college,
-      programme and cycle: a category-sized table.
+      programme and cycle: a category-sized table (None when
+      ``with_facts`` is off, for jobs that count their own way).
 
     With ``store`` (for jobs that build several sections) each table is
     stored once, so the big inputs are scanned, de-duplicated and joined
@@ -115,6 +117,8 @@ def cohort_tables(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
     act = activity if all_stages else activity.filter(is_application() | is_first_level_registration())
     events = keep(cohort_activity(records, act, term, years).select(
         "city", stage.alias("stage"), "college_name", "mcu_code", "app_cycle", "applicant_id"))
+    if not with_facts:
+        return records, events, None
     facts = keep(events.groupBy("city", "stage", "college_name", "mcu_code", "app_cycle")
                  .agg(F.count(F.lit(1)).alias("n")))
     return records, events, facts
@@ -313,7 +317,8 @@ def area_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort application and first-level registration rows per cycle."""
     schools, schooling, activity, area = _area(spark, data_dir)
     # Every cycle with any cohort row appears, so other stages stay in.
-    _, events, _ = cohort_tables(schools, schooling, activity, area, store=False, all_stages=True)
+    _, events, _ = cohort_tables(schools, schooling, activity, area, store=False, all_stages=True,
+                                 with_facts=False)
     stage = F.col("stage")
     return events.groupBy("app_cycle").agg(
         F.count(F.when(stage == APP, 1)).cast("bigint").alias("applications"),
@@ -324,7 +329,7 @@ def area_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area report's headline figures in one row."""
     schools, schooling, activity, area = _area(spark, data_dir)
-    records, events, _ = cohort_tables(schools, schooling, activity, area, store=False)
+    records, events, _ = cohort_tables(schools, schooling, activity, area, store=False, with_facts=False)
     stage = F.col("stage")
     rows = events.filter(stage.isNotNull()).groupBy("city").agg(
         F.count(F.when(stage == APP, 1)).alias("applications"),
@@ -402,7 +407,7 @@ def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
     yearly totals and headline figures (same filters as the area report)."""
     schools, schooling, activity, area = _area(spark, data_dir)
     # Any activity at the college puts an applicant's records in, so every stage stays.
-    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True)
+    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True, with_facts=False)
     out = college_sections(schools, records, events, smallest_titles(activity), busiest_college(activity))
     return out.select(*SECTION_COLUMNS)
 
@@ -412,7 +417,7 @@ def reports_by_college(spark: SparkSession, data_dir: str, out_dir: str | None =
     computed at once and written one folder per college."""
     from tallyho.session import new_work_dir
     schools, schooling, activity, area = _area(spark, data_dir)
-    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True)
+    records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True, with_facts=False)
     colleges = events.filter(F.col("college_name").isNotNull()).select("college_name").distinct()
     out = college_sections(schools, records, events, smallest_titles(activity), colleges)
     path = out_dir or new_work_dir(spark, "reports-by-college")
