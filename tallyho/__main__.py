@@ -21,14 +21,17 @@ MODULES = [survey, admissions, exports, comments, feeds]
 
 
 def jobs() -> dict:
-    """Every job: a public function of ``(spark, data_dir, ...)`` in the plan modules."""
+    """Every job: a public function of ``(spark, data_dir)`` in the plan modules,
+    any further parameters having defaults."""
     out = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ != mod.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "data_dir"] and rest_optional:
                 out[name] = fn
     return out
 
