@@ -48,10 +48,21 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
+    sc = _context(spark)
+    if sc is not None:
+        sc.setLogLevel("ERROR")
     return spark
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None on a Spark Connect session (which
+    takes the checkpoint folder from ``spark.checkpoint.dir`` alone)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set up if the session has none.
 
@@ -59,13 +70,15 @@ def shared_dir(spark: SparkSession) -> str:
     reach (HDFS, S3, ...); it is read, never replaced.  Only when it is unset
     (local runs, tests) a new local folder is created and registered.
     """
+    sc = _context(spark)
     current = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    if not current and sc is not None:
+        current = sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="tallyho-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if sc is not None:
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
