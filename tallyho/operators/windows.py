@@ -32,6 +32,8 @@ def _with_range_slice(df: DataFrame, order_col: str, bounds: Sequence[float], na
     falls in, found by a binary search on the JVM (MLlib's ``Bucketizer``),
     so thousands of slices cost a few comparisons per row."""
     from pyspark.ml.feature import Bucketizer
+    if not bounds:
+        return df.withColumn(name, F.lit(0))
     splits = [-float("inf"), *bounds, float("inf")]
     tmp = f"{name}_v"
     b = Bucketizer(splits=splits, inputCol=tmp, outputCol=name, handleInvalid="keep")

@@ -83,3 +83,18 @@ def test_results_do_not_depend_on_partitioning(spark, rows, parts):
     assert a.keys() == b.keys()
     for key in a:
         assert a[key] == pytest.approx(b[key])
+
+
+@SETTINGS
+@given(ids=st.lists(st.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=40, unique=True),
+       slices=st.integers(min_value=1, max_value=9), groups=st.integers(min_value=1, max_value=3))
+def test_numbering_equals_sorted_positions(spark, ids, slices, groups):
+    from tallyho.operators.windows import number_rows
+    df = spark.createDataFrame([(i, f"g{abs(i) % groups}") for i in ids], "id long, g string")
+    out = number_rows(number_rows(df, ["id"], name="n", slices=slices), ["id"], by=["g"], name="ng",
+                      slices=slices)
+    got = {r["id"]: (r["n"], r["ng"]) for r in out.collect()}
+    order = sorted(ids)
+    for i in ids:
+        same = [j for j in order if abs(j) % groups == abs(i) % groups]
+        assert got[i] == (order.index(i) + 1, same.index(i) + 1)
