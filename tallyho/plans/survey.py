@@ -73,7 +73,7 @@ select q1, weighted, cast(round_even(weighted, 0) as bigint) as count,
 
 def freq_by_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted frequency of the recommend question within each survey year."""
-    s = submissions(spark, data_dir).filter(F.col("weight").isNotNull())
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull())
     out = tab.freq_table(s, "q3", weight="weight", by=["survey_code"])
     return out.select("survey_code", "q3", "weighted", "n", "pct")
 
@@ -136,7 +136,7 @@ def survey_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def multi_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted share of respondents choosing each service, by campus."""
-    s = submissions(spark, data_dir)
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("campus").isNotNull())
     return tab.multi_freq(s, split_options("q2"), weight="weight", by=["campus"])
 
 
@@ -359,7 +359,7 @@ from p
 
 def format_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campus bases and shares as display text, with an N label that reads back."""
-    s = submissions(spark, data_dir).filter(F.col("weight").isNotNull() & F.col("campus").isNotNull())
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("campus").isNotNull())
     agg = s.groupBy("campus").agg(F.sum("weight").alias("base"))
     agg = tab.attach_total(agg, "base", [], "_total")
     out = agg.select("campus", "base", tab.share("base", "_total").alias("share"))
@@ -472,7 +472,7 @@ from g left join questions q on lower(q.q) = g.item
 
 def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart-ready weighted shares of the recommend question with labels and N."""
-    s = submissions(spark, data_dir).filter(F.col("weight").isNotNull() & F.col("q3").isNotNull())
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("q3").isNotNull())
     agg = s.groupBy("q3").agg(F.sum("weight").alias("count"))
     agg = tab.attach_total(agg, "count", [], "_total")
     return agg.select("q3", "count", tab.share("count", "_total").alias("pct"),
@@ -493,7 +493,7 @@ select q3, count, count / total as pct, cast(cast(round(count / total * 100) as
 # ---------------------------------------------------------------------------
 
 def _campus_by_satisfaction(spark: SparkSession, data_dir: str, by=()) -> DataFrame:
-    s = submissions(spark, data_dir)
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("campus").isNotNull() & F.col("q1").isNotNull())
     return tab.crosstab_cells(s, "campus", "q1", weight="weight", by=list(by))
 
 
@@ -534,7 +534,7 @@ select o.survey_code, null, o.q1, true, o.count, t.base, o.count / t.base from o
 
 def crosstab_multi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gender by the select-all services question; respondents counted once in bases."""
-    s = submissions(spark, data_dir)
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("gender").isNotNull() & F.col("q2").isNotNull())
     out = tab.crosstab_cells(s, "gender", "q2", weight="weight", col_options=split_options("q2"),
                              col_name="option")
     return out.select("gender", "option", "is_overall", "count", "base", "pct")
@@ -589,7 +589,7 @@ group by r.campus, r.is_overall, r.base
 
 def item_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chose / did not choose Parking, by student type, both answers always present."""
-    s = submissions(spark, data_dir)
+    s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("student_type").isNotNull() & F.col("q2").isNotNull())
     return tab.item_crosstab(s, split_options("q2"), "Parking", "student_type", weight="weight")
 
 
@@ -691,7 +691,7 @@ def crosstab_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the continue-next-term score, one bin per integer, empty bins kept."""
-    return stats.histogram_discrete(submissions(spark, data_dir), "q21")
+    return stats.histogram_discrete(submissions(spark, data_dir, where=F.col("q21").isNotNull()), "q21")
 
 
 HISTOGRAM_DISCRETE_SQL = f"""
@@ -704,7 +704,7 @@ from b left join s on s.q21 = b.bin group by b.bin
 
 def histogram_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instructor ratings between breaks 0, 0.5, ..., 5 (right-closed)."""
-    return stats.histogram_breaks(submissions(spark, data_dir), "q22", 0.0, 5.0, 0.5)
+    return stats.histogram_breaks(submissions(spark, data_dir, where=F.col("q22").isNotNull()), "q22", 0.0, 5.0, 0.5)
 
 
 HISTOGRAM_BREAKS_SQL = f"""
@@ -719,7 +719,8 @@ from b left join k using (bin) group by b.bin
 
 def histogram_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Instructor ratings per instructor type in unit bins, with a fitted normal curve."""
-    return stats.histogram_by_group(submissions(spark, data_dir), "q22", "instructor_type", 1.0)
+    return stats.histogram_by_group(submissions(spark, data_dir, where=F.col("q22").isNotNull() & F.col("instructor_type").isNotNull()),
+                                    "q22", "instructor_type", 1.0)
 
 
 HISTOGRAM_BY_GROUP_SQL = f"""
@@ -754,4 +755,5 @@ from l where v is not null group by 1
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate rating quartiles per instructor type (rank error far below 1%)."""
-    return stats.approx_quartiles(submissions(spark, data_dir), "q22", "instructor_type")
+    return stats.approx_quartiles(submissions(spark, data_dir, where=F.col("q22").isNotNull() & F.col("instructor_type").isNotNull()),
+                                  "q22", "instructor_type")

@@ -18,12 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def submissions(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
     """Survey submissions, each ``resp_id`` once.
 
     A repeated ``resp_id`` is an exact copy of the same submission, so
     keeping one row per id is exact.  The de-duplication is a hash
     aggregate on ``resp_id``; columns a job does not use are pruned before
     the shuffle.
+
+    ``where`` (a Column) filters before the de-duplication.  Because the
+    copies of a submission are identical, keeping the rows a job needs and
+    then one per id gives the same rows as the other order, while the
+    shuffle carries only the rows that pass (Catalyst cannot move such a
+    filter below the de-duplication by itself).
     """
-    return read_table(spark, data_dir, "responses").dropDuplicates(["resp_id"])
+    df = read_table(spark, data_dir, "responses")
+    if where is not None:
+        df = df.filter(where)
+    return df.dropDuplicates(["resp_id"])
