@@ -97,7 +97,9 @@ def freq_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot([], [c.upper() for c in cols], "question", "answer")
     counts = long.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("n"))
     wording = questions.select(F.col("q").alias("question"), clean_wording("text").alias("wording"))
-    n_total = s.agg(F.count(F.lit(1))).scalar()
+    # Every submission gives each question exactly one answer (NULL included),
+    # so a question's counts sum to the number of submissions.
+    n_total = F.sum("n").over(Window.partitionBy("question"))
     out = counts.join(wording, "question", "left")
     return out.select("question", "wording", "answer", "n", tab.share("n", n_total).alias("pct"))
 
