@@ -68,13 +68,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
     reach (HDFS, S3, ...); it is read, never replaced.  Only when it is unset
-    (local runs, tests) a new local folder is created and registered.
+    on a local master (local runs, tests) is a new local folder created and
+    registered; on a cluster an unset folder is an error, since a
+    machine-local folder is not reachable from the executors.
     """
     sc = _context(spark)
     current = spark.conf.get(_CHECKPOINT_KEY, None)
     if not current and sc is not None:
         current = sc.getCheckpointDir()
     if not current:
+        master = spark.conf.get("spark.master", "") or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach "
+                             "(for example on HDFS or object storage)")
         current = tempfile.mkdtemp(prefix="tallyho-checkpoint-")
         spark.conf.set(_CHECKPOINT_KEY, current)
     if sc is not None:

@@ -39,8 +39,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tallyho-tests-")
     session = build_session(
         "local[4]", shuffle_partitions=4, app_name="tallyho-tests",
-        **{"spark.checkpoint.dir": f"{scratch}/checkpoints",
-           "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        **{"spark.sql.warehouse.dir": f"{scratch}/warehouse",
            "spark.driver.memory": "4g"})
     yield session
     session.stop()

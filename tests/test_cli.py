@@ -20,3 +20,11 @@ def test_run_writes_the_result(spark, small_dir, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(tuple(r) for r in survey.freq_table(spark, small_dir).collect())
     assert main(["run", "no_such_job", "--data-dir", small_dir]) == 2
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from tallyho.session import new_work_dir, shared_dir
+    folder = shared_dir(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = new_work_dir(spark, "report"), new_work_dir(spark, "report")
+    assert a != b and a.startswith(folder + "/report-")
