@@ -90,18 +90,24 @@ class Reply:
 class HttpChatModel:
     """Client for an OpenAI-compatible ``/v1/chat/completions`` endpoint."""
 
-    def __init__(self, url: str, model: str, timeout_s: float = 120.0):
+    def __init__(self, url: str, model: str, timeout_s: float = 120.0, json_schema: dict | None = None):
         self.url = url
         self.model = model
         self.timeout_s = timeout_s
+        self.json_schema = json_schema
 
     def open(self) -> "HttpChatModel":
         return self
 
     def complete(self, prompt: str, temperature: float) -> Reply:
         import urllib.request
-        body = json.dumps({"model": self.model, "temperature": temperature,
-                           "messages": [{"role": "user", "content": prompt}]}).encode("utf-8")
+        request = {"model": self.model, "temperature": temperature,
+                   "messages": [{"role": "user", "content": prompt}]}
+        if self.json_schema is not None:
+            # Ask the server to constrain the reply to this JSON schema.
+            request["response_format"] = {"type": "json_schema",
+                                          "json_schema": {"name": "reply", "schema": self.json_schema}}
+        body = json.dumps(request).encode("utf-8")
         req = urllib.request.Request(self.url, data=body, headers={"Content-Type": "application/json"})
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:

@@ -229,3 +229,37 @@ def test_discover_topics_condenses_an_oversized_final_list(spark, small_dir):
     final = [r for r in log if r["step"] == last]
     assert {r["source"] for r in final} == {"condense final list"}
     assert all(r["success"] for r in final) and len(final) <= 3
+
+
+def test_label_summary(spark):
+    log = spark.createDataFrame([(1, True, 2.0, 10, 3), (2, False, 4.0, 0, 0), (3, True, 1.0, 8, 2)],
+                                "comment_id long, success boolean, duration_s double, prompt_tokens long, "
+                                "completion_tokens long")
+    row = coding.label_summary(log).first()
+    assert tuple(row) == (3, 2, 1, 3.5, 18, 5)
+
+
+def test_chat_client_request_body(monkeypatch):
+    import io
+    import urllib.request
+    sent = {}
+
+    class FakeResponse(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *a):
+            return False
+
+    def fake_urlopen(req, timeout):
+        sent["body"] = json.loads(req.data.decode("utf-8"))
+        # A made-up server reply for the test.
+        return FakeResponse(json.dumps({"model": "m1", "usage": {"prompt_tokens": 7, "completion_tokens": 2},
+                                        "choices": [{"message": {"content": '{"coding": []}'}}]}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    client = models.HttpChatModel("http://model.invalid/v1/chat/completions", "m1",
+                                  json_schema={"type": "object"}).open()
+    reply = client.complete("hi", 0.28)
+    assert (reply.text, reply.prompt_tokens, reply.completion_tokens, reply.model) == ('{"coding": []}', 7, 2, "m1")
+    assert sent["body"]["temperature"] == 0.28 and sent["body"]["response_format"]["type"] == "json_schema"
