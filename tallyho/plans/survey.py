@@ -136,6 +136,10 @@ def survey_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | N
     return back.select(F.col("question").cast("string").alias("question"), "wording", "answer", "n", "pct")
 
 
+# The export holds exactly the rows of the frequency table.
+SURVEY_FREQUENCY_EXPORT_SQL = FREQ_ALL_QUESTIONS_SQL
+
+
 def multi_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted share of respondents choosing each service, by campus."""
     s = submissions(spark, data_dir, where=F.col("weight").isNotNull() & F.col("campus").isNotNull())
@@ -179,6 +183,17 @@ def coding_type(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("max_options").cast("int").alias("max_options"))
 
 
+CODING_TYPE_SQL = f"""
+with l as (from (select cast(q1 as varchar) as q1, q2, cast(q3 as varchar) as q3,
+                  q10_1, q10_2, q10_3, q10_4, q10_5, q10_6 from responses)
+           unpivot include nulls (v for question in (q1, q2, q3, q10_1, q10_2, q10_3, q10_4, q10_5, q10_6))),
+n as (select question, coalesce(len({_options_sql('v')}), 0) as k from l)
+select question, case when max(k) >= 2 then 'Multiple-response' else 'Single-response' end as coding_type,
+       cast(max(k) as integer) as max_options
+from n group by 1
+"""
+
+
 def auto_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer codes 1..k for the sorted distinct captions of categorical columns."""
     r = read_table(spark, data_dir, "responses")
@@ -388,6 +403,18 @@ def wrap_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.select("q", wrap_words("text", 30).alias("wrapped"))
 
 
+# DuckDB: greedy wrap of the wording into lines shorter than 30 characters.
+WRAP_LABELS_SQL = """
+with w as (select q, list_filter(regexp_split_to_array(regexp_replace(text, '^\\s+|\\s+$', '', 'g'), '\\s+'),
+                                 lambda x: x <> '') as words from questions)
+select q, case when len(words) = 0 then '' else list_reduce(words, lambda acc, x:
+         case when (case when strpos(reverse(acc), chr(10)) = 0 then length(acc)
+                         else strpos(reverse(acc), chr(10)) - 1 end) + 1 + length(x) < 30
+              then acc || ' ' || x else acc || chr(10) || x end) end as wrapped
+from w
+"""
+
+
 def label_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short battery item labels from the codebook wording."""
     q = read_table(spark, data_dir, "questions").filter(F.col("q").startswith("Q10_"))
