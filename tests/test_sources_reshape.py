@@ -163,3 +163,19 @@ def test_evaluation_crawl_writes_one_file(spark, small_dir, scratch_dir):
         assert f.readline().strip() == "path,row_no,person,course,comment"
     back = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(out)
     assert back.count() == rows.count()
+
+
+def test_delimited_round_trip(spark, scratch_dir):
+    from tallyho.sources.writers import read_delimited, write_delimited
+    rows = [(1, 'a, "quoted" text', "x"), (2, "two\nlines", None), (3, "tab\there", "")]
+    df = spark.createDataFrame(rows, "id int, text string, other string")
+    for sep in [",", "\t"]:
+        out = os.path.join(scratch_dir, f"sep{ord(sep)}")
+        write_delimited(df, out, sep=sep, single_file=True)
+        back = read_delimited(spark, out, sep=sep)
+        assert back.columns == ["id", "text", "other"]
+        got = sorted((int(r["id"]), r["text"], r["other"]) for r in back.collect())
+        # Empty and missing cells both read back as NULL from delimited text.
+        assert got == [(1, 'a, "quoted" text', "x"), (2, "two\nlines", None), (3, "tab\there", None)]
+        typed = read_delimited(spark, out, sep=sep, infer_types=True)
+        assert dict(typed.dtypes)["id"] == "int"
