@@ -225,3 +225,38 @@ def battery_freq(df: DataFrame, items: Iterable[str], weight: ColumnOrName | Non
     agg = attach_total(agg, "count", [item_name], "item_total")
     return agg.select(item_name, answer_name, "count", "item_total",
                       share("count", "item_total").alias("pct"))
+
+
+def crosstab_wide(cells: DataFrame, row: str, col: str, col_levels, row_levels=None,
+                  decimals: int | None = None, with_count: bool = False,
+                  overall_label: str = "Overall") -> DataFrame:
+    """Display form of a cell table: ``(row_order, label, [count], <one column per level>)``.
+
+    One row for Overall, then one per row value.  ``label`` is the row value
+    (or ``overall_label``) followed by `` (N = base)``, the base rounded half
+    to even with thousands separators.  Columns follow ``col_levels`` and hold
+    the row shares; an absent cell is NULL and values outside the levels are
+    not shown.  Rows are ordered by ``row_levels`` (unlisted values after,
+    by label) or, without it, by base descending with ties by label; Overall
+    always comes first.  ``decimals`` rounds the shares half to even to
+    ``decimals + 2`` places (whole percents at 0); ``with_count`` adds the
+    base as a ``count`` column.  The table is category-sized, so its ordering
+    window is small.
+    """
+    from tallyho.functions.numbers import base_label
+    from tallyho.operators.reshape import order_levels, unique_names
+    names = unique_names(col_levels)
+    value = F.col("pct") if decimals is None else F.bround("pct", decimals + 2)
+    wide = cells.groupBy(row, "is_overall").agg(
+        F.first("base").alias("base"),
+        *[F.max(F.when(F.col(col) == lvl, value)).alias(n) for lvl, n in zip(col_levels, names)])
+    label = F.when(F.col("is_overall"), F.lit(overall_label)).otherwise(F.col(row))
+    keys = [F.col("is_overall").desc()]
+    if row_levels is not None:
+        keys.append(order_levels(row, row_levels).asc_nulls_last())
+    else:
+        keys.append(F.col("base").desc())
+    keys.append(label.asc())
+    out = wide.withColumn("row_order", F.row_number().over(Window.orderBy(*keys)).cast("int"))
+    extra = [F.bround("base", 0).alias("count")] if with_count else []
+    return out.select("row_order", base_label(label, "base").alias("label"), *extra, *names)

@@ -585,17 +585,7 @@ from e group by option
 
 def crosstab_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide display crosstab: Overall first, then campuses by base, labelled with N."""
-    cells = _campus_by_satisfaction(spark, data_dir)
-    cols = {a: a.lower().replace(" ", "_") for a in AGREEMENT_SCALE}
-    wide = cells.groupBy("campus", "is_overall").agg(
-        F.first("base").alias("base"),
-        *[F.max(F.when(F.col("q1") == a, F.col("pct"))).alias(n) for a, n in cols.items()])
-    # One row per campus plus Overall: a category-sized table, so a single
-    # ordered window over it is cheap.
-    order = Window.orderBy(F.col("is_overall").desc(), F.col("base").desc(), F.col("campus").asc())
-    out = wide.withColumn("row_order", F.row_number().over(order).cast("int"))
-    name = F.when(F.col("is_overall"), F.lit("Overall")).otherwise(F.col("campus"))
-    return out.select("row_order", base_label(name, "base").alias("label"), *cols.values())
+    return tab.crosstab_wide(_campus_by_satisfaction(spark, data_dir), "campus", "q1", AGREEMENT_SCALE)
 
 
 CROSSTAB_LAYOUT_SQL = f"""

@@ -228,3 +228,18 @@ def test_overall_row_left_in_the_test(spark):
     assert [round(z[c], 4) for c in ("c0", "c1", "c2")] == [1.8257, -0.3125, -1.7213]
     flags = {r["flag"] for r in stats.cell_flags(cells, [], "r", "c").collect()}
     assert flags == {9}
+
+
+def test_crosstab_wide_orders_labels_and_rounds(spark):
+    from tallyho.operators.tabulate import crosstab_wide
+    rows = [("F", "A,B,C,D"), ("F", "B,D"), ("F", "D"), ("F", "A,D"),
+            ("M", "A,C"), ("M", "A,B"), ("M", "A"), ("M", "A,D"), ("M", "A,B,D")]
+    df = spark.createDataFrame(rows, "gender string, ms string")
+    cells = crosstab_cells(df, "gender", "ms", col_options=split_options("ms"), col_name="option")
+    by_base = crosstab_wide(cells, "gender", "option", ["D", "A", "Z"]).orderBy("row_order").collect()
+    assert [r["label"] for r in by_base] == ["Overall (N = 9)", "M (N = 5)", "F (N = 4)"]
+    assert by_base[0]["d"] == pytest.approx(6 / 9) and by_base[2]["a"] == 0.5 and by_base[1]["z"] is None
+    fixed = crosstab_wide(cells, "gender", "option", ["A"], row_levels=["F", "M"], decimals=0,
+                          with_count=True).orderBy("row_order").collect()
+    assert [(r["label"], r["count"], r["a"]) for r in fixed] == [
+        ("Overall (N = 9)", 9.0, 0.78), ("F (N = 4)", 4.0, 0.5), ("M (N = 5)", 5.0, 1.0)]
