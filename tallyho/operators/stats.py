@@ -222,6 +222,32 @@ def histogram_discrete(df: DataFrame, value: str) -> DataFrame:
                       share(F.coalesce(F.col("count"), F.lit(0)), "_n").alias("share"))
 
 
+def histogram_centred(df: DataFrame, value: str, bins: int) -> DataFrame:
+    """Counts and shares in ``bins + 1`` bins centred on evenly spaced points
+    from the minimum to the maximum: ``(bin, center, count, share)``.
+
+    The width is ``(max - min) / bins``; a value goes to the bin whose
+    centre is nearest (halves go up), so the first bin is centred on the
+    minimum and the last on the maximum.  Every bin appears; shares are over
+    non-NULL values.  With ``bins = max - min`` on whole numbers this is one
+    bin per integer.  The minimum, maximum and count are one small
+    aggregate attached to every row as a scalar subquery.
+    """
+    vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    # One subquery, read three times (Spark evaluates it once).
+    summary = vals.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"),
+                                F.count(F.lit(1)).alias("n")).alias("s")).scalar()
+    lo, hi, n = summary["lo"], summary["hi"], summary["n"]
+    width = (hi - lo) / F.lit(float(bins))
+    k = F.when(width > 0, F.floor((F.col("_v") - lo) / width + 0.5)).otherwise(F.lit(0)).cast("int")
+    counts = vals.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    spark = df.sparkSession
+    grid = spark.range(0, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    out = grid.join(counts, "bin", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
+    return out.select("bin", (lo + F.col("bin") * width).alias("center"), "count",
+                      share("count", n).alias("share")).filter(lo.isNotNull())
+
+
 def histogram_breaks(df: DataFrame, value: str, start: float, stop: float, width: float) -> DataFrame:
     """Counts between fixed breaks ``start, start+width, ..., stop``.
 

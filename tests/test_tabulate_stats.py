@@ -243,3 +243,14 @@ def test_crosstab_wide_orders_labels_and_rounds(spark):
                           with_count=True).orderBy("row_order").collect()
     assert [(r["label"], r["count"], r["a"]) for r in fixed] == [
         ("Overall (N = 9)", 9.0, 0.78), ("F (N = 4)", 4.0, 0.5), ("M (N = 5)", 5.0, 1.0)]
+
+
+def test_histogram_centred_bins(spark):
+    df = spark.createDataFrame([(v,) for v in [1.0, 1.4, 2.0, 3.0, 5.0, None]], "x double")
+    rows = stats.histogram_centred(df, "x", 2).orderBy("bin").collect()
+    # Width 2: centres 1, 3, 5; 1.4 is nearest 1, 2.0 sits halfway and goes up.
+    assert [(r["bin"], r["center"], r["count"]) for r in rows] == [(0, 1.0, 2), (1, 3.0, 2), (2, 5.0, 1)]
+    assert sum(r["share"] for r in rows) == pytest.approx(1.0)
+    ints = spark.createDataFrame([(v,) for v in [2, 2, 5]], "x int")
+    per_integer = stats.histogram_centred(ints, "x", 3).orderBy("bin").collect()
+    assert [(r["center"], r["count"]) for r in per_integer] == [(2.0, 2), (3.0, 0), (4.0, 0), (5.0, 1)]
