@@ -681,6 +681,90 @@ from u left join questions q on lower(q.q) = u.item
 """
 
 
+def _significance_sql(cells: str, by: str) -> str:
+    """DuckDB CTEs over ``cells`` (columns ``<by>, r, c, o``: observed
+    non-Overall cells of each table) giving ``tests`` (the chi-square test
+    per table) and ``flags`` (every grid cell's expected count, adjusted
+    residual and flag).  The upper tail is the series
+    Q(k/2, x/2) = 1 - sum_n exp(-x/2 + (k/2 + n) ln(x/2) - lgamma(k/2 + n + 1))."""
+    return f"""
+sig_r as (select {by}, r, sum(o) as rt from {cells} group by all),
+sig_c as (select {by}, c, sum(o) as ct from {cells} group by all),
+sig_t as (select {by}, sum(o) as n, count(distinct r) as nr, count(distinct c) as nc from {cells} group by all),
+sig_g as (select sig_r.{by}, sig_r.r, sig_c.c, coalesce(x.o, 0) as o, sig_r.rt, sig_c.ct, sig_t.n, sig_t.nr, sig_t.nc,
+                 sig_r.rt * sig_c.ct / sig_t.n as e
+          from sig_r join sig_c on sig_r.{by} = sig_c.{by} join sig_t on sig_t.{by} = sig_r.{by}
+          left join {cells} x on x.{by} = sig_r.{by} and x.r = sig_r.r and x.c = sig_c.c),
+sig_y as (select {by}, case when max(nr) = 2 and max(nc) = 2 then least(0.5, min(abs(o - e))) else 0 end as y
+          from sig_g group by all),
+sig_s as (select g.{by}, sum(pow(abs(g.o - g.e) - y.y, 2) / g.e) as chi2, max(g.nr) as nr, max(g.nc) as nc,
+                 min(g.rt) as min_rt from sig_g g join sig_y y on y.{by} = g.{by} group by all),
+tests as (select {by}, (nr < 2 or nc < 2 or min_rt <= 0) as skipped,
+                 case when not (nr < 2 or nc < 2 or min_rt <= 0) then chi2 end as chi2,
+                 case when not (nr < 2 or nc < 2 or min_rt <= 0) then cast((nr - 1) * (nc - 1) as integer) end as df
+          from sig_s),
+tests_p as (select *, case when chi2 is null then null when chi2 = 0 then 1.0
+                 else 1 - list_sum(list_transform(range(0, 5000), lambda i:
+                     exp(-chi2 / 2 + (df / 2 + i) * ln(chi2 / 2) - lgamma(df / 2 + i + 1)))) end as p_value
+            from tests),
+flags as (select g.{by}, g.r, g.c, g.o as observed, g.e as expected,
+                 (g.o - g.e) / sqrt(g.e * (1 - g.rt / g.n) * (1 - g.ct / g.n)) as z,
+                 case when t.skipped or t.p_value is null or t.p_value > 0.05 then 9
+                      when g.e < 5 then 0
+                      when (g.o - g.e) / sqrt(g.e * (1 - g.rt / g.n) * (1 - g.ct / g.n)) >= 2 then 1
+                      when (g.o - g.e) / sqrt(g.e * (1 - g.rt / g.n) * (1 - g.ct / g.n)) <= -2 then -1
+                      else 0 end as flag
+          from sig_g g join tests_p t on t.{by} = g.{by})
+"""
+
+
+_CAMPUS_Q1_CELLS = f"""
+sub as (select * from ({_SUBMISSIONS}) where weight is not null and campus is not null and q1 is not null),
+obs as (select survey_code, campus as r, q1 as c, sum(weight) as o from sub group by all)"""
+
+CHI_SQUARE_SQL = f"""
+with {_CAMPUS_Q1_CELLS}, {_significance_sql('obs', 'survey_code')}
+select survey_code, chi2, df, p_value, skipped from tests_p
+"""
+
+CELL_SIGNIFICANCE_SQL = f"""
+with {_CAMPUS_Q1_CELLS}, {_significance_sql('obs', 'survey_code')}
+select survey_code, r as campus, c as q1, observed, expected, z, cast(flag as integer) as flag from flags
+"""
+
+CROSSTAB_REPORT_SQL = f"""
+with sub as (select * from ({_SUBMISSIONS}) where weight is not null and campus is not null and q1 is not null),
+obs as (select 1 as tbl, campus as r, q1 as c, sum(weight) as o from sub group by all),
+{_significance_sql('obs', 'tbl')},
+base as (select campus, sum(weight) as base from sub group by 1),
+cells as (select o.r as campus, o.c as q1, false as is_overall, o.o as count, b.base from obs o join base b on b.campus = o.r
+          union all
+          select null, q1, true, sum(weight), (select sum(weight) from sub) from sub group by q1)
+select x.campus, x.q1, x.is_overall, x.count, x.count / x.base as pct, round_even(x.count / x.base, 2) as pct_rounded,
+       cast(round_even(x.base, 0) as bigint) as row_total,
+       cast(case when x.is_overall then 10 else f.flag end as integer) as flag
+from cells x left join flags f on f.r = x.campus and f.c = x.q1 and not x.is_overall
+"""
+
+BANNER_CROSSTABS_SQL = f"""
+with sub as (select * from ({_SUBMISSIONS}) where weight is not null and q1 is not null),
+long as (select demo, value, q1, weight from sub
+         unpivot (value for demo in (campus, faculty, gender, age_band, student_type)) where value is not null),
+obs as (select demo, value as r, q1 as c, sum(weight) as o from long group by all),
+{_significance_sql('obs', 'demo')},
+base as (select demo, value, sum(weight) as base from long group by all),
+tot as (select demo, sum(weight) as base from long group by all),
+cells as (select o.demo, o.r as value, o.c as q1, false as is_overall, o.o as count, b.base
+          from obs o join base b on b.demo = o.demo and b.value = o.r
+          union all
+          select l.demo, null, l.q1, true, sum(l.weight), max(t.base) from long l join tot t on t.demo = l.demo
+          group by l.demo, l.q1)
+select x.demo, x.value, x.q1, x.is_overall, x.count, x.base, x.count / x.base as pct,
+       cast(case when x.is_overall then 10 else f.flag end as integer) as flag
+from cells x left join flags f on f.demo = x.demo and f.r = x.value and f.c = x.q1 and not x.is_overall
+"""
+
+
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson chi-square test of campus by satisfaction within each survey year."""
     cells = _campus_by_satisfaction(spark, data_dir, by=["survey_code"]).filter(~F.col("is_overall"))
