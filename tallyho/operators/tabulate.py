@@ -260,3 +260,20 @@ def crosstab_wide(cells: DataFrame, row: str, col: str, col_levels, row_levels=N
     out = wide.withColumn("row_order", F.row_number().over(Window.orderBy(*keys)).cast("int"))
     extra = [F.bround("base", 0).alias("count")] if with_count else []
     return out.select("row_order", base_label(label, "base").alias("label"), *extra, *names)
+
+
+def chart_series(cells: DataFrame, row: str, col: str, value: str = "col") -> DataFrame:
+    """A crosstab cell table in long chart form ``(col, row, value)``.
+
+    ``value`` is ``"col"`` (each cell over its column's total across rows),
+    ``"row"`` (each cell over its row's total across columns) or
+    ``"count"`` (the weighted count).  Overall rows are left out; totals are
+    windows over the category-sized cell table.
+    """
+    c = cells.filter(~F.col("is_overall"))
+    if value == "count":
+        v = F.col("count")
+    else:
+        key = col if value == "col" else row
+        v = share("count", F.sum("count").over(Window.partitionBy(key)))
+    return c.select(col, row, v.alias("value"))

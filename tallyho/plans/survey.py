@@ -625,9 +625,7 @@ select student_type, 'No', is_overall, base - y, base, (base - y) / base from g
 
 def comparison_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campus-by-satisfaction cells as column shares in long chart form."""
-    cells = _campus_by_satisfaction(spark, data_dir).filter(~F.col("is_overall"))
-    out = tab.attach_total(cells, "count", ["q1"], "_col_total")
-    return out.select("q1", "campus", tab.share("count", "_col_total").alias("value"))
+    return tab.chart_series(_campus_by_satisfaction(spark, data_dir), "campus", "q1", "col")
 
 
 COMPARISON_SERIES_SQL = f"""

@@ -254,3 +254,15 @@ def test_histogram_centred_bins(spark):
     ints = spark.createDataFrame([(v,) for v in [2, 2, 5]], "x int")
     per_integer = stats.histogram_centred(ints, "x", 3).orderBy("bin").collect()
     assert [(r["center"], r["count"]) for r in per_integer] == [(2.0, 2), (3.0, 0), (4.0, 0), (5.0, 1)]
+
+
+def test_chart_series_modes(spark):
+    from tallyho.operators.tabulate import chart_series
+    df = spark.createDataFrame([("N", "Yes", 1.0), ("N", "No", 3.0), ("S", "Yes", 2.0)], "g string, a string, w double")
+    cells = crosstab_cells(df, "g", "a", weight="w")
+    col = {(r["a"], r["g"]): r["value"] for r in chart_series(cells, "g", "a").collect()}
+    row = {(r["a"], r["g"]): r["value"] for r in chart_series(cells, "g", "a", "row").collect()}
+    cnt = {(r["a"], r["g"]): r["value"] for r in chart_series(cells, "g", "a", "count").collect()}
+    assert col == pytest.approx({("Yes", "N"): 1 / 3, ("Yes", "S"): 2 / 3, ("No", "N"): 1.0})
+    assert row == pytest.approx({("Yes", "N"): 0.25, ("No", "N"): 0.75, ("Yes", "S"): 1.0})
+    assert cnt == {("Yes", "N"): 1.0, ("No", "N"): 3.0, ("Yes", "S"): 2.0}
