@@ -98,3 +98,42 @@ def test_numbering_equals_sorted_positions(spark, ids, slices, groups):
     for i in ids:
         same = [j for j in order if abs(j) % groups == abs(i) % groups]
         assert got[i] == (order.index(i) + 1, same.index(i) + 1)
+
+
+def _options(cell):
+    """Python reading of a select-all cell: split at commas not followed by white space."""
+    import re
+    if cell is None:
+        return None
+    out = []
+    for piece in re.split(r",(?!\s)", cell.strip()):
+        piece = piece.strip()
+        if piece and piece not in out:
+            out.append(piece)
+    return out
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(OPTIONS | st.none(), OPTIONS | st.none(), WEIGHTS), min_size=1, max_size=25))
+def test_multi_by_multi_crosstab_matches_direct_sums(spark, rows):
+    df = spark.createDataFrame(rows, "r string, c string, w double")
+    got = {(x["r"], x["c"], x["is_overall"]): (x["count"], x["base"]) for x in crosstab_cells(
+        df, "r", "c", weight="w", row_options=split_options("r"), col_options=split_options("c")).collect()}
+    want: dict = {}
+    kept = [(_options(r), _options(c), w) for r, c, w in rows
+            if w is not None and _options(r) and _options(c)]
+    total = sum(w for _, _, w in kept)
+    for rs, cs, w in kept:
+        for r in rs:
+            for c in cs:
+                want[(r, c, False)] = want.get((r, c, False), 0.0) + w
+        for c in cs:
+            want[(None, c, True)] = want.get((None, c, True), 0.0) + w
+    bases = {}
+    for rs, _, w in kept:
+        for r in rs:
+            bases[r] = bases.get(r, 0.0) + w
+    assert set(got) == set(want)
+    for key, count in want.items():
+        base = total if key[2] else bases[key[0]]
+        assert got[key][0] == pytest.approx(count) and got[key][1] == pytest.approx(base)
