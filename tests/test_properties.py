@@ -137,3 +137,48 @@ def test_multi_by_multi_crosstab_matches_direct_sums(spark, rows):
     for key, count in want.items():
         base = total if key[2] else bases[key[0]]
         assert got[key][0] == pytest.approx(count) and got[key][1] == pytest.approx(base)
+
+
+WORDS = st.lists(st.text(alphabet="abcdefghij-é", min_size=1, max_size=35), max_size=12)
+SPACES = st.sampled_from([" ", "  ", "\t", "\n", " \r\n "])
+
+
+@SETTINGS
+@given(words=WORDS, gaps=st.lists(SPACES, min_size=13, max_size=13))
+def test_wrap_words_matches_greedy_wrap(spark, words, gaps):
+    from tallyho.functions import wrap_words
+    text = gaps[0] + "".join(w + g for w, g in zip(words, gaps[1:]))
+    lines: list = []
+    for w in words:
+        if lines and len(lines[-1]) + 1 + len(w) < 30:
+            lines[-1] += " " + w
+        else:
+            lines.append(w)
+    got = spark.createDataFrame([(text,)], "t string").select(wrap_words("t").alias("w")).first()["w"]
+    assert got == "\n".join(lines)
+
+
+NUMBER_TEXT = st.text(alphabet="0123456789,.% abc-", max_size=12)
+
+
+@SETTINGS
+@given(values=st.lists(NUMBER_TEXT, min_size=1, max_size=20))
+def test_parse_value_matches_python(spark, values):
+    import re
+    from tallyho.functions import parse_value
+
+    def py(v):
+        if v is None or not re.search(r"\d", v):
+            return None
+        m = re.search(r"(\d[\d,]*(?:\.[\d,]*)?|\.\d[\d,]*)", v)
+        try:
+            n = float(m.group(1).replace(",", ""))
+        except ValueError:
+            return None
+        return n / 100.0 if "%" in v else n
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r["i"]: r["p"] for r in df.select("i", parse_value("v").alias("p")).collect()}
+    for i, v in enumerate(values):
+        want = py(v)
+        assert (got[i] is None and want is None) or got[i] == pytest.approx(want), (v, got[i], want)
