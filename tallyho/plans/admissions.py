@@ -139,7 +139,12 @@ def is_first_level_registration() -> F.Column:
 
 
 def smallest_titles(activity: DataFrame) -> DataFrame:
-    """``(mcu_code, mcu_title)``: each code's smallest title by code point."""
+    """``(mcu_code, mcu_title)``: each code's smallest title by code point.
+
+    A minimum is the same with or without repeated rows, so pass the raw
+    table rather than a de-duplicated one: the aggregate then needs no
+    full-row shuffle, only a partial ``min`` per code.
+    """
     return activity.filter(F.col("mcu_code").isNotNull()) \
         .groupBy("mcu_code").agg(F.min("mcu_title").alias("mcu_title"))
 
@@ -170,17 +175,18 @@ def _count_by(df: DataFrame, by: Sequence[str], key: str) -> DataFrame:
 def area_sections(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
                   cities: DataFrame, term: str | None = REPORT_TERM,
                   years: Sequence[str] | None = REPORT_YEARS, k: int = TOP_K,
-                  all_cities_headline: bool = False) -> DataFrame:
+                  all_cities_headline: bool = False, titles: DataFrame | None = None) -> DataFrame:
     """All sections of the area report for every city in ``cities``.
 
     Output ``(city, section, rank, key, label, count, share)``.  Inputs must
     be de-duplicated.  Sections: ``schools`` (cohort records per school, no
     term or year filter), ``app_colleges``, ``reg_colleges``,
     ``app_programmes``, ``reg_programmes`` (top ``k``), ``app_years``,
-    ``reg_years`` and ``headline``.
+    ``reg_years`` and ``headline``.  ``titles`` (from :func:`smallest_titles`
+    over the raw activity) defaults to titles taken from ``activity``.
     """
     records, events, facts = cohort_tables(schools, schooling, activity, cities, term, years)
-    titles = smallest_titles(activity)
+    titles = titles if titles is not None else smallest_titles(activity)
 
     def section(stage: str, name: str, key: str) -> DataFrame:
         ranked = top_k(stage_counts(facts, stage, key), ["city"], key, k=k)
@@ -251,6 +257,10 @@ def headline_counts(records: DataFrame, events: DataFrame, facts: DataFrame,
 # Jobs
 # ---------------------------------------------------------------------------
 
+def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smallest_titles(read_table(spark, data_dir, "activity"))
+
+
 def _admissions(spark: SparkSession, data_dir: str):
     schools = read_table(spark, data_dir, "schools")
     schooling = distinct_rows(read_table(spark, data_dir, "schooling"))
@@ -271,7 +281,8 @@ def area_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     from tallyho.session import new_work_dir
     schools, schooling, activity, area = _area(spark, data_dir)
-    sections = area_sections(schools, schooling, activity, area).select(*SECTION_COLUMNS)
+    sections = area_sections(schools, schooling, activity, area,
+                             titles=_titles(spark, data_dir)).select(*SECTION_COLUMNS)
     if area.isEmpty():
         return sections.limit(0)
     path = out_dir or new_work_dir(spark, "area-report")
@@ -308,8 +319,8 @@ def area_top_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_top_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 programmes by cohort applications and registrations, one title per code."""
-    ranked, activity = _stage_tops(spark, data_dir, "mcu_code")
-    return ranked.join(smallest_titles(activity), "mcu_code", "left").select(
+    ranked, _ = _stage_tops(spark, data_dir, "mcu_code")
+    return ranked.join(_titles(spark, data_dir), "mcu_code", "left").select(
         "stage", "rank", "mcu_code", "mcu_title", F.col("count").cast("bigint").alias("count"), "share")
 
 
@@ -408,7 +419,7 @@ def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
     schools, schooling, activity, area = _area(spark, data_dir)
     # Any activity at the college puts an applicant's records in, so every stage stays.
     records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True, with_facts=False)
-    out = college_sections(schools, records, events, smallest_titles(activity), busiest_college(activity))
+    out = college_sections(schools, records, events, _titles(spark, data_dir), busiest_college(activity))
     return out.select(*SECTION_COLUMNS)
 
 
@@ -419,7 +430,7 @@ def reports_by_college(spark: SparkSession, data_dir: str, out_dir: str | None =
     schools, schooling, activity, area = _area(spark, data_dir)
     records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True, with_facts=False)
     colleges = events.filter(F.col("college_name").isNotNull()).select("college_name").distinct()
-    out = college_sections(schools, records, events, smallest_titles(activity), colleges)
+    out = college_sections(schools, records, events, _titles(spark, data_dir), colleges)
     path = out_dir or new_work_dir(spark, "reports-by-college")
     replace_table(out, path, partition_by=["college_name"], one_file_per_key=True)
     back = spark.read.parquet(path)
@@ -435,7 +446,8 @@ def reports_by_area(spark: SparkSession, data_dir: str, out_dir: str | None = No
     from tallyho.session import new_work_dir
     schools, schooling, activity = _admissions(spark, data_dir)
     cities = schools.select("city").distinct()
-    out = area_sections(schools, schooling, activity, cities, all_cities_headline=True)
+    out = area_sections(schools, schooling, activity, cities, all_cities_headline=True,
+                        titles=_titles(spark, data_dir))
     path = out_dir or new_work_dir(spark, "reports-by-area")
     replace_table(out, path, partition_by=["city"], one_file_per_key=True)
     back = spark.read.parquet(path)
