@@ -25,10 +25,15 @@ from tallyho.llm.tables import SMALL_ROWS, small_side, stored
 #: Characters of a shingle, and the similarity from which lines are the same.
 SHINGLE = 10
 SIMILARITY = 0.8
-#: Lines of that similarity share a band with a probability of 99.7 percent.
-BANDS, ROWS = 8, 3
+#: A signature's hashes form a square with sides of 4.  A band takes one hash
+#: of every row, and any two bands have at most one hash in common: the lines
+#: y = m * x + b over the field of four elements.  Text lines of that similarity
+#: share a band with a probability of 98.9 percent, of 0.9 with 99.9 percent.
+_PRODUCTS = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
+BANDS = [[4 * x + (_PRODUCTS[m][x] ^ b) for x in range(4)] for m in range(4) for b in range(4)]
 
-_MASKS = [random.Random(5).getrandbits(64) - (1 << 63) for _ in range(BANDS * ROWS)]
+_RANDOM = random.Random(5)
+_MASKS = [_RANDOM.getrandbits(64) - (1 << 63) for _ in range(16)]
 
 
 def _shingle(units: Column, at: Column) -> Column:
@@ -57,7 +62,7 @@ def _bands(lines: DataFrame) -> DataFrame:
                 .select("line_id", "units", F.explode(_positions(F.col("units"))).alias("at"))
                 .select("line_id", _shingle(F.col("units"), F.col("at")).alias("h")))
     minima = shingles.groupBy("line_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)))
-    keys = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
+    keys = [F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(BANDS)]
     return minima.select("line_id", F.array(*keys).alias("bands"))
 
 
@@ -79,12 +84,12 @@ def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataF
 
     bands = stored(_bands(lines), "line-signatures")
     members = bands.select("line_id", F.explode("bands").alias("band"))
-    # The centre that a band's lines are compared with differs from band to band.
-    centre = F.min(F.struct(F.xxhash64("line_id", "band"), "line_id"))["line_id"]
-    shared = small_side(stored(
-        members.groupBy("band").agg(centre.alias("centre"), F.min("line_id").alias("a"), F.max("line_id").alias("b"))
-        .filter("a != b").select("band", "centre"), "shared-bands"))
-    pairs = stored(members.join(shared, "band").filter("line_id != centre")
+    shared = small_side(stored(members.groupBy("band").count().filter("count > 1").select("band"), "shared-bands"))
+    candidates = stored(members.join(shared, "band"), "candidate-lines")
+    # The band is the mask that picks the centre which its lines are compared
+    # with, so that lines of several bands meet several centres.
+    centres = candidates.groupBy("band").agg(F.min(F.col("line_id").bitwiseXOR(F.col("band"))).alias("centre"))
+    pairs = stored(candidates.join(centres, "band").withColumn("centre", F.col("centre").bitwiseXOR(F.col("band"))).filter("line_id != centre")
                    .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct(), "line-pairs")
     needed = small_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "compared-lines"))
     texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"]), "compared-texts")
