@@ -45,15 +45,15 @@ def _positions(units: Column) -> Column:
     return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.octet_length(units) / 2).cast("int") - SHINGLE))
 
 
-def _shingle_set(line: Column) -> Column:
-    return let(F.encode(line, "UTF-16BE"), lambda u: F.array_distinct(F.transform(_positions(u), lambda i: _shingle(u, i))))
+def _shingles(line: Column) -> Column:
+    return let(F.encode(line, "UTF-16BE"), lambda u: F.transform(_positions(u), lambda i: _shingle(u, i)))
 
 
 def similarity(a: Column, b: Column) -> Column:
     """The Jaccard similarity of two lines' shingle sets; a line shorter than a
     shingle is one shingle."""
-    return let(F.struct(_shingle_set(a).alias("a"), _shingle_set(b).alias("b")), lambda s: let(
-        F.size(F.array_intersect(s["a"], s["b"])), lambda n: n / (F.size(s["a"]) + F.size(s["b"]) - n)))
+    return let(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")),
+               lambda s: F.size(F.array_intersect(s["a"], s["b"])) / F.size(F.array_union(s["a"], s["b"])))
 
 
 def _bands(lines: DataFrame) -> DataFrame:
