@@ -58,8 +58,11 @@ def format_percent(c: ColumnOrName, decimals: int = 0) -> Column:
 
 def percent_label(c: ColumnOrName) -> Column:
     """A fraction as a whole-number percent label, ties rounded up
-    (``0.125`` -> ``"13%"``), the usual chart-label convention."""
-    whole = F.round(as_col(c) * 100.0, 0).cast("bigint")
+    (``0.125`` -> ``"13%"``), the usual chart-label convention.
+
+    The share is rounded to nine decimals first, so that 57 of 200 is the
+    tie 28.5 and not the binary number just below it."""
+    whole = F.round(F.round(as_col(c) * 100.0, 9), 0).cast("bigint")
     return F.concat(whole.cast("string"), F.lit("%"))
 
 
@@ -73,3 +76,10 @@ def base_from_label(label: ColumnOrName) -> Column:
     """Read the N back out of a :func:`base_label` text."""
     digits = F.regexp_extract(as_col(label), r"\(N = ([\d,]+)\)\s*$", 1)
     return F.replace(digits, F.lit(","), F.lit("")).try_cast("bigint")
+
+
+def whole_number(c: ColumnOrName) -> Column:
+    """A spreadsheet cell as a whole number: ``1,000``, ``12.0`` and ``1.2E3``
+    count as numbers, fractions are rounded, other texts are NULL."""
+    plain = F.replace(as_col(c), F.lit(","), F.lit(""))
+    return F.round(plain.try_cast("decimal(38,6)"), 0).try_cast("bigint")

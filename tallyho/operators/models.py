@@ -165,9 +165,10 @@ class KeywordModel:
                     codes.append(title)
             text = json.dumps({"coding": codes})
         else:
-            body = self._section(prompt, "COMMENTS:\n", ("\nAnswer with",)) or \
-                self._section(prompt, "TOPICS:\n", ("\nAnswer with",)) + \
-                self._section(prompt, "BASELINE:\n", ("NEW:\n",))
+            body = self._section(prompt, "COMMENTS:\n", ("\nAnswer with",))
+            if not body:  # a merge: the titles of both topic lists
+                lists = self._section(prompt, "BASELINE:\n", ("\nAnswer with",))
+                body = "\n".join(line[2:].partition(": ")[0] for line in lists.splitlines() if line.startswith("- "))
             goal = int((re.search(r"at most (\d+)", prompt) or re.search(r"up to (\d+)", prompt)
                         or [None, "8"])[1])
             counts: dict[str, int] = {}
@@ -390,7 +391,7 @@ def merge_topic_lists(steps: DataFrame, model, topic_goal: int = 18, temperature
                     result = topics_if_valid(client.complete(prompt, temp).text, topic_goal)
                     temp = round(temp + temp_increase, 10)
             ok = result is not None or not new
-            merged = result if result is not None else baseline + new
+            merged = result if result is not None else baseline or new
             node = int(pdf["node"].iloc[0]) // 2
             return pd.DataFrame([(node, f"merge level {level} node {node}", ok, merged)],
                                 columns=["node", "source", "success", "topics"])

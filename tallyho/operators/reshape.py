@@ -122,21 +122,13 @@ def latest_periods(df: DataFrame, period: str, n: int, by: Sequence[str] = ()) -
     return df.join(chosen, by + [period], "left_semi")
 
 
-BROADCAST_REQUEST_ROWS = 100_000
-
-
 def pick_rows(df: DataFrame, row_col: str, wanted: Sequence[int], order_name: str = "request_order") -> DataFrame:
     """The rows whose ``row_col`` is in ``wanted``, with their position in the
-    request (repeats in the request give repeated rows).
-
-    A request of up to ``BROADCAST_REQUEST_ROWS`` rows is broadcast to the
-    scan; a longer one is joined by a shuffle like any other table.
-    """
+    request (repeats in the request give repeated rows)."""
     spark = df.sparkSession
     req = spark.createDataFrame([(int(r), i + 1) for i, r in enumerate(wanted)],
                                 f"`{row_col}` long, `{order_name}` int")
-    side = F.broadcast(req) if len(wanted) <= BROADCAST_REQUEST_ROWS else req
-    return df.join(side, row_col, "inner")
+    return df.join(req, row_col, "inner")
 
 
 def stack_tables(*dfs: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def _margins(cells: DataFrame, by: Sequence[str], row: str, col: str, count: str
         out = out.join(nt, on=by, how="inner")
     else:
         out = out.withColumn("_N", cells.agg(F.sum(count)).scalar())
-    return out.withColumn("_E", F.col("_R") * F.col("_C") / F.col("_N"))
+    return out.withColumn("_E", F.try_divide(F.col("_R") * F.col("_C"), F.col("_N")))
 
 
 def chi_square_test(cells: DataFrame, by: Sequence[str], row: str, col: str,
@@ -130,15 +130,15 @@ def _chi_square(cells: DataFrame, by: Sequence[str], row: str, col: str, count:
         F.countDistinct(col).alias("_cols"),
         F.min("_R").alias("_minR"),
         F.first("_N").alias("_N"),
-        F.sum(F.pow(F.col(count) - F.col("_E"), 2) / F.col("_E")).alias("_pearson_present"),
+        F.sum(F.try_divide(F.pow(F.col(count) - F.col("_E"), 2), F.col("_E"))).alias("_pearson_present"),
         F.sum("_E").alias("_E_present"),
         F.max(dev).alias("_dev"),
     )
     # Sums of 1/R over rows and 1/C over columns, for the 2x2 formula.
     inv_r = cells.groupBy(*by, row).agg(F.sum(count).alias("_R")) \
-        .groupBy(*by).agg(F.sum(1.0 / F.col("_R")).alias("_invR"))
+        .groupBy(*by).agg(F.sum(F.try_divide(F.lit(1.0), F.col("_R"))).alias("_invR"))
     inv_c = cells.groupBy(*by, col).agg(F.sum(count).alias("_C")) \
-        .groupBy(*by).agg(F.sum(1.0 / F.col("_C")).alias("_invC"))
+        .groupBy(*by).agg(F.sum(F.try_divide(F.lit(1.0), F.col("_C"))).alias("_invC"))
     if by:
         t = per_table.join(inv_r, on=by).join(inv_c, on=by)
     else:
@@ -194,7 +194,7 @@ def cell_flags(cells: DataFrame, by: Sequence[str], row: str, col: str,
     else:
         m = m.withColumn("p_value", test.select("p_value").scalar()) \
              .withColumn("skipped", test.select("skipped").scalar())
-    denom = F.sqrt(F.col("_E") * (1 - F.col("_R") / F.col("_N")) * (1 - F.col("_C") / F.col("_N")))
+    denom = F.sqrt(F.col("_E") * (1 - F.try_divide("_R", "_N")) * (1 - F.try_divide("_C", "_N")))
     z = F.try_divide(F.col(count) - F.col("_E"), denom)
     flag = (F.when(F.col("skipped") | F.col("p_value").isNull() | (F.col("p_value") > alpha), 9)
             .when(F.col("_E") < 5, 0)
@@ -277,8 +277,10 @@ def histogram_by_group(df: DataFrame, value: str, group: str, width: float = 1.0
              .filter(F.col(group).isNotNull() & F.col("_v").isNotNull())
     g = rows.groupBy(group).agg(F.min("_v").alias("_lo"), F.avg("_v").alias("_mu"),
                                 F.stddev_samp("_v").alias("_sd"), F.count(F.lit(1)).alias("_n"))
-    binned = rows.join(g, group).withColumn(
-        "bin", F.floor((F.col("_v") - F.col("_lo")) / F.lit(width)).cast("int"))
+    # The quotient can fall just short of a whole number at a bin's lower edge.
+    near = F.floor((F.col("_v") - F.col("_lo")) / F.lit(width))
+    reached = F.col("_lo") + (near + 1) * F.lit(width) <= F.col("_v")
+    binned = rows.join(g, group).withColumn("bin", (near + F.when(reached, 1).otherwise(0)).cast("int"))
     counts = binned.groupBy(group, "bin", "_lo", "_mu", "_sd", "_n").agg(F.count(F.lit(1)).alias("count"))
     lower = F.col("_lo") + F.col("bin") * F.lit(width)
     mid = lower + F.lit(width / 2.0)

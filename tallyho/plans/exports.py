@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import file_name, first_word, report_full_name, snake_name, strip_spreadsheet_cr
+from tallyho.functions.numbers import whole_number
 from tallyho.operators.windows import fill_down
 from tallyho.sources.tables import read_table
 from tallyho.sources.writers import replace_table, write_delimited
@@ -116,7 +117,7 @@ def tidy_cube(grids: DataFrame, keys=CUBE_KEYS, header_label: str = "College Nam
                        *[cell(i + 1).alias(k) for i, k in enumerate(keys)])
     data = fill_down(data, keys, ["path"], "row_no")
     out = data.select("path", "row_no", *keys, "cells", F.explode("_years").alias("_y"))
-    value = F.replace(F.get(F.col("cells"), F.col("_y.pos")), F.lit(","), F.lit("")).try_cast("bigint")
+    value = whole_number(F.get(F.col("cells"), F.col("_y.pos")))
     out = out.select("path", "row_no", *keys, F.col("_y.year").alias("year"), value.alias("value"))
     return out.filter(F.col("value").isNotNull() & (F.col("value") != 0))
 
@@ -191,7 +192,7 @@ def tidy_report_grids(grids: DataFrame, keys=REPORT_KEYS, drop_rows=(1, 3), drop
     data = fill_down(data, keys, ["path"], "row_no")
     out = data.select("path", "row_no", *keys, "cells", F.explode("_heads").alias("_h"))
     raw = F.get(F.col("cells"), F.col("_h.pos"))
-    value = F.replace(raw, F.lit(","), F.lit("")).try_cast("bigint")
+    value = whole_number(raw)
     return out.filter(raw.isNotNull()).select(
         "path", "row_no", *keys, F.col("_h.metric").alias("metric"), F.col("_h.year").alias("year"),
         value.alias("value"))
