@@ -9,7 +9,7 @@ threshold.  The join is exact and never compares all pairs:
    order starts there.  Documents with an identical prefix and size class
    collapse into one group.  A set also joins the groups of the next size
    class, so groups of sizes that can't link never meet.
-2. Groups that share members form a family.  Only families of at least two
+2. Groups with the same members form a family.  Only families of at least two
    different sets are expanded: their texts are read again, and their members
    are compared in blocks of bounded size.
 3. Verified links are reduced to connected components.
@@ -117,8 +117,7 @@ def _expand(words: int):
         for batch in batches:
             sets = [s.tobytes() for s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("family"), batch.column("set_id"), batch.column("blocks"), pa.array(sets, pa.binary())],
-                ["family", "set_id", "blocks", "shingles"])
+                [batch.column("set_id"), batch.column("families"), pa.array(sets, pa.binary())], ["set_id", "families", "shingles"])
     return run
 
 
@@ -177,23 +176,26 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         _describe(words, percent), "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>"), "shingle-groups")
 
     members = described.filter("n_shingles > 0").select("set_id", F.explode("keys").alias("key"))
-    groups = small_side(stored(
+    shared = small_side(stored(
         members.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-        .filter("first != last").select("key", "first"), "shared-prefixes"))
-    families = components(members.join(groups, "key").select("set_id", "first"))
-
-    sets = described.filter("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n"))
-    sets = stored(sets.join(families.toDF("set_id", "family"), "set_id", "left"), "shingle-sets")
-    in_family = sets.filter("family is not null")
-    blocks = in_family.groupBy("family").agg(F.greatest(
+        .filter("first != last").select("key"), "shared-prefixes"))
+    members = stored(members.join(shared, "key").distinct(), "prefix-groups")
+    # Near copies agree on many segments; groups of the same members are one family.
+    same = members.groupBy("key").agg(F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"), F.count("*").alias("size"))
+    families = stored(same.groupBy("members", "size").agg(F.min("key").alias("key")).select("key"), "families")
+
+    sets = stored(described.filter("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")), "shingle-sets")
+    in_family = stored(members.join(small_side(families), "key").join(sets.drop("doc_id"), "set_id"), "family-members")
+    blocks = in_family.groupBy("key").agg(F.greatest(
         F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    chosen = small_side(stored(in_family.join(blocks, "family").select("row_key", "set_id", "family", "blocks"), "families"))
-    expanded = texts.join(chosen, "row_key").select("family", "set_id", "blocks", "text").mapInArrow(
-        _expand(words), "family long, set_id long, blocks int, shingles binary")
+    chosen = small_side(stored(in_family.join(blocks, "key").groupBy("row_key", "set_id").agg(
+        F.collect_list(F.struct(F.col("key").alias("family"), "blocks")).alias("families")), "compared-sets"))
+    expanded = texts.join(chosen, "row_key").select("set_id", "families", "text").mapInArrow(
+        _expand(words), "set_id long, families array<struct<family:long,blocks:int>>, shingles binary")
     # A set in block b meets every block of its family once: pairs (i, j), i <= j.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    pairs = (expanded.withColumn("own", own)
+    pairs = (expanded.select("set_id", "shingles", F.inline("families"))
+             .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")))
     links = pairs.groupBy("family", "i", "j").applyInPandas(_verify(percent), "a long, b long")
