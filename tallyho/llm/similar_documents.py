@@ -70,12 +70,13 @@ def _segments(size_class: int, percent: int) -> int:
     return 2 * largest * (100 - percent) // (100 + percent) + 1
 
 
-def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The groups of a set: a hash per non-empty segment, under the segments of
-    its own size class and of the next.  An empty segment counts as a prefix
-    too if a set has many of them, since two linked sets might then agree on
-    empty segments only."""
-    keys = []
+def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[int]]:
+    """The groups of a set under the segments of its own size class and of the
+    next, a hash per segment, and how many of them a linked set shares at least.
+
+    There are some segments more than needed for that to be one.  Empty
+    segments count only if a set has many of them."""
+    keys, least = [], []
     own = _size_class(len(shingles), percent)
     scrambled = mix(shingles)
     high = shingles >> np.uint64(32)
@@ -86,28 +87,35 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         segment = (high * np.uint64(count)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
         seed = np.uint64(size_class * 1_000_003)
-        keys.append(mix(np.add.reduceat(scrambled, starts) ^ mix(segment[starts] + (seed << np.uint64(32)))))
-        if count - len(starts) > slack:
+        own_keys = mix(np.add.reduceat(scrambled, starts) ^ mix(segment[starts] + (seed << np.uint64(32))))
+        missing = count - len(starts)
+        if missing > slack:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), segment[starts])
-            keys.append(mix(mix(empty + (seed << np.uint64(32)))))
-    return np.concatenate(keys)
+            own_keys = np.concatenate([own_keys, mix(mix(empty + (seed << np.uint64(32))))])
+            missing = 0
+        keys.append(own_keys)
+        least.append(slack + 1 - missing)
+    return keys, least
 
 
 def _describe(words: int, percent: int):
     """Per text: its set's size, the set's hash, and its groups."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids, keys, firsts, least = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 sizes.append(len(s))
                 ids.append(int(mix(mix(s ^ _MULTIPLIERS[9]).sum(keepdims=True)).view(np.int64)[0]) if len(s) else None)
-                keys.append(prefix_keys(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
+                own, needed = prefix_keys(s, percent) if len(s) else ([np.zeros(0, np.uint64)], [0, 0])
+                keys.append(np.concatenate(own).view(np.int64))
+                firsts.append(len(own[0]))
+                least.append(needed)
             at = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(at), pa.array(flat))],
-                ["doc_id", "row_key", "n_shingles", "set_id", "keys"])
+                 pa.ListArray.from_arrays(pa.array(at), pa.array(flat)), pa.array(firsts, pa.int32()), pa.array(least, pa.list_(pa.int32()))],
+                ["doc_id", "row_key", "n_shingles", "set_id", "keys", "own_keys", "least"])
     return run
 
 
@@ -173,16 +181,20 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     spark = documents.sparkSession
     texts = documents.select("doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     described = stored(texts.mapInArrow(
-        _describe(words, percent), "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>"), "shingle-groups")
+        _describe(words, percent), "doc_id long, row_key long, n_shingles long, set_id long, keys array<long>, own_keys int, least array<int>"), "shingle-groups")
 
-    members = described.filter("n_shingles > 0").select("set_id", F.explode("keys").alias("key"))
+    members = described.filter("n_shingles > 0").select("set_id", "own_keys", "least", F.posexplode("keys").alias("at", "key"))
     shared = small_side(stored(
         members.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
         .filter("first != last").select("key"), "shared-prefixes"))
-    members = stored(members.join(shared, "key").distinct(), "prefix-groups")
+    # Long texts meet strangers in a group or two; linked sets share more.
+    found = members.join(shared, "key").select(
+        "set_id", "key", (F.col("at") >= F.col("own_keys")).cast("int").alias("next"), "least").dropDuplicates(["set_id", "key"])
+    enough = F.count("*").over(Window.partitionBy("set_id", "next")) >= F.get("least", "next")
+    members = stored(found.withColumn("enough", enough).filter("enough").select("set_id", "key"), "prefix-groups")
     # Near copies agree on many segments; groups of the same members are one family.
     same = members.groupBy("key").agg(F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"), F.count("*").alias("size"))
-    families = stored(same.groupBy("members", "size").agg(F.min("key").alias("key")).select("key"), "families")
+    families = stored(same.filter("size > 1").groupBy("members", "size").agg(F.min("key").alias("key")).select("key"), "families")
 
     sets = stored(described.filter("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.min("n_shingles").alias("n")), "shingle-sets")
