@@ -22,12 +22,13 @@ def select_questions(df: DataFrame, prefix: str | None = None, contains: str | N
                      skip_text: bool = True) -> DataFrame:
     """Pick question columns by battery prefix, substring or explicit list.
 
-    A prefix ``Q10`` matches ``Q10_1``, ``Q10_2``... but not ``Q100`` or
-    ``Q1``'s items, because the match is on ``<prefix>_``; free-text
-    companions ending in ``_TEXT`` are skipped unless ``skip_text`` is off.
-    Matching ignores case.  ``keep`` columns come first, in the given order.
+    A prefix ``Q10`` matches ``Q10_1``, ``Q10_2``... in item order, but not
+    ``Q100``, ``Q100_1`` or ``Q1``: an item is the prefix, an underscore and a
+    number.  Free-text companions ending in ``_TEXT`` are skipped unless
+    ``skip_text`` is off.  Matching ignores case.  ``keep`` columns come first, in the given order.
     """
     chosen: list[str] = []
+    items: list[tuple[int, str]] = []
     for c in df.columns:
         if c in keep:
             continue
@@ -36,13 +37,13 @@ def select_questions(df: DataFrame, prefix: str | None = None, contains: str | N
             continue
         if names is not None and c in names:
             chosen.append(c)
-        elif prefix is not None and u.startswith(prefix.upper() + "_"):
-            chosen.append(c)
+        elif prefix is not None and (item := re.fullmatch(re.escape(prefix.upper()) + r"_(\d+)(_TEXT)?", u)):
+            items.append((int(item[1]), c))
         elif contains is not None and contains.upper() in u:
             chosen.append(c)
     if names is not None:
         chosen = [n for n in names if n in chosen]
-    return df.select(*keep, *chosen)
+    return df.select(*keep, *chosen, *[c for _, c in sorted(items)])
 
 
 def unpivot_range(df: DataFrame, first: str, last: str, key: str = "key", value: str = "value",

@@ -214,7 +214,7 @@ def histogram_discrete(df: DataFrame, value: str) -> DataFrame:
     ``(bin, count, share)``; share is over non-NULL values."""
     vals = df.select(F.col(value).cast("int").alias("_v")).filter(F.col("_v").isNotNull())
     counts = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("count"))
-    stats = vals.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    stats = counts.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("count").alias("_n"))
     bins = stats.select(F.explode(F.sequence("_lo", "_hi")).alias("bin"), "_n")
     out = bins.join(counts, bins["bin"] == counts["_v"], "left")
     return out.select(F.col("bin").cast("int").alias("bin"),
@@ -222,30 +222,32 @@ def histogram_discrete(df: DataFrame, value: str) -> DataFrame:
                       share(F.coalesce(F.col("count"), F.lit(0)), "_n").alias("share"))
 
 
-def histogram_centred(df: DataFrame, value: str, bins: int) -> DataFrame:
+def histogram_centred(df: DataFrame, value: str, bins: int, right_closed: bool = False) -> DataFrame:
     """Counts and shares in ``bins + 1`` bins centred on evenly spaced points
     from the minimum to the maximum: ``(bin, center, count, share)``.
 
-    The width is ``(max - min) / bins``; a value goes to the bin whose
-    centre is nearest (halves go up), so the first bin is centred on the
-    minimum and the last on the maximum.  Every bin appears; shares are over
-    non-NULL values.  With ``bins = max - min`` on whole numbers this is one
-    bin per integer.  The minimum, maximum and count are one small
-    aggregate attached to every row as a scalar subquery.
+    The width is ``(max - min) / bins``, and a value on the edge of two bins
+    belongs to the upper one, or with ``right_closed`` to the lower.  Every bin appears; shares are over non-NULL
+    values.  If all values are equal there is only bin 0.  Values are compared
+    to six decimals, as whole millionths, so that no rounding error moves one
+    over an edge.  Bins, range and total all come from the counts per value.
     """
-    vals = df.select(F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    # One subquery, read three times (Spark evaluates it once).
-    summary = vals.agg(F.struct(F.min("_v").alias("lo"), F.max("_v").alias("hi"),
-                                F.count(F.lit(1)).alias("n")).alias("s")).scalar()
-    lo, hi, n = summary["lo"], summary["hi"], summary["n"]
-    width = (hi - lo) / F.lit(float(bins))
-    k = F.when(width > 0, F.floor((F.col("_v") - lo) / width + 0.5)).otherwise(F.lit(0)).cast("int")
-    counts = vals.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    spark = df.sparkSession
-    grid = spark.range(0, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    out = grid.join(counts, "bin", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
-    return out.select("bin", (lo + F.col("bin") * width).alias("center"), "count",
-                      share("count", n).alias("share")).filter(lo.isNotNull())
+    v = F.round(F.col(value).cast("double") * 1_000_000).cast("bigint")
+    counts = df.select(v.alias("_v")).filter(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    summary = counts.agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n"))
+    span = F.col("_hi") - F.col("_lo")
+    grid = summary.filter(F.col("_n") > 0).select("*", F.explode(
+        F.sequence(F.lit(0), F.when(span > 0, bins).otherwise(0))).alias("bin"))
+    # The distance from the first bin's lower edge, and a bin's width, both times 2 * bins.
+    above, width = (F.col("_v") - F.col("_lo")) * (2 * bins) + span, F.nullif(2 * span, F.lit(0))
+    past = F.pmod(above, width)
+    k = F.coalesce((above - past) / width - F.when((past == 0) & F.lit(right_closed), 1).otherwise(0), F.lit(0))
+    limits = summary.select(F.struct("_lo", "_hi").alias("_s")).scalar()
+    binned = counts.withColumn("_s", limits).select("_v", "_c", "_s.*").select(F.round(k).cast("int").alias("bin"), "_c")
+    out = grid.join(binned.groupBy("bin").agg(F.sum("_c").alias("_c")), "bin", "left")
+    count = F.coalesce("_c", F.lit(0)).cast("bigint")
+    centre = (F.col("_lo") + F.col("bin") * span / bins) / 1_000_000
+    return out.select("bin", centre.alias("center"), count.alias("count"), share(count, "_n").alias("share"))
 
 
 def histogram_breaks(df: DataFrame, value: str, start: float, stop: float, width: float) -> DataFrame:
@@ -259,7 +261,7 @@ def histogram_breaks(df: DataFrame, value: str, start: float, stop: float, width
     inside = df.select(v.alias("_v")).filter(F.col("_v").between(start, stop))
     k = F.greatest(F.ceil((F.col("_v") - F.lit(start)) / F.lit(width)), F.lit(1)).cast("int")
     counts = inside.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    total = inside.agg(F.count(F.lit(1)))
+    total = counts.agg(F.sum("count"))
     spark = df.sparkSession
     bins = spark.range(1, n_bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = bins.join(counts, "bin", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import stage_name
+from tallyho.operators.reshape import pick_rows, pivot_wide
 from tallyho.operators.tabulate import attach_total, share
 from tallyho.session import materialize
 from tallyho.sources.tables import read_table
@@ -29,9 +30,11 @@ from tallyho.sources.writers import replace_table
 REPORT_TERM = "Fall"
 REPORT_YEARS = ["2023", "2024", "2025"]
 TOP_K = 20
+ENROLMENT_CYCLES = ["2019", "2020", "2021", "2022", "2023", "2024", "2025"]
 STAGES = ["Application", "Offer", "Confirmation", "Registration"]
 
 SECTION_COLUMNS = ["section", "rank", "key", "label", "count", "share"]
+SECTION_SCHEMA = "section string, rank int, key string, label string, count bigint, share double"
 
 
 # ---------------------------------------------------------------------------
@@ -75,7 +78,9 @@ def cohort_activity(records: DataFrame, activity: DataFrame, term: str | None,
     join on ``(applicant_id)`` against distinct ``(city, applicant_id)``
     pairs yields each of their rows once per city.  The join is keyed by
     applicant, so a college or city holding a large share of the rows does
-    not concentrate work in one task.
+    not concentrate work in one task.  ``activity`` is the raw feed: identical
+    rows are reduced to one after the join, when only the cohort's are left,
+    and the rows already lie where the join's shuffle put them.
     """
     act = activity
     if term is not None:
@@ -83,7 +88,7 @@ def cohort_activity(records: DataFrame, activity: DataFrame, term: str | None,
     if years is not None:
         act = act.filter(F.col("app_cycle").isin(list(years)))
     members = records.select("city", "applicant_id").distinct()
-    return act.join(members, "applicant_id", "inner")
+    return distinct_rows(act.join(members, "applicant_id", "inner"))
 
 
 APP, REG = "application", "registration"
@@ -178,8 +183,8 @@ def area_sections(schools: DataFrame, schooling: DataFrame, activity: DataFrame,
                   all_cities_headline: bool = False, titles: DataFrame | None = None) -> DataFrame:
     """All sections of the area report for every city in ``cities``.
 
-    Output ``(city, section, rank, key, label, count, share)``.  Inputs must
-    be de-duplicated.  Sections: ``schools`` (cohort records per school, no
+    Output ``(city, section, rank, key, label, count, share)``.  ``schooling``
+    must be de-duplicated; ``activity`` is the raw feed.  Sections: ``schools`` (cohort records per school, no
     term or year filter), ``app_colleges``, ``reg_colleges``,
     ``app_programmes``, ``reg_programmes`` (top ``k``), ``app_years``,
     ``reg_years`` and ``headline``.  ``titles`` (from :func:`smallest_titles`
@@ -264,8 +269,7 @@ def _titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _admissions(spark: SparkSession, data_dir: str):
     schools = read_table(spark, data_dir, "schools")
     schooling = distinct_rows(read_table(spark, data_dir, "schooling"))
-    activity = distinct_rows(read_table(spark, data_dir, "activity"))
-    return schools, schooling, activity
+    return schools, schooling, read_table(spark, data_dir, "activity")
 
 
 def _area(spark: SparkSession, data_dir: str):
@@ -281,10 +285,10 @@ def area_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     from tallyho.session import new_work_dir
     schools, schooling, activity, area = _area(spark, data_dir)
+    if area.isEmpty():
+        return spark.createDataFrame([], SECTION_SCHEMA)
     sections = area_sections(schools, schooling, activity, area,
                              titles=_titles(spark, data_dir)).select(*SECTION_COLUMNS)
-    if area.isEmpty():
-        return sections.limit(0)
     path = out_dir or new_work_dir(spark, "area-report")
     replace_table(sections, path, partition_by=["section"], one_file_per_key=True)
     back = spark.read.parquet(path).withColumn("section", F.col("section").cast("string"))
@@ -308,18 +312,18 @@ def _stage_tops(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     _, _, facts = cohort_tables(schools, schooling, activity, area, store=False)
     counts = facts.filter(F.col("stage").isNotNull() & F.col(key).isNotNull()) \
         .groupBy("stage", key).agg(F.sum("n").alias("count"))
-    return top_k(counts, ["stage"], key), activity
+    return top_k(counts, ["stage"], key)
 
 
 def area_top_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 colleges by cohort applications and by first-level registrations."""
-    ranked, _ = _stage_tops(spark, data_dir, "college_name")
+    ranked = _stage_tops(spark, data_dir, "college_name")
     return ranked.select("stage", "rank", "college_name", F.col("count").cast("bigint").alias("count"), "share")
 
 
 def area_top_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 programmes by cohort applications and registrations, one title per code."""
-    ranked, _ = _stage_tops(spark, data_dir, "mcu_code")
+    ranked = _stage_tops(spark, data_dir, "mcu_code")
     return ranked.join(_titles(spark, data_dir), "mcu_code", "left").select(
         "stage", "rank", "mcu_code", "mcu_title", F.col("count").cast("bigint").alias("count"), "share")
 
@@ -419,7 +423,7 @@ def college_report(spark: SparkSession, data_dir: str) -> DataFrame:
     schools, schooling, activity, area = _area(spark, data_dir)
     # Any activity at the college puts an applicant's records in, so every stage stays.
     records, events, _ = cohort_tables(schools, schooling, activity, area, all_stages=True, with_facts=False)
-    out = college_sections(schools, records, events, _titles(spark, data_dir), busiest_college(activity))
+    out = college_sections(schools, records, events, _titles(spark, data_dir), busiest_college(distinct_rows(activity)))
     return out.select(*SECTION_COLUMNS)
 
 
@@ -537,13 +541,69 @@ def approx_distinct_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct("applicant_id", rsd=0.01).cast("bigint").alias("applicants"))
 
 
+def programme_enrolment_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations of every college programme, one column per admission cycle.
+
+    ``row_order`` is the order of publication: colleges by name, within a
+    college the largest programmes first.  It is taken over the counted table,
+    which has one row per programme.
+    """
+    keys = ["college_name", "mcu_code"]
+    act = read_table(spark, data_dir, "activity").filter(
+        (F.col("enrolment_stage") == "Registration") & F.col("college_name").isNotNull() & F.col("mcu_code").isNotNull())
+    counts = distinct_rows(act).groupBy(*keys, "app_cycle").agg(F.count(F.lit(1)).alias("n"))
+    counts = attach_total(counts, "n", keys, "total")
+    wide = pivot_wide(counts, [*keys, "total"], "app_cycle", "n", ENROLMENT_CYCLES)
+    order = Window.orderBy("college_name", F.col("total").desc(), "mcu_code")
+    return wide.select(F.row_number().over(order).cast("int").alias("row_order"), *keys,
+                       *[F.col(c).alias(f"y{c}") for c in ENROLMENT_CYCLES], "total")
+
+
+PROGRAMME_ENROLMENT_TABLE_SQL = f"""
+with a as (select distinct * from activity
+           where enrolment_stage = 'Registration' and college_name is not null and mcu_code is not null),
+t as (select college_name, mcu_code, {', '.join(f"nullif(count(*) filter (app_cycle = '{c}'), 0) as y{c}" for c in ENROLMENT_CYCLES)},
+             count(*) as total from a group by 1, 2)
+select cast(row_number() over (order by college_name, total desc, mcu_code) as integer) as row_order, * from t
+"""
+
+
+def school_report_pages(spark: SparkSession, data_dir: str, rows: Sequence[int] = (30, 7, 6)) -> DataFrame:
+    """Report pages for chosen rows of the school list, in the order asked.
+
+    Schools are numbered by ``mident``.  A row asked for twice gives two pages; a
+    number beyond the list gives none.
+    """
+    schools = read_table(spark, data_dir, "schools").select("mident", "school_name", "city")
+    listed = schools.withColumn("row_no", F.row_number().over(Window.orderBy("mident")))
+    pages = pick_rows(listed, "row_no", rows, order_name="page")
+    schooling = read_table(spark, data_dir, "schooling").withColumnRenamed("mident_code", "mident")
+    applicants = schooling.join(pages.select("mident").distinct(), "mident", "left_semi") \
+        .groupBy("mident").agg(F.countDistinct("applicant_id").alias("applicants"))
+    return pages.join(applicants, "mident", "left").select(
+        "page", F.col("row_no").cast("int").alias("row_no"), "mident", "school_name", "city",
+        F.coalesce("applicants", F.lit(0)).cast("bigint").alias("applicants"))
+
+
+SCHOOL_REPORT_PAGES_SQL = """
+with l as (select *, row_number() over (order by mident) as row_no from schools),
+r as (select unnest([30, 7, 6]) as row_no, unnest([1, 2, 3]) as page)
+select cast(page as integer) as page, cast(row_no as integer) as row_no, mident, school_name, city,
+       (select count(distinct applicant_id) from schooling where mident_code = l.mident) as applicants
+from r join l using (row_no)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Feed ingestion and snapshots
 # ---------------------------------------------------------------------------
 
 def ingest_activity_table(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the raw feed into (clean, quarantined) distinct rows with copy counts."""
-    counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Split the raw feed into (clean, quarantined) distinct rows with copy counts.
+
+    The counted rows are stored, so that the feed is read once for both.
+    """
+    counted = materialize(raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")))
     stage = stage_name("enrolment_stage")
     reason = F.concat_ws("; ",
                          F.when(F.col("college_name").isNull(), F.lit("missing college")),

@@ -27,7 +27,7 @@ from tallyho.operators import coding, models
 from tallyho.operators.windows import batch_rows, number_rows as number_in_order
 from tallyho.session import materialize
 from tallyho.sources.tables import read_table
-from tallyho.sources.writers import read_delimited, replace_table, write_delimited, write_json
+from tallyho.sources.writers import read_delimited, replace_table, write_json, write_under_one_header
 
 BATCH_SIZE = 80
 
@@ -201,23 +201,21 @@ def coded_rows_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def coded_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """One row per code of each successfully coded comment.
 
-    The rows are appended to a delimited file folder (each part file
-    carries its header line, so readers never see it as data).  The
-    returned frame is the computed table: CSV cannot tell an empty code
-    from a missing one, so it is a hand-off copy, not the source of truth.
+    The rows are appended to a folder of delimited files that holds the
+    header once.
     """
     from tallyho.session import new_work_dir
     rows = coded_rows_table(spark, data_dir)
-    write_delimited(rows, out_path or new_work_dir(spark, "coded-rows"), mode="append")
+    write_under_one_header(rows, out_path or new_work_dir(spark, "coded-rows"))
     return rows
 
 
 def read_coded_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Coded rows appended by :func:`coded_rows` (empty codes read as NULL)."""
+    """Coded rows appended by :func:`coded_rows`."""
     schema = T.StructType([T.StructField("comment_id", T.LongType()),
                            T.StructField("comment", T.StringType()),
                            T.StructField("code", T.StringType())])
-    return read_delimited(spark, path, schema=schema)
+    return read_delimited(spark, path, header=False, schema=schema)
 
 
 def label_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,6 +223,20 @@ def label_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return coding.label_log(_validated(spark, data_dir)).select(*LABEL_LOG_COLUMNS)
 
 
+def labelling_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a labelling run is, per question, and how long the rest will take
+    at the mean time of the comments coded so far."""
+    log = coding.label_log(_validated(spark, data_dir)).select("comment_id", "success", "duration_s")
+    found = read_table(spark, data_dir, "comments").select("comment_id", "question").join(log, "comment_id", "left")
+    counts = found.groupBy("question").agg(
+        F.count(F.lit(1)).alias("comments"), F.count_if("success").alias("coded"),
+        F.count_if(~F.col("success")).alias("failed"), F.count_if(F.col("success").isNull()).alias("untried"),
+        F.avg(F.when(F.col("success"), F.col("duration_s"))).alias("mean_seconds"))
+    return counts.select("question", "comments", "coded", "failed", "untried",
+                         ((F.col("coded") + F.col("failed")) / F.col("comments")).alias("processed"),
+                         "mean_seconds", (F.col("untried") * F.col("mean_seconds")).alias("seconds_left"))
+
+
 def resume_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments a restarted labelling run still has to code.
 
@@ -315,6 +327,14 @@ select g.comment_id, g.fv is not null as success,
 from g left join w on w.comment_id = g.comment_id
 """
 
+LABELLING_PROGRESS_SQL = f"""
+with l as ({LABEL_LOG_SQL}),
+c as (select question, count(*) as comments, count(*) filter (success) as coded, count(*) filter (not success) as failed,
+             count(*) filter (success is null) as untried, avg(duration_s) filter (success) as mean_seconds
+      from comments left join l using (comment_id) group by 1)
+select *, (coded + failed) / comments as processed, untried * mean_seconds as seconds_left from c
+"""
+
 RESUME_LABELING_SQL = _PARSED_SQL + """
 select c.comment_id, c.text,
        cast((select count(distinct v.attempt) from validated v where v.comment_id = c.comment_id)
@@ -494,7 +514,7 @@ def code_comments(spark: SparkSession, data_dir: str, model=None, out_dir: str |
     coded = current.filter("success").select("comment_id", F.explode_outer("codes").alias("code")) \
         .join(comments.select("comment_id", F.col("text").alias("comment")), "comment_id", "left") \
         .select("comment_id", "comment", F.coalesce("code", F.lit("")).alias("code"))
-    write_delimited(coded, f"{base}/coded_rows")
+    write_under_one_header(coded, f"{base}/coded_rows", mode="overwrite")
     log = current.select("comment_id", "success", "attempts", "final_temperature", "duration_s", "model",
                          "prompt_tokens", "completion_tokens",
                          F.coalesce(F.size("codes"), F.lit(0)).cast("int").alias("code_count"), "codes")

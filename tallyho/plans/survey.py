@@ -98,10 +98,11 @@ def freq_all_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = long.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("n"))
     wording = questions.select(F.col("q").alias("question"), clean_wording("text").alias("wording"))
     # Every submission gives each question exactly one answer (NULL included),
-    # so a question's counts sum to the number of submissions.
-    n_total = F.sum("n").over(Window.partitionBy("question"))
-    out = counts.join(wording, "question", "left")
-    return out.select("question", "wording", "answer", "n", tab.share("n", n_total).alias("pct"))
+    # so a question's counts sum to the number of submissions.  Free text has
+    # many answers: the totals are joined, so no task gathers one question.
+    totals = counts.groupBy("question").agg(F.sum("n").alias("total"))
+    out = counts.join(totals.join(wording, "question", "left"), "question")
+    return out.select("question", "wording", "answer", "n", tab.share("n", "total").alias("pct"))
 
 
 FREQ_ALL_QUESTIONS_SQL = f"""
@@ -131,7 +132,7 @@ def survey_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | N
     from tallyho.session import new_work_dir
     rows = freq_all_questions(spark, data_dir)
     path = out_dir or new_work_dir(spark, "survey-frequencies")
-    replace_table(rows, path, partition_by=["question"], one_file_per_key=True)
+    replace_table(rows.hint("rebalance", "question"), path, partition_by=["question"])
     back = spark.read.parquet(path)
     return back.select(F.col("question").cast("string").alias("question"), "wording", "answer", "n", "pct")
 

@@ -20,7 +20,9 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from typing import Iterator
 from xml.etree import ElementTree as ET
 
@@ -39,6 +41,9 @@ GRID_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
+#: What decoding raises for bytes that are no whole workbook.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, ET.ParseError, LookupError, ValueError)
+
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
@@ -101,6 +106,8 @@ def _cell_value(c, strings: list[str]) -> str | None:
         return strings[int(v.text)]
     if kind == "b":
         return "TRUE" if v.text.strip() == "1" else "FALSE"
+    if kind == "n" and not v.text.isdigit() and (number := float(v.text)).is_integer():
+        return str(int(number))
     return v.text
 
 
@@ -133,6 +140,20 @@ def sheet_rows(data: bytes, sheets: set[str] | None = None) -> Iterator[tuple[st
                 row.clear()
 
 
+def value_rows(data: bytes) -> list[tuple[str, int, list, int]]:
+    """``(sheet, row_no, cells, sheet_rows)`` of a workbook's bytes, each sheet
+    cut after its last row with a value."""
+    sheets: dict[str, list] = {}
+    for name, row_no, cells in sheet_rows(data):
+        sheets.setdefault(name, []).append((row_no, cells))
+    out = []
+    for name, rows in sheets.items():
+        while rows and not rows[-1][1]:
+            rows.pop()
+        out += [(name, row_no, cells, len(rows)) for row_no, cells in rows]
+    return out
+
+
 def read_sheets(spark: SparkSession, folder: str, glob: str = "*.xlsx", sheets=None,
                 skip_unreadable: bool = False) -> DataFrame:
     """Every row of every (or the named) sheet of the workbooks under ``folder``.
@@ -151,7 +172,7 @@ def read_sheets(spark: SparkSession, folder: str, glob: str = "*.xlsx", sheets=N
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
                     file_rows = [(path, s, r, c) for s, r, c in sheet_rows(bytes(content), wanted)]
-                except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError) as e:
+                except UNREADABLE as e:
                     if not skip_unreadable:
                         raise ValueError(f"unreadable workbook {path}: {e}") from e
                     continue

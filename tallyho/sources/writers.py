@@ -11,6 +11,10 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 
 
+#: Stands for an unquoted empty field while a file is read; no text holds it.
+NOTHING = "\x01nothing\x01"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   fmt: str = "parquet", one_file_per_key: bool = False) -> None:
     """Write ``df`` to ``path``, replacing whatever a previous run left there.
@@ -45,13 +49,28 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     person opens: the rows are computed in parallel and only the final
     write runs in one task (``repartition(1)``, not ``coalesce(1)``, which
     would pull the whole computation into that task).  Leave it off for
-    data-sized outputs, which then write in parallel.  In append mode each
-    write adds files that carry their own header line, so a reader with
-    ``header=True`` sees the header once per file and never as data.
+    data-sized outputs, which then write in parallel, each file with its own
+    header line; :func:`write_under_one_header` writes the header once.
+
+    Values keep their white space, and NULL (nothing between the separators)
+    stays apart from empty text (two quotes).
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode(mode).option("header", str(header).lower()).option("sep", sep)
-        .option("quote", '"').option("escape", '"').csv(path))
+        .option("quote", '"').option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
+def write_under_one_header(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write delimited rows without headers, and the header once, however often
+    rows are appended.
+
+    The header lies in ``_header`` in the same folder.  Spark skips it when it
+    reads the folder; for one file, put it before the part files.
+    """
+    write_delimited(df, path, header=False, mode=mode)
+    names = df.sparkSession.createDataFrame([tuple(df.columns)], [f"c{i}" for i in range(len(df.columns))])
+    names.coalesce(1).write.mode("ignore").csv(f"{path}/_header")
 
 
 def read_delimited(spark, path: str, sep: str = ",", header: bool = True,
@@ -59,10 +78,12 @@ def read_delimited(spark, path: str, sep: str = ",", header: bool = True,
     """Read delimited text; quoted fields may hold separators and line breaks.
 
     Without ``infer_types`` every column is a string and names are left as
-    written, the safe choice for survey exports.
+    written, the safe choice for survey exports.  A quoted empty field is
+    empty text, an unquoted one is NULL.
     """
     r = (spark.read.option("header", str(header).lower()).option("sep", sep)
-         .option("multiLine", "true").option("quote", '"').option("escape", '"'))
+         .option("multiLine", "true").option("quote", '"').option("escape", '"')
+         .option("nullValue", NOTHING).option("emptyValue", ""))
     if schema is not None:
         r = r.schema(schema)
     else:

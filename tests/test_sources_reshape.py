@@ -175,7 +175,6 @@ def test_delimited_round_trip(spark, scratch_dir):
         back = read_delimited(spark, out, sep=sep)
         assert back.columns == ["id", "text", "other"]
         got = sorted((int(r["id"]), r["text"], r["other"]) for r in back.collect())
-        # Empty and missing cells both read back as NULL from delimited text.
-        assert got == [(1, 'a, "quoted" text', "x"), (2, "two\nlines", None), (3, "tab\there", None)]
+        assert got == rows
         typed = read_delimited(spark, out, sep=sep, infer_types=True)
         assert dict(typed.dtypes)["id"] == "int"
