@@ -166,8 +166,9 @@ class KeywordModel:
             text = json.dumps({"coding": codes})
         else:
             body = self._section(prompt, "COMMENTS:\n", ("\nAnswer with",))
-            if not body:  # a merge: the titles of both topic lists
-                lists = self._section(prompt, "BASELINE:\n", ("\nAnswer with",))
+            if not body:  # a merge or a final list: the titles of all topics listed
+                lists = (self._section(prompt, "BASELINE:\n", ("\nAnswer with",))
+                         or self._section(prompt, "TOPICS:\n", ("\nAnswer with",)))
                 body = "\n".join(line[2:].partition(": ")[0] for line in lists.splitlines() if line.startswith("- "))
             goal = int((re.search(r"at most (\d+)", prompt) or re.search(r"up to (\d+)", prompt)
                         or [None, "8"])[1])

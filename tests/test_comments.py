@@ -209,7 +209,7 @@ def test_code_comments_resumes_where_it_stopped(spark, scratch_dir, tmp_path):
         spark, data, model=second, out_dir=out).collect()}
     assert log2 == {1: (True, "run-one", ["Food"]), 2: (True, "run-two", ["Parking"]), 3: (True, "run-one", [])}
     coded = sorted((r["comment_id"], r["code"]) for r in comments.read_coded_rows(spark, f"{out}/coded_rows").collect())
-    assert coded == [(1, "Food"), (2, "Parking"), (3, None)]
+    assert coded == [(1, "Food"), (2, "Parking"), (3, "")]
 
 
 def test_prompts_filled_in_spark_equal_python_formatting(spark):
