@@ -257,10 +257,17 @@ def export_columns(grids: DataFrame) -> DataFrame:
 
 def merge_header_rows_long(grids: DataFrame) -> DataFrame:
     """Answers of each export under their merged header names:
-    ``(path, row_no, position, column_name, value)`` for rows 3 and up."""
+    ``(path, row_no, position, column_name, value)`` for rows 3 and up.
+
+    A row that ends before the header does has NULL in the columns after it.
+    """
     cols = export_columns(grids).select("path", "position", "column_name")
-    data = grids.filter(F.col("row_no") >= 3).select(
-        "path", "row_no", F.posexplode("cells").alias("_i", "value"))
+    widths = cols.groupBy("path").agg(F.max("position").alias("_width"))
+    nothing = F.lit(None).cast("string")
+    cells = F.coalesce("cells", F.array().cast("array<string>"))
+    missing = F.greatest(F.coalesce("_width", F.lit(0)) - F.size(cells), F.lit(0))
+    data = grids.filter(F.col("row_no") >= 3).join(widths, "path", "left").select(
+        "path", "row_no", F.posexplode(F.concat(cells, F.array_repeat(nothing, missing))).alias("_i", "value"))
     data = data.withColumn("position", (F.col("_i") + 1).cast("int"))
     return data.join(cols, ["path", "position"], "left") \
         .select("path", "row_no", "position", "column_name", "value")
@@ -286,7 +293,10 @@ names as (select path, position, question, sub_header,
 
 MERGE_HEADER_ROWS_SQL = f"""
 with {_EXPORT_NAMES_SQL},
-d as (select path, row_no, unnest(range(1, len(cells) + 1)) as position, unnest(cells) as value from g where row_no >= 3)
+w as (select path, max(position) as width from names group by 1),
+p as (select path, row_no, cells, unnest(range(1, greatest(len(cells), width) + 1)) as position
+      from g join w using (path) where row_no >= 3),
+d as (select path, row_no, position, cells[position] as value from p)
 select d.path, d.row_no, cast(d.position as integer) as position, n.column_name, d.value
 from d left join names n using (path, position)
 """

@@ -8,7 +8,7 @@ import zipfile
 
 import pytest
 
-from tallyho.plans import intake
+from tallyho.plans import exports, intake
 from tallyho.sources.writers import read_delimited, write_delimited, write_under_one_header
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -69,3 +69,11 @@ def test_appended_rows_share_one_header(spark, scratch_dir):
         write_under_one_header(df, f"{scratch_dir}/rows")
     lines = [r["value"] for p in ("rows", "rows/_header") for r in spark.read.text(f"{scratch_dir}/{p}").collect()]
     assert sorted(lines) == sorted(['1,""', "2,a"] * 2 + ["id,code"])
+
+
+def test_short_export_rows_keep_their_missing_cells(spark):
+    grid = [("f", 1, ["Name", "Age", "City"]), ("f", 2, [None, None, None]), ("f", 3, ["Ann"]), ("f", 4, ["Bo", "3", "X"])]
+    df = spark.createDataFrame(grid, "path string, row_no int, cells array<string>")
+    rows = exports.merge_header_rows_long(df).orderBy("row_no", "position").collect()
+    assert [(r["row_no"], r["column_name"], r["value"]) for r in rows] == [
+        (3, "name", "Ann"), (3, "age", None), (3, "city", None), (4, "name", "Bo"), (4, "age", "3"), (4, "city", "X")]
