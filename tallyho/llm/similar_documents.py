@@ -63,38 +63,42 @@ def _size_class(size: int, percent: int) -> int:
     return int(math.log(size) / math.log(100 / percent) + 1e-9)
 
 
-def _segments(size_class: int, percent: int) -> int:
-    """Segments for pairs whose larger set is in ``size_class``: one more than
-    the shingles in which such a pair can differ."""
-    largest = int((100 / percent) ** (size_class + 1) + 1e-6) + 1
-    return 2 * largest * (100 - percent) // (100 + percent) + 1
+def _most_different(smaller: int, larger: int, percent: int) -> int:
+    """The shingles in which two linked sets of these sizes can differ."""
+    return (smaller + larger) * (100 - percent) // (100 + percent)
 
 
 def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[list[np.ndarray], list[int]]:
     """The groups of a set under the segments of its own size class and of the
     next, a hash per segment, and how many of them a linked set shares at least.
 
-    There are some segments more than needed for that to be one.  Empty
-    segments count only if a set has many of them."""
+    A shingle in which two sets differ spoils one segment of either.  There are
+    more segments than that can spoil, so that most sets share several with a
+    linked one.  Empty segments say little and count only if a set has so few
+    others that all could be spoilt."""
     keys, least = [], []
     own = _size_class(len(shingles), percent)
+    partner = len(shingles) * 100 // percent
     scrambled = mix(shingles)
     high = shingles >> np.uint64(32)
     for size_class in (own, own + 1):
-        count = _segments(size_class, percent)
-        slack = count // 16
-        count += slack
+        largest = int((100 / percent) ** (size_class + 1) + 1e-6) + 1
+        spoilt = _most_different(len(shingles), min(partner, largest), percent)
+        if not spoilt:  # only an equal set can link
+            keys.append(np.zeros(0, np.uint64))
+            least.append(0)
+            continue
+        count = _most_different(largest, largest, percent)
+        count += count // 8 + 3
         segment = (high * np.uint64(count)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
         seed = np.uint64(size_class * 1_000_003)
         own_keys = mix(np.add.reduceat(scrambled, starts) ^ mix(segment[starts] + (seed << np.uint64(32))))
-        missing = count - len(starts)
-        if missing > slack:
+        if len(own_keys) <= spoilt:
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), segment[starts])
             own_keys = np.concatenate([own_keys, mix(mix(empty + (seed << np.uint64(32))))])
-            missing = 0
         keys.append(own_keys)
-        least.append(slack + 1 - missing)
+        least.append(len(own_keys) - spoilt)
     return keys, least
 
 
