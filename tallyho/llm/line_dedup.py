@@ -49,11 +49,16 @@ def _shingles(line: Column) -> Column:
     return let(F.encode(line, "UTF-16BE"), lambda u: F.transform(_positions(u), lambda i: _shingle(u, i)))
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """The Jaccard similarity of two lines' shingle sets; a line shorter than a
-    shingle is one shingle."""
-    return let(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")),
-               lambda s: F.size(F.array_intersect(s["a"], s["b"])) / F.size(F.array_union(s["a"], s["b"])))
+def set_size(line: Column) -> Column:
+    """How many different shingles a line has; one shorter than a shingle is one."""
+    return F.size(F.array_distinct(_shingles(line)))
+
+
+def similar(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
+    """Whether the Jaccard similarity of two lines' shingle sets, of known
+    sizes, reaches the threshold.  Only sets of similar sizes are compared."""
+    alike = F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b)
+    return alike & ((1 + SIMILARITY) * F.size(F.array_union(_shingles(a), _shingles(b))) <= size_a + size_b)
 
 
 def _bands(lines: DataFrame) -> DataFrame:
@@ -92,9 +97,10 @@ def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataF
     pairs = stored(candidates.join(centres, "band").withColumn("centre", F.col("centre").bitwiseXOR(F.col("band"))).filter("line_id != centre")
                    .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct(), "line-pairs")
     needed = small_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "compared-lines"))
-    texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"]), "compared-texts")
-    links = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-             .filter(similarity(F.col("line_a"), F.col("line_b")) >= SIMILARITY).select("a", "b"))
+    texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"])
+                   .withColumn("size", set_size(F.col("line"))), "compared-texts")
+    links = (pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
+             .filter(similar(F.col("line_a"), F.col("size_a"), F.col("line_b"), F.col("size_b"))).select("a", "b"))
     linked = small_side(components(links).toDF("line_id", "component"))
 
     places = (lines.select("line_id", "doc_id", "row_key", "at").join(linked, "line_id", "left")
