@@ -5,6 +5,9 @@ bands, the exact Jaccard similarity of their shingle sets confirms each
 candidate, and connected components gather what belongs together.  One line of
 each component stays, the first by document and position.
 
+A band's lines are compared until every pair is, or is connected over others.
+Comparing all pairs at once would cost the square of a large group's size.
+
 Everything is DataFrame work.  A line's minima are plain ``min`` aggregates
 over its shingles, computed where the line is read, so only signatures are
 shuffled.  The hashes of one signature are a single 64-bit hash combined with
@@ -32,6 +35,10 @@ SIMILARITY = 0.8
 _PRODUCTS = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
 BANDS = [[4 * x + (_PRODUCTS[m][x] ^ b) for x in range(4)] for m in range(4) for b in range(4)]
 
+#: Lines of a band that the first pass compares with the others; each later pass
+#: takes eight times as many.
+CENTRES = 4
+
 _RANDOM = random.Random(5)
 _MASKS = [_RANDOM.getrandbits(64) - (1 << 63) for _ in range(16)]
 
@@ -71,6 +78,40 @@ def _bands(lines: DataFrame) -> DataFrame:
     return minima.select("line_id", F.array(*keys).alias("bands"))
 
 
+def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """``line_id``, ``component`` of the lines that similar lines of common
+    bands connect to others.
+
+    The components are those of all similar pairs of every band, but pairs that
+    are connected already aren't compared.  Each pass compares some lines of a
+    band, its centres, with the lines of other components.  When few lines are
+    left outside the band's largest component, all of them are centres: then no
+    pair of different components is left out, and the band is done.
+    """
+    open_lines = candidates.withColumn("component", F.col("line_id"))
+    linked, before, centres = None, 0, CENTRES
+    while True:
+        bands = (open_lines.groupBy("band", "component").count().groupBy("band")
+                 .agg(F.sum("count").alias("lines"), F.max(F.struct("count", "component")).alias("largest"))
+                 .select("band", "lines", F.col("largest.component").alias("largest"), (F.col("lines") - F.col("largest.count")).alias("outside")))
+        bands = stored(bands.filter("outside > 0"), "open-bands")
+        turn = F.pmod(F.xxhash64("line_id", "band"), "lines")
+        chosen = (open_lines.join(small_side(bands), "band")
+                  .filter(F.when(F.col("outside") <= centres, F.col("component") != F.col("largest")).otherwise((turn >= before) & (turn < centres)))
+                  .select("band", F.col("line_id").alias("centre"), F.col("component").alias("of")))
+        pairs = stored(open_lines.join(small_side(stored(chosen, "centres")), "band").filter("component != of")
+                       .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct(), "line-pairs")
+        links = (pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
+                 .filter(similar(F.col("line_a"), F.col("size_a"), F.col("line_b"), F.col("size_b"))).select("a", "b"))
+        linked = stored(components(links if linked is None else links.union(linked)).toDF("line_id", "component"), "linked-lines")
+        unfinished = bands.filter(F.col("outside") > centres).select("band")
+        if unfinished.isEmpty():
+            return linked
+        open_lines = stored(open_lines.select("band", "line_id").join(small_side(unfinished), "band").join(small_side(linked), "line_id", "left")
+                            .select("band", "line_id", F.coalesce("component", "line_id").alias("component")), "open-lines")
+        before, centres = centres, 8 * centres
+
+
 def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """``documents`` with one line of each group of near-identical lines left.
 
@@ -90,18 +131,11 @@ def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataF
     bands = stored(_bands(lines), "line-signatures")
     members = bands.select("line_id", F.explode("bands").alias("band"))
     shared = small_side(stored(members.groupBy("band").count().filter("count > 1").select("band"), "shared-bands"))
-    candidates = stored(members.join(shared, "band"), "candidate-lines")
-    # The band is the mask that picks the centre which its lines are compared
-    # with, so that lines of several bands meet several centres.
-    centres = candidates.groupBy("band").agg(F.min(F.col("line_id").bitwiseXOR(F.col("band"))).alias("centre"))
-    pairs = stored(candidates.join(centres, "band").withColumn("centre", F.col("centre").bitwiseXOR(F.col("band"))).filter("line_id != centre")
-                   .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct(), "line-pairs")
-    needed = small_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "compared-lines"))
+    candidates = stored(members.join(shared, "band").select("band", "line_id"), "candidate-lines")
+    needed = small_side(stored(candidates.select("line_id").distinct(), "compared-lines"))
     texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"])
                    .withColumn("size", set_size(F.col("line"))), "compared-texts")
-    links = (pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
-             .filter(similar(F.col("line_a"), F.col("size_a"), F.col("line_b"), F.col("size_b"))).select("a", "b"))
-    linked = small_side(components(links).toDF("line_id", "component"))
+    linked = small_side(_linked(candidates, texts))
 
     places = (lines.select("line_id", "doc_id", "row_key", "at").join(linked, "line_id", "left")
               .select(F.coalesce("component", "line_id").alias("group"), F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "at").alias("place")))

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 
@@ -98,6 +99,19 @@ def test_near_identical_lines_stay_once(spark):
     assert deduplicate_lines(df.limit(0)).count() == 0
 
 
+def test_copies_that_only_resemble_their_original_stay_once(spark):
+    # Lines made up for the test: every copy has another word changed, so that two copies differ too much from each other.
+    rng = random.Random(3)
+    rows = []
+    for group in range(5):
+        line = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(36))
+        for copy in range(40):
+            at = rng.randrange(len(line) - 12)
+            rows.append((100 * group + copy, line[:at] + "".join(rng.choices("ABCDEFGHIJ", k=12)) + line[at + 12:] if copy else line))
+    kept = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"), drop_emptied=True)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 100, 200, 300, 400]
+
+
 def test_packing_keeps_every_token_once(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = encoder(path).tokenizer
