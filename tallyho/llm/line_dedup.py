@@ -26,17 +26,19 @@ from tallyho.llm.components import components
 from tallyho.llm.tables import SMALL_ROWS, small_side, stored
 
 #: Characters of a shingle, and the similarity from which lines are the same.
-SHINGLE = 10
+#: A changed character spoils five shingles, which lines of 49 characters or
+#: more bear; a changed word of six letters spoils ten, for 94 or more.
+SHINGLE = 5
 SIMILARITY = 0.8
 #: A signature's hashes form a square with sides of 4.  A band takes one hash
 #: of every row, and any two bands have at most one hash in common: the lines
-#: y = m * x + b over the field of four elements.  Text lines of that similarity
-#: share a band with a probability of 98.9 percent, of 0.9 with 99.9 percent.
+#: y = m * x + b over the field of four elements.  Lines of that similarity share
+#: a band with a probability of 98.7 percent, of 0.9 with more than 99.9 percent.
 _PRODUCTS = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
 BANDS = [[4 * x + (_PRODUCTS[m][x] ^ b) for x in range(4)] for m in range(4) for b in range(4)]
 
 #: Lines of a band that the first pass compares with the others; each later pass
-#: takes eight times as many.
+#: takes sixteen times as many.
 CENTRES = 4
 
 _RANDOM = random.Random(5)
@@ -56,9 +58,22 @@ def _shingles(line: Column) -> Column:
     return let(F.encode(line, "UTF-16BE"), lambda u: F.transform(_positions(u), lambda i: _shingle(u, i)))
 
 
-def set_size(line: Column) -> Column:
-    """How many different shingles a line has; one shorter than a shingle is one."""
-    return F.size(F.array_distinct(_shingles(line)))
+def _summary(line: Column) -> Column:
+    """How many different shingles a line has, one shorter than a shingle has
+    one, and 256 marks: each shingle sets the mark that its hash names."""
+    marks = lambda hashes, part: F.aggregate(
+        F.filter(hashes, lambda h: h.bitwiseAND(F.lit(3)) == part), F.lit(0).cast("long"),
+        lambda set_, h: set_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(F.lit(63)).cast("int"))))
+    return let(F.array_distinct(_shingles(line)), lambda hashes: F.struct(
+        F.size(hashes).alias("size"), *(marks(hashes, part).alias(f"marks{part}") for part in range(4))))
+
+
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only for lines that can't be similar by their summaries: a mark
+    that one line alone has stands for a shingle that it alone has."""
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    own = sum(F.bit_count(F.col(f"{a}.marks{part}").bitwiseXOR(F.col(f"{b}.marks{part}"))) for part in range(4))
+    return (1 + SIMILARITY) * (sizes + own) / 2 <= sizes
 
 
 def similar(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
@@ -89,6 +104,8 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     pair of different components is left out, and the band is done.
     """
     open_lines = candidates.withColumn("component", F.col("line_id"))
+    summaries = small_side(texts.select("line_id", "summary"))
+    texts = texts.select("line_id", "line", "summary.size")
     linked, before, centres = None, 0, CENTRES
     while True:
         bands = (open_lines.groupBy("band", "component").count().groupBy("band")
@@ -98,8 +115,9 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         turn = F.pmod(F.xxhash64("line_id", "band"), "lines")
         chosen = (open_lines.join(small_side(bands), "band")
                   .filter(F.when(F.col("outside") <= centres, F.col("component") != F.col("largest")).otherwise((turn >= before) & (turn < centres)))
-                  .select("band", F.col("line_id").alias("centre"), F.col("component").alias("of")))
-        pairs = stored(open_lines.join(small_side(stored(chosen, "centres")), "band").filter("component != of")
+                  .join(summaries, "line_id").select("band", F.col("line_id").alias("centre"), F.col("component").alias("of"), F.col("summary").alias("other")))
+        pairs = stored(open_lines.join(summaries, "line_id").join(small_side(stored(chosen, "centres")), "band")
+                       .filter((F.col("component") != F.col("of")) & _may_be_similar("summary", "other"))
                        .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct(), "line-pairs")
         links = (pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
                  .filter(similar(F.col("line_a"), F.col("size_a"), F.col("line_b"), F.col("size_b"))).select("a", "b"))
@@ -109,7 +127,7 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
             return linked
         open_lines = stored(open_lines.select("band", "line_id").join(small_side(unfinished), "band").join(small_side(linked), "line_id", "left")
                             .select("band", "line_id", F.coalesce("component", "line_id").alias("component")), "open-lines")
-        before, centres = centres, 8 * centres
+        before, centres = centres, 16 * centres
 
 
 def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
@@ -134,7 +152,7 @@ def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataF
     candidates = stored(members.join(shared, "band").select("band", "line_id"), "candidate-lines")
     needed = small_side(stored(candidates.select("line_id").distinct(), "compared-lines"))
     texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"])
-                   .withColumn("size", set_size(F.col("line"))), "compared-texts")
+                   .withColumn("summary", _summary(F.col("line"))), "compared-texts")
     linked = small_side(_linked(candidates, texts))
 
     places = (lines.select("line_id", "doc_id", "row_key", "at").join(linked, "line_id", "left")

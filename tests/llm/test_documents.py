@@ -112,6 +112,16 @@ def test_copies_that_only_resemble_their_original_stay_once(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 100, 200, 300, 400]
 
 
+def test_short_lines_with_a_changed_character_stay_once(spark):
+    # Lines made up for the test, of 50 to 90 characters.
+    lines = ["The committee will meet again on the first Monday of May.", "Subscribe to our weekly letter for news, offers and events.",
+             "All prices include sales tax and are subject to change without prior notice.",
+             "Copyright by the authors; no part of this page may be copied without their permission."]
+    rows = [(10 * i + at, line[:11 * at] + "#" + line[11 * at + 1:] if at else line) for i, line in enumerate(lines) for at in range(5)]
+    kept = deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string"), drop_emptied=True)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 10, 20, 30]
+
+
 def test_packing_keeps_every_token_once(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = encoder(path).tokenizer
