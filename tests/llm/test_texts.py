@@ -28,6 +28,16 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         (4, "second own text", 15), (5, "", 0), (6, "", 0)]
 
 
+def test_copied_pages_without_markup_keep_their_text(spark):
+    # Pages made up for the test; the second is a copy under another id and address.
+    story = "the old mill by the river was sold to a young baker from the next town"
+    frame = "<div>all rights to this small site are reserved by its owners</div>"
+    rows = [(1, "http://a.org/1", f"<p>{story}</p>{frame}"), (2, "http://a.org/copy", f"<p class=x>{story}</p>{frame}"), (3, "http://a.org/3", f"<p>other news</p>{frame}"),
+            (4, "http://b.org/1", f"<p>{story}</p>"), (5, "http://b.org/2", f"<p>{story}</p>")]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == [(1, story), (2, story), (3, "other news"), (4, story), (5, story)]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=16).tolist() for i in range(1200)}
