@@ -7,12 +7,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyho.llm.collocations import collocations
 from tallyho.llm.decontaminate import contamination
 from tallyho.llm.language_model import score_texts
 from tallyho.llm.line_dedup import deduplicate_lines
 from tallyho.llm.main_text import main_text
+from tallyho.llm.mixing import mix_sources
 from tallyho.llm.packing import pack_documents
 from tallyho.llm.quality import score_quality
+from tallyho.llm.resampling import resample
 from tallyho.llm.sharding import shard_documents
 from tallyho.llm.similar_documents import similar_documents
 from tallyho.llm.vector_search import nearest_vectors
@@ -68,3 +71,19 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard, of 24, and the place there of every document."""
     return shard_documents(read_table(spark, data_dir, "documents"), shards=24)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document goes into a mix of half again as many words,
+    its sources weighing 5, 2 and 1 in turn."""
+    return mix_sources(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, limit=2.0)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of every language."""
+    return collocations(read_table(spark, data_dir, "documents"))

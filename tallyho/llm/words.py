@@ -58,10 +58,10 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and each text's ``len + 1`` offsets
-    into the words."""
-    inside = ~_SPACE[data]
+    into the words.  ``breaks`` marks the byte values that part words."""
+    inside = ~breaks[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
@@ -71,9 +71,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word, and each text's offsets into them."""
-    starts, ends, at = word_spans(data, offsets)
+    starts, ends, at = word_spans(data, offsets, breaks)
     if not len(starts):
         return np.zeros(0, np.uint64), at
     length = ends - starts
@@ -82,7 +82,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     powers[1:] = _BASE
     np.multiply.accumulate(powers, out=powers)
     # Position of every byte within its word; white space is left out.
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     value = _BYTE[_LOWER[data[inside]]]
     first = np.cumsum(length) - length
     value *= powers[np.arange(len(value)) - np.repeat(first, length)]
