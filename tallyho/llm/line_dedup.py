@@ -10,7 +10,7 @@ Comparing all pairs at once would cost the square of a large group's size.
 
 Everything is DataFrame work.  A line's minima are plain ``min`` aggregates
 over its shingles, computed where the line is read, so only signatures are
-shuffled.  The hashes of one signature are a single 64-bit hash combined with
+shuffled.  The hashes of one signature are a single 32-bit hash combined with
 different masks: each mask orders the shingles anew.
 """
 
@@ -25,55 +25,51 @@ from tallyho.llm.columns import let
 from tallyho.llm.components import components
 from tallyho.llm.tables import SMALL_ROWS, small_side, stored
 
+#: Rows of several numbers that are still cheap to send to every executor.
+WIDE_ROWS = SMALL_ROWS // 4
 #: Characters of a shingle, and the similarity from which lines are the same.
 #: A changed character spoils five shingles, which lines of 49 characters or
 #: more bear; a changed word of six letters spoils ten, for 94 or more.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: A signature's hashes form a square with sides of 4.  A band takes one hash
-#: of every row, and any two bands have at most one hash in common: the lines
-#: y = m * x + b over the field of four elements.  Lines of that similarity share
-#: a band with a probability of 98.7 percent, of 0.9 with more than 99.9 percent.
-_PRODUCTS = [[0, 0, 0, 0], [0, 1, 2, 3], [0, 2, 3, 1], [0, 3, 1, 2]]
-BANDS = [[4 * x + (_PRODUCTS[m][x] ^ b) for x in range(4)] for m in range(4) for b in range(4)]
-
-#: Lines of a band that the first pass compares with the others; each later pass
-#: takes sixteen times as many.
-CENTRES = 4
+#: A signature has 21 hashes and 21 bands of five, the points and lines of a
+#: projective plane: any two bands have one hash in common.  Lines of that
+#: similarity share a band with a probability of 98.7 percent, of 0.9 with more
+#: than 99.9 percent.
+HASHES = 21
+BANDS = [[(hash_ + band) % HASHES for hash_ in (0, 1, 4, 14, 16)] for band in range(HASHES)]
+#: A sketch holds the last three bits of every hash.  Only lines whose sketches
+#: agree in 12 hashes are compared, which one similar pair in 1,000 fails.
+AGREEING = 12
+_FIRST_BITS = sum(1 << (3 * i) for i in range(HASHES))
 
 _RANDOM = random.Random(5)
-_MASKS = [_RANDOM.getrandbits(64) - (1 << 63) for _ in range(16)]
+_MASKS = [_RANDOM.getrandbits(32) - (1 << 31) for _ in range(HASHES)]
 
 
-def _shingle(units: Column, at: Column) -> Column:
-    """The hash of the shingle at a position of a line in two-byte units."""
-    return F.xxhash64(F.substring(units, at * 2 + 1, F.lit(2 * SHINGLE)))
+def _characters(line: Column) -> Column:
+    """A line in four bytes a character, so that shingles lie at known places."""
+    return F.encode(line, "UTF-32")
 
 
-def _positions(units: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.octet_length(units) / 2).cast("int") - SHINGLE))
+def _shingle(characters: Column, at: Column) -> Column:
+    return F.substring(characters, at * 4 + 1, F.lit(4 * SHINGLE))
 
 
-def _shingles(line: Column) -> Column:
-    return let(F.encode(line, "UTF-16BE"), lambda u: F.transform(_positions(u), lambda i: _shingle(u, i)))
+def _positions(characters: Column) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.octet_length(characters) / 4).cast("int") - SHINGLE))
 
 
-def _summary(line: Column) -> Column:
-    """How many different shingles a line has, one shorter than a shingle has
-    one, and 256 marks: each shingle sets the mark that its hash names."""
-    marks = lambda hashes, part: F.aggregate(
-        F.filter(hashes, lambda h: h.bitwiseAND(F.lit(3)) == part), F.lit(0).cast("long"),
-        lambda set_, h: set_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(h, 2).bitwiseAND(F.lit(63)).cast("int"))))
-    return let(F.array_distinct(_shingles(line)), lambda hashes: F.struct(
-        F.size(hashes).alias("size"), *(marks(hashes, part).alias(f"marks{part}") for part in range(4))))
+def _shingles(line: Column) -> Column:
+    return let(_characters(line), lambda c: F.transform(_positions(c), lambda i: F.xxhash64(_shingle(c, i))))
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """False only for lines that can't be similar by their summaries: a mark
-    that one line alone has stands for a shingle that it alone has."""
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    own = sum(F.bit_count(F.col(f"{a}.marks{part}").bitwiseXOR(F.col(f"{b}.marks{part}"))) for part in range(4))
-    return (1 + SIMILARITY) * (sizes + own) / 2 <= sizes
+    """Whether enough hashes of two sketches agree."""
+    differing = F.col(a).bitwiseXOR(F.col(b))
+    for shift in (1, 2):
+        differing = differing.bitwiseOR(F.shiftrightunsigned(F.col(a).bitwiseXOR(F.col(b)), shift))
+    return F.bit_count(differing.bitwiseAND(F.lit(_FIRST_BITS))) <= HASHES - AGREEING
 
 
 def similar(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
@@ -83,14 +79,21 @@ def similar(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
     return alike & ((1 + SIMILARITY) * F.size(F.array_union(_shingles(a), _shingles(b))) <= size_a + size_b)
 
 
-def _bands(lines: DataFrame) -> DataFrame:
-    """``line_id``, ``band`` for every distinct line and band."""
-    shingles = (lines.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
-                .select("line_id", "units", F.explode(_positions(F.col("units"))).alias("at"))
-                .select("line_id", _shingle(F.col("units"), F.col("at")).alias("h")))
-    minima = shingles.groupBy("line_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)))
-    keys = [F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(BANDS)]
-    return minima.select("line_id", F.array(*keys).alias("bands"))
+def _signatures(lines: DataFrame) -> DataFrame:
+    """``line_id`` and the hashes ``m0``, ``m1``, ... of every distinct line."""
+    shingles = (lines.select("line_id", _characters(F.col("line")).alias("characters"))
+                .select("line_id", "characters", F.explode(_positions(F.col("characters"))).alias("at"))
+                .select("line_id", F.hash(_shingle(F.col("characters"), F.col("at"))).alias("h")))
+    return shingles.groupBy("line_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)))
+
+
+def _banded(signatures: DataFrame) -> DataFrame:
+    """``band``, ``line_id``, ``sketch`` for every line and band."""
+    keys = F.array(*(F.xxhash64(F.lit(b), *(f"m{i}" for i in band)) for b, band in enumerate(BANDS)))
+    sketch = F.lit(0).cast("long")
+    for i in range(HASHES):
+        sketch = sketch.bitwiseOR(F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(7)).cast("long"), 3 * i))
+    return signatures.select("line_id", sketch.alias("sketch"), keys.alias("keys")).select(F.explode("keys").alias("band"), "line_id", "sketch")
 
 
 def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -99,35 +102,39 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
     The components are those of all similar pairs of every band, but pairs that
     are connected already aren't compared.  Each pass compares some lines of a
-    band, its centres, with the lines of other components.  When few lines are
-    left outside the band's largest component, all of them are centres: then no
-    pair of different components is left out, and the band is done.
+    band, its centres, with the lines of other components.  The first pass takes
+    the line with the smallest id, which the bands of a group of copies mostly
+    have in common.  When few lines are left outside the band's largest
+    component, all of them are centres: then no pair of different components is
+    left out, and the band is done.
     """
     open_lines = candidates.withColumn("component", F.col("line_id"))
-    summaries = small_side(texts.select("line_id", "summary"))
-    texts = texts.select("line_id", "line", "summary.size")
-    linked, before, centres = None, 0, CENTRES
+    linked, compared, centres = None, None, 1
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        bands = (open_lines.groupBy("band", "component").count().groupBy("band")
-                 .agg(F.sum("count").alias("lines"), F.max(F.struct("count", "component")).alias("largest"))
-                 .select("band", "lines", F.col("largest.component").alias("largest"), (F.col("lines") - F.col("largest.count")).alias("outside")))
+        bands = (open_lines.groupBy("band", "component").agg(F.count("*").alias("lines"), F.min("line_id").alias("first")).groupBy("band")
+                 .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"), F.max(F.struct("lines", "component")).alias("largest"))
+                 .select("band", "lines", "first", F.col("largest.component").alias("largest"), (F.col("lines") - F.col("largest.lines")).alias("outside")))
         bands = stored(bands.filter("outside > 0"), "open-bands")
-        turn = F.pmod(F.xxhash64("line_id", "band"), "lines")
-        chosen = (open_lines.join(small_side(bands), "band")
-                  .filter(F.when(F.col("outside") <= centres, F.col("component") != F.col("largest")).otherwise((turn >= before) & (turn < centres)))
-                  .join(summaries, "line_id").select("band", F.col("line_id").alias("centre"), F.col("component").alias("of"), F.col("summary").alias("other")))
-        pairs = stored(open_lines.join(summaries, "line_id").join(small_side(stored(chosen, "centres")), "band")
-                       .filter((F.col("component") != F.col("of")) & _may_be_similar("summary", "other"))
-                       .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct(), "line-pairs")
-        links = (pairs.join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
+        some = F.col("line_id") == F.col("first") if centres == 1 else F.pmod("line_id", "lines") < centres
+        chosen = (open_lines.join(small_side(bands, WIDE_ROWS), "band")
+                  .filter(F.when(F.col("outside") <= centres, F.col("component") != F.col("largest")).otherwise(some))
+                  .select("band", F.col("line_id").alias("centre"), F.col("component").alias("of"), F.col("sketch").alias("other")))
+        pairs = (open_lines.join(small_side(stored(chosen, "centres"), WIDE_ROWS), "band")
+                 .filter((F.col("component") != F.col("of")) & _may_be_similar("sketch", "other"))
+                 .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct())
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "line-pairs")
+        compared = pairs if compared is None else compared.union(pairs)
+        # Few bytes, much work: as many tasks as a shuffle has.
+        links = (pairs.repartition(tasks, "a").join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
                  .filter(similar(F.col("line_a"), F.col("size_a"), F.col("line_b"), F.col("size_b"))).select("a", "b"))
         linked = stored(components(links if linked is None else links.union(linked)).toDF("line_id", "component"), "linked-lines")
         unfinished = bands.filter(F.col("outside") > centres).select("band")
         if unfinished.isEmpty():
             return linked
-        open_lines = stored(open_lines.select("band", "line_id").join(small_side(unfinished), "band").join(small_side(linked), "line_id", "left")
-                            .select("band", "line_id", F.coalesce("component", "line_id").alias("component")), "open-lines")
-        before, centres = centres, 16 * centres
+        open_lines = stored(open_lines.select("band", "line_id", "sketch").join(small_side(unfinished), "band").join(small_side(linked), "line_id", "left")
+                            .select("band", "line_id", "sketch", F.coalesce("component", "line_id").alias("component")), "open-lines")
+        centres *= 16
 
 
 def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
@@ -146,13 +153,12 @@ def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataF
     lines = (documents.select("doc_id", key.alias("row_key"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
              .filter(F.trim("line") != "").withColumn("line_id", F.xxhash64("line")))
 
-    bands = stored(_bands(lines), "line-signatures")
-    members = bands.select("line_id", F.explode("bands").alias("band"))
-    shared = small_side(stored(members.groupBy("band").count().filter("count > 1").select("band"), "shared-bands"))
-    candidates = stored(members.join(shared, "band").select("band", "line_id"), "candidate-lines")
+    members = _banded(stored(_signatures(lines), "line-signatures"))
+    shared = small_side(stored(members.groupBy("band").count().filter("count > 1").select("band"), "shared-bands"), 2 * SMALL_ROWS)
+    candidates = stored(members.join(shared, "band"), "candidate-lines")
     needed = small_side(stored(candidates.select("line_id").distinct(), "compared-lines"))
     texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"])
-                   .withColumn("summary", _summary(F.col("line"))), "compared-texts")
+                   .withColumn("size", F.size(F.array_distinct(_shingles(F.col("line"))))), "compared-texts")
     linked = small_side(_linked(candidates, texts))
 
     places = (lines.select("line_id", "doc_id", "row_key", "at").join(linked, "line_id", "left")
