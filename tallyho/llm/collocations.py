@@ -8,10 +8,11 @@ a piece of text ends with it, and so on for ever shorter runs.  A phrase whose
 whole flow passes through one longer phrase lies on an unbranched path: the path
 is compacted into its longest phrase.
 
-Rare phrases would make up most of the graph.  A frequent one holds only
-frequent words and pairs, so two passes over the texts count these by hash first,
-and the third ends every run where a pair is rare.  That loses no frequent
-phrase, and the counts of frequent phrases stay exact.
+Rare phrases would make up most of the graph.  All parts of a frequent one are
+frequent, so the graph is built upwards: each pass over the texts counts, by hash,
+the runs one word longer whose parts are frequent, up to the nodes.  The last pass
+follows the edges between frequent nodes and ends a run where the next part is
+rare.  That loses no frequent phrase, and the counts of frequent ones are exact.
 """
 
 from __future__ import annotations
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from tallyho.llm.tables import small_side, stored
 from tallyho.llm.words import chunks, mix, text_bytes, word_hashes, word_spans
 
-#: Bits of the filters of frequent words and pairs.  They let every frequent one
+#: Bits of the filters of frequent runs, one for each size.  They let every frequent one
 #: pass, and of the rare ones those that share a bit with one.
-BITS = 1 << 27
+BITS = 1 << 25
 
 #: Bytes that end a piece of text (.,;:!? and line ends), and all that part words.
 _PIECE_END = np.zeros(256, bool)
@@ -38,21 +39,35 @@ _BREAK[[0x20, 0x09]] = True
 
 
 class FrequentFilter:
-    """A set of hashes as a bitmap of fixed size."""
+    """Hashes that occur often, as a bitmap of fixed size.
 
-    def __init__(self, hashes: DataFrame):
-        at = F.pmod("hash", F.lit(BITS)) + 1
-        rows = (hashes.groupBy(F.bitmap_bucket_number(at).alias("part"))
+    Hashes are counted by half their bits, which makes less to shuffle.
+    """
+
+    def __init__(self, counts: DataFrame, least: int):
+        """``counts`` has partial counts ``n`` of a ``key`` from :func:`_counted`."""
+        often = counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        at = F.pmod("key", F.lit(BITS)) + 1
+        rows = (often.groupBy(F.bitmap_bucket_number(at).alias("part"))
                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect())
         self.bits = np.zeros(BITS // 8, np.uint8)
         for part, bits in rows:
             self.bits[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes.view(np.int64) % BITS
+        at = _key(hashes) % BITS
         return (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
 
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.uint32).view(np.int32)
+
+
+def _counted(hashes: np.ndarray) -> pa.RecordBatch:
+    keys, count = np.unique(_key(hashes), return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(count)], ["key", "n"])
+
+
 def _word_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For ranges of texts: the bytes, the words' starts, ends and hashes, whether
     the next word belongs to the same piece, and each word's text.  Hashes differ
@@ -72,58 +87,50 @@ def _word_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray,
             yield part, starts, ends, hashes, same, owner
 
 
-def _longer(hashes: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
-    """The hashes of runs one word longer than those of ``hashes``."""
-    return mix(hashes[:len(words) - size + 1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1:])
-
-
-def _pair_links(words: np.ndarray, same: np.ndarray, frequent: FrequentFilter) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word and its successor, and whether both are frequent
-    words of one piece."""
-    passes = frequent(words)
-    return np.append(_longer(words, words, 2), np.uint64(0)), same & passes & np.append(passes[1:], False)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        languages = batch.column("lang")
-        for _, _, _, words, _, owner in _word_runs(batch):
-            hashes, where, count = np.unique(words, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(owner[where])), pa.array(hashes.view(np.int64)), pa.array(count)], ["lang", "hash", "n"])
+def _frequent_runs(words: np.ndarray, same: np.ndarray, filters: list[FrequentFilter]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1, 2, ... words, up to one more than there are filters: the
+    hash of the run that starts at each word, and whether it may be frequent: it
+    lies within a piece, and all shorter runs in it are frequent."""
+    hashes, possible = words, np.ones(len(words), bool)
+    for size, frequent in enumerate(filters, 1):
+        possible = possible & frequent(hashes)
+        yield hashes, possible
+        next_word = np.append(words[size:], np.zeros(min(size, len(words)), np.uint64))
+        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + next_word)
+        possible = possible & same & np.append(possible[1:], False)
+    yield hashes, possible
 
 
-def _pair_counter(frequent: FrequentFilter):
+def _counter(filters: list[FrequentFilter]):
+    """Counts the runs one word longer than those of the last filter."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, _, words, same, _ in _word_runs(batch):
-                pairs, linked = _pair_links(words, same, frequent)
-                hashes, count = np.unique(pairs[linked], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(count)], ["hash", "n"])
+                *_, (hashes, possible) = _frequent_runs(words, same, filters)
+                yield _counted(hashes[possible])
     return count
 
 
-def _run_counter(words_filter: FrequentFilter, pairs_filter: FrequentFilter, longest: int):
-    """Emits the run of up to ``longest`` words that starts at each frequent word
-    and ends early where a piece ends or a pair is rare."""
+def _run_counter(filters: list[FrequentFilter]):
+    """Emits the longest run that may be frequent from each word on.  An empty run
+    stands for every word, frequent or not."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column("lang")
             for data, starts, ends, words, same, owner in _word_runs(batch):
-                pairs, linked = _pair_links(words, same, words_filter)
-                linked &= pairs_filter(pairs)
-                run, size, goes_on = words.copy(), np.ones(len(words), np.int64), linked.copy()
-                for length in range(2, longest + 1):
-                    here = np.flatnonzero(goes_on)
-                    run[here] = mix(run[here] * np.uint64(0x9E3779B97F4A7C15) + words[here + length - 1])
-                    size[here] = length
-                    goes_on[here] = linked[here + length - 1]
-                begins = np.flatnonzero(words_filter(words))
+                run, size = words.copy(), np.zeros(len(words), np.int64)
+                for hashes, possible in _frequent_runs(words, same, filters):
+                    run[possible] = hashes[possible]
+                    size += possible
+                begins = np.flatnonzero(size)
                 _, where, count = np.unique(run[begins], return_index=True, return_counts=True)
                 at = begins[where]
                 text = data.tobytes().lower()
                 phrases = [b" ".join(text[first:last].split()) for first, last in zip(starts[at].tolist(), ends[at + size[at] - 1].tolist())]
-                yield pa.RecordBatch.from_arrays([languages.take(pa.array(owner[at])), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                                  pa.array(size[at].astype(np.int32)), pa.array(count)], ["lang", "phrase", "size", "n"])
+                texts, all_words = np.unique(owner, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [languages.take(pa.array(np.append(owner[at], texts))), pa.array(phrases + [b""] * len(texts), pa.binary()).cast(pa.string()),
+                     pa.array(np.append(count, all_words))], ["lang", "phrase", "n"])
     return count
 
 
@@ -137,12 +144,12 @@ def phrase_counts(documents: DataFrame, least: int, longest: int) -> tuple[DataF
     words that occur ``least`` times or more, and ``lang``, ``words`` with the
     number of all words."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").withColumn("salt", F.xxhash64("lang"))
-    words = stored(texts.mapInArrow(_count_words, "lang string, hash long, n long").groupBy("lang", "hash").agg(F.sum("n").alias("n")), "word-counts")
-    frequent_words = FrequentFilter(words.filter(F.col("n") >= least))
-    pairs = texts.mapInArrow(_pair_counter(frequent_words), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent_pairs = FrequentFilter(pairs.filter(F.col("n") >= least))
-    runs = stored(texts.mapInArrow(_run_counter(frequent_words, frequent_pairs, longest), "lang string, phrase string, size int, n long")
-                  .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")), "word-runs")
+    filters: list[FrequentFilter] = []
+    while len(filters) < longest - 1:
+        filters.append(FrequentFilter(texts.mapInArrow(_counter(filters), "key int, n long"), least))
+    runs = texts.mapInArrow(_run_counter(filters), "lang string, phrase string, n long")
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    runs = stored(runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", size.alias("size"), "n"), "word-runs")
 
     flow = runs.filter(F.col("size") == longest)
     counts = [flow]
@@ -155,7 +162,7 @@ def phrase_counts(documents: DataFrame, least: int, longest: int) -> tuple[DataF
     every = counts[0]
     for flow in counts[1:]:
         every = every.union(flow)
-    return every.filter(F.col("n") >= least), words.groupBy("lang").agg(F.sum("n").alias("words"))
+    return every.filter(F.col("n") >= least), runs.filter("size = 0").select("lang", F.col("n").alias("words"))
 
 
 def collocations(documents: DataFrame, least: int = 100, longest: int = 5, top: int = 2000) -> DataFrame:
