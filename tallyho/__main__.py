@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tallyho.plans import admissions, comments, exports, survey
+from tallyho.plans import admissions, comments, exports, intake, labelling, preparation, requests, studies, survey
 from tallyho.streaming import feeds
 
-MODULES = [survey, admissions, exports, comments, feeds]
+MODULES = [survey, studies, preparation, admissions, requests, exports, intake, comments, labelling, feeds]
 
 
 def jobs() -> dict:

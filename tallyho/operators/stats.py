@@ -274,7 +274,7 @@ def histogram_breaks(df: DataFrame, value: str, start: float, stop: float, width
 def histogram_by_group(df: DataFrame, value: str, group: str, width: float = 1.0) -> DataFrame:
     """Fixed-width, left-closed bins from each group's minimum, with the
     height of the group's fitted normal curve at each bin midpoint:
-    ``n * width * pdf(mid; mean, sd)``."""
+    ``n * width * pdf(mid; mean, sd)``, NULL for a group without spread."""
     rows = df.select(F.col(group), F.col(value).cast("double").alias("_v")) \
              .filter(F.col(group).isNotNull() & F.col("_v").isNotNull())
     g = rows.groupBy(group).agg(F.min("_v").alias("_lo"), F.avg("_v").alias("_mu"),
@@ -286,7 +286,9 @@ def histogram_by_group(df: DataFrame, value: str, group: str, width: float = 1.0
     counts = binned.groupBy(group, "bin", "_lo", "_mu", "_sd", "_n").agg(F.count(F.lit(1)).alias("count"))
     lower = F.col("_lo") + F.col("bin") * F.lit(width)
     mid = lower + F.lit(width / 2.0)
-    pdf = F.exp(-0.5 * F.pow((mid - F.col("_mu")) / F.col("_sd"), 2)) / (F.col("_sd") * math.sqrt(2 * math.pi))
+    # A group of equal values has no spread and no curve: its height is NULL.
+    z = F.try_divide(mid - F.col("_mu"), F.col("_sd"))
+    pdf = F.try_divide(F.exp(-0.5 * F.pow(z, 2)), F.col("_sd") * math.sqrt(2 * math.pi))
     return counts.select(group, "bin", lower.alias("lower"), F.col("count").cast("bigint").alias("count"),
                          (F.col("_n") * F.lit(width) * pdf).alias("normal_height"))
 

@@ -904,3 +904,32 @@ select 'activity' as table_name, (select count(*) from activity) as rows, 9 as c
 union all select 'schooling', (select count(*) from schooling), 4
 union all select 'schools', (select count(*) from schools), 5
 """
+
+
+def destinations(activity: DataFrame) -> DataFrame:
+    """Where the applicants of each college and cycle registered: one row per
+    college they went to, and one with a NULL ``destination`` for those who
+    registered nowhere in that cycle."""
+    of_stage = lambda stage: activity.filter((F.col("enrolment_stage") == stage) & F.col("college_name").isNotNull())
+    applied = materialize(of_stage("Application").select("college_name", "app_cycle", "applicant_id").distinct())
+    registered = of_stage("Registration").select("app_cycle", "applicant_id", F.col("college_name").alias("destination")).distinct()
+    totals = applied.groupBy("college_name", "app_cycle").agg(F.count("*").alias("_all"))
+    went = (applied.join(registered, ["app_cycle", "applicant_id"], "left")
+            .groupBy("college_name", "app_cycle", "destination").agg(F.count("*").alias("applicants")))
+    return went.join(totals, ["college_name", "app_cycle"]).select(
+        "college_name", "app_cycle", "destination", F.col("destination").eqNullSafe(F.col("college_name")).alias("own"),
+        "applicants", share("applicants", "_all").alias("share"))
+
+
+def applicant_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each college's applicants registered there, elsewhere or nowhere."""
+    return destinations(read_table(spark, data_dir, "activity"))
+
+
+APPLICANT_DESTINATIONS_SQL = """
+with a as (select distinct college_name, app_cycle, applicant_id from activity where enrolment_stage = 'Application' and college_name is not null),
+r as (select distinct college_name as destination, app_cycle, applicant_id from activity where enrolment_stage = 'Registration' and college_name is not null),
+n as (select college_name, app_cycle, count(*) as n from a group by 1, 2)
+select college_name, app_cycle, destination, coalesce(destination = college_name, false) as own, count(*) as applicants, count(*) / any_value(n) as share
+from a left join r using (app_cycle, applicant_id) join n using (college_name, app_cycle) group by 1, 2, 3
+"""

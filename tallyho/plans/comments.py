@@ -279,7 +279,7 @@ def upsert_label_log(spark: SparkSession, updates: DataFrame, store: str, run: i
 # DuckDB: the reply's first JSON object.  Coding replies are flat objects
 # (a string array under one key), so the object ends at the first closing
 # brace after its opening one.
-_PARSED_SQL = """
+PARSED_SQL = """
 with r as (select distinct on (comment_id, attempt) * from replies),
 b as (select *, regexp_extract(substr(reply, strpos(reply, '{')), '^\\{[^{}]*\\}') as obj from r),
 p as (
@@ -299,18 +299,18 @@ v as (select q.*, case when status = 'ok' then list_filter(codes, lambda c: not
 validated as (select *, coalesce(status = 'ok' and len(unknown) = 0, false) as valid from v)
 """
 
-PARSE_REPLIES_SQL = _PARSED_SQL + "select comment_id, attempt, status, codes from validated"
+PARSE_REPLIES_SQL = PARSED_SQL + "select comment_id, attempt, status, codes from validated"
 
-VALIDATE_CODES_SQL = _PARSED_SQL + "select comment_id, attempt, valid, unknown from validated"
+VALIDATE_CODES_SQL = PARSED_SQL + "select comment_id, attempt, valid, unknown from validated"
 
-CODED_ROWS_SQL = _PARSED_SQL + """,
+CODED_ROWS_SQL = PARSED_SQL + """,
 win as (select comment_id, arg_min(codes, attempt) as codes from validated where valid group by 1)
 select w.comment_id, c.text as comment, coalesce(u.code, '') as code
 from win w left join comments c on c.comment_id = w.comment_id
 left join lateral (select unnest(w.codes) as code) u on true
 """
 
-LABEL_LOG_SQL = _PARSED_SQL + """,
+LABEL_LOG_SQL = PARSED_SQL + """,
 g as (select comment_id, min(attempt) filter (where valid) as fv, count(*) as n,
              arg_max(temperature, attempt) as last_temp from validated group by 1),
 w as (select v.* from validated v join g on g.comment_id = v.comment_id and v.attempt = g.fv)
@@ -335,7 +335,7 @@ c as (select question, count(*) as comments, count(*) filter (success) as coded,
 select *, (coded + failed) / comments as processed, untried * mean_seconds as seconds_left from c
 """
 
-RESUME_LABELING_SQL = _PARSED_SQL + """
+RESUME_LABELING_SQL = PARSED_SQL + """
 select c.comment_id, c.text,
        cast((select count(distinct v.attempt) from validated v where v.comment_id = c.comment_id)
             as integer) as attempts_so_far
@@ -379,7 +379,7 @@ def topic_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
                       (F.col("comments") / F.col("coded_comments")).alias("pct"))
 
 
-TOPIC_FREQUENCIES_SQL = _PARSED_SQL + """,
+TOPIC_FREQUENCIES_SQL = PARSED_SQL + """,
 win as (select comment_id, list_distinct(arg_min(codes, attempt)) as topics from validated where valid group by 1),
 ct as (select w.comment_id, c.question, w.topics from win w join comments c using (comment_id)),
 n as (select question, count(*) as coded_comments from ct group by 1),
@@ -408,7 +408,7 @@ def topic_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("question", "campus", "topic", "is_overall", "count", "base", "pct")
 
 
-TOPIC_CROSSTAB_SQL = _PARSED_SQL + """,
+TOPIC_CROSSTAB_SQL = PARSED_SQL + """,
 win as (select comment_id, list_distinct(arg_min(codes, attempt)) as topics from validated where valid group by 1),
 s as (select distinct on (resp_id) resp_id, campus from responses),
 ct as (select c.question, s.campus, w.topics from win w join comments c using (comment_id)

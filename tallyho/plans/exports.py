@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyho.functions import file_name, first_word, report_full_name, snake_name, strip_spreadsheet_cr
 from tallyho.functions.numbers import whole_number
 from tallyho.operators.windows import fill_down
+from tallyho.session import materialize, new_work_dir
 from tallyho.sources.tables import read_table
 from tallyho.sources.writers import replace_table, write_delimited
 
@@ -366,3 +367,39 @@ select f.path, f.school, r.folder, r.folder || regexp_extract(f.path, '[^/]*$')
        r.folder is not null as routed
 from report_files f left join routes r on f.school = r.school
 """
+
+
+def wide_export(grids: DataFrame) -> DataFrame:
+    """All exports in one table: ``path``, ``row_no`` and a column for every name
+    that their header rows give.
+
+    The names are found in a first pass over the header rows; then each row picks
+    its cells by name, so files may order their columns differently.  What a file
+    or a short row lacks is NULL.
+    """
+    columns = materialize(export_columns(grids).select("path", "position", "column_name").filter("column_name is not null"))
+    names = sorted(r[0] for r in columns.select("column_name").distinct().collect())
+    by_file = columns.groupBy("path").agg(F.map_from_entries(F.collect_list(F.struct("column_name", "position"))).alias("at"))
+    rows = grids.filter(F.col("row_no") >= 3).join(by_file, "path", "left")
+    return rows.select("path", "row_no", *(F.get("cells", F.col("at")[name] - 1).alias(name) for name in names))
+
+
+STACKED_COLUMNS = ["respondent_id", "start_date", "your_age", "other_please_specify", "library", "food_services", "parking", "comments", "program_of_study"]
+
+
+def stack_survey_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The answers of all survey-vendor exports in one wide table.
+
+    ``out_dir`` gets every column found; the returned table has the usual ones,
+    NULL throughout if no file brings them.
+    """
+    path = out_dir or new_work_dir(spark, "stacked-exports")
+    replace_table(wide_export(_grids(spark, data_dir, "exports")), path)
+    found = spark.read.parquet(path)
+    return found.select("path", "row_no", *(F.col(c) if c in found.columns else F.lit(None).cast("string").alias(c) for c in STACKED_COLUMNS))
+
+
+STACK_SURVEY_EXPORTS_SQL = f"""
+select path, row_no, {", ".join(f"max(value) filter (where column_name = '{c}') as {c}" for c in STACKED_COLUMNS)}
+from ({MERGE_HEADER_ROWS_SQL}) group by 1, 2
+"""

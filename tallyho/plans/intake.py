@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyho.functions.text import trim_ws
 from tallyho.session import materialize, new_work_dir
 from tallyho.sources.tables import read_table
 from tallyho.sources.workbooks import UNREADABLE, value_rows
@@ -124,3 +125,34 @@ def load_comment_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     path = out_dir or new_work_dir(spark, "comment-files")
     write_json(numbered_records(records).select("case", "path", "record", "encoding", "text"), path)
     return spark.read.schema(COMMENT_SCHEMA).option("encoding", "UTF-8").json(path)
+
+
+def topic_lists(files: DataFrame) -> DataFrame:
+    """``path`` and ``topics``, the elements of each file's list as JSON values.
+
+    NULL if the file isn't one complete list of only objects or only strings.
+    """
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), "^\ufeff", "")
+    # Within another list, text after the end of the file's own is an error too.
+    outer = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    topics = F.try_variant_get(F.try_variant_get(outer, "$[0]", "variant"), "$", "array<variant>")
+    kinds = F.array_distinct(F.transform("topics", lambda t: F.substring_index(F.schema_of_variant(t), "<", 1)))
+    usable = (F.size("kinds") == 0) | ((F.size("kinds") == 1) & F.get("kinds", F.lit(0)).isin("STRING", "OBJECT"))
+    alone = F.try_variant_get(outer, "$[1]", "variant").isNull()
+    return (files.select("path", F.when(alone, topics).alias("topics")).withColumn("kinds", kinds)
+            .select("path", F.when(usable, F.col("topics")).alias("topics")))
+
+
+def load_topic_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The topics of a folder of saved lists, trimmed, one row per list element.
+
+    The files that can't be used are listed in ``out_dir``.
+    """
+    lists = topic_lists(read_table(spark, data_dir, "topic_files"))
+    replace_table(lists.filter("topics is null").select("path"), out_dir or new_work_dir(spark, "unusable-topic-lists"))
+    rows = lists.select("path", F.posexplode("topics").alias("at", "topic"))
+    bare = F.schema_of_variant("topic") == "STRING"
+    text = lambda key: F.coalesce(trim_ws(F.try_variant_get("topic", key, "string")), F.lit(""))
+    return rows.select("path", (F.col("at") + 1).cast("int").alias("position"),
+                       F.when(bare, text("$")).otherwise(text("$.title")).alias("title"),
+                       F.when(bare, F.lit("")).otherwise(text("$.description")).alias("description"))

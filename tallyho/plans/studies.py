@@ -9,12 +9,12 @@ result stands beside it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyho.functions import split_options
 from tallyho.operators import stats, tabulate as tab
-from tallyho.operators.reshape import select_questions as select_battery, split_column, unpivot_range
+from tallyho.operators.reshape import order_levels, select_questions as select_battery, split_column, unpivot_range
 from tallyho.plans.survey import BATTERY_ITEMS, _SUBMISSIONS, _options_sql, _significance_sql, crosstab_multi
 from tallyho.session import new_work_dir
 from tallyho.sources.tables import read_table, submissions
@@ -164,3 +164,51 @@ select r as gender, c as option, observed, expected, z, cast(flag as integer) as
        (select max(len(opts)) >= 2 from sub) as descriptive
 from flags
 """
+
+
+TREND_SURVEYS = {"SSS-2023": "pct_2023", "SSS-2024": "pct_2024", "SSS-2025": "pct_2025"}
+ANSWER_LEVELS = ["Strongly agree", "Agree", "Neither agree nor disagree", "Disagree", "Strongly disagree", "Yes", "Unsure", "No"]
+
+
+def answer_trends(responses: DataFrame, questions: list[str] = CLOSED_QUESTIONS, select_all: str = "q2") -> DataFrame:
+    """Weighted shares of every answer, one column per survey, in publication order.
+
+    A NULL answer is counted beside the given ones for everybody who answered a
+    question at all: its weight is the base that the shares divide by.
+    """
+    surveys = F.col("survey_code").isin(list(TREND_SURVEYS)) & F.col("weight").isNotNull()
+    people = responses.filter(surveys).select("resp_id", "survey_code", "weight", *questions).distinct()
+    options = lambda q: split_options(q) if q == select_all else F.when(F.col(q).isNotNull(), F.array(q))
+    asked = people.select("survey_code", "weight", F.explode(F.array(*(
+        F.struct(F.lit(q).alias("question"), options(q).alias("answers")) for q in questions))).alias("a")).filter(F.size("a.answers") > 0)
+    nobody = F.array(F.lit(None).cast("string"))
+    given = asked.select("survey_code", "weight", "a.question", F.explode(F.concat("a.answers", nobody)).alias("answer"))
+    sums = given.groupBy("question", "answer").agg(*(
+        F.sum(F.when(F.col("survey_code") == code, F.col("weight"))).alias(name) for code, name in TREND_SURVEYS.items()))
+    # From here on there is one row per question and answer.
+    of_question = Window.partitionBy("question")
+    base = lambda name: F.max(F.when(F.col("answer").isNull(), F.col(name))).over(of_question)
+    shares = sums.select("question", "answer", *(F.try_divide(F.coalesce(name, F.lit(0.0)), base(name)).alias(name) for name in TREND_SURVEYS.values()))
+    order = Window.orderBy(order_levels("question", questions), order_levels("answer", ANSWER_LEVELS).asc_nulls_last(), "answer")
+    first, *_, last = TREND_SURVEYS.values()
+    return (shares.filter("answer is not null").withColumn("row_order", F.row_number().over(order)).withColumn("change", F.col(last) - F.col(first))
+            .select("row_order", "question", "answer", *TREND_SURVEYS.values(), "change"))
+
+
+def survey_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the answers to every closed question moved over the survey years."""
+    return answer_trends(read_table(spark, data_dir, "responses"))
+
+
+SURVEY_TREND_REPORT_SQL = f"""
+with s as (select * from ({_SUBMISSIONS}) where weight is not null and survey_code in ('SSS-2023', 'SSS-2024', 'SSS-2025')),
+a as ({" union all ".join(f"select {i} as q, '{q}' as question, survey_code, weight, " + (_options_sql(q) if q == "q2" else f"case when {q} is not null then [{q}] end") + " as answers from s" for i, q in enumerate(CLOSED_QUESTIONS))}),
+base as (select question, survey_code, sum(weight) as base from a where len(answers) > 0 group by 1, 2),
+w as (select q, question, answer, survey_code, sum(weight) as w from (select q, question, survey_code, weight, unnest(answers) as answer from a) group by all),
+k as (select distinct q, question, answer from w),
+p as (select k.*, (select coalesce((select w from w where w.question = k.question and w.answer = k.answer and w.survey_code = 'SSS-2023'), 0) / nullif(base, 0) from base b where b.question = k.question and survey_code = 'SSS-2023') as pct_2023,
+             (select coalesce((select w from w where w.question = k.question and w.answer = k.answer and w.survey_code = 'SSS-2024'), 0) / nullif(base, 0) from base b where b.question = k.question and survey_code = 'SSS-2024') as pct_2024,
+             (select coalesce((select w from w where w.question = k.question and w.answer = k.answer and w.survey_code = 'SSS-2025'), 0) / nullif(base, 0) from base b where b.question = k.question and survey_code = 'SSS-2025') as pct_2025 from k)
+select cast(row_number() over (order by q, coalesce(list_position({ANSWER_LEVELS}, answer), 99), answer) as integer) as row_order,
+       question, answer, pct_2023, pct_2024, pct_2025, pct_2025 - pct_2023 as change from p
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 #: Stands for an unquoted empty field while a file is read; no text holds it.
 NOTHING = "\x01nothing\x01"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -52,13 +53,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Tru
     data-sized outputs, which then write in parallel, each file with its own
     header line; :func:`write_under_one_header` writes the header once.
 
-    Values keep their white space, and NULL (nothing between the separators)
-    stays apart from empty text (two quotes).
+    Values keep their white space, times their microseconds, and NULL (nothing
+    between the separators) stays apart from empty text (two quotes).
     """
     out = df.repartition(1) if single_file else df
     (out.write.mode(mode).option("header", str(header).lower()).option("sep", sep)
         .option("quote", '"').option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", TIME_FORMAT).option("timestampNTZFormat", TIME_FORMAT).csv(path))
 
 
 def write_under_one_header(df: DataFrame, path: str, mode: str = "append") -> None:

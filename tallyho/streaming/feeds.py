@@ -238,7 +238,7 @@ def start_coded_rows(replies: DataFrame, titles: list[str], comments: DataFrame,
     title_arr = F.array(*[F.lit(t) for t in titles]) if titles else F.array().cast("array<string>")
     valid = replies.select("comment_id", "attempt", status.alias("status"), codes.alias("codes")) \
         .filter((F.col("status") == "ok")
-                & (F.size(F.filter("codes", lambda c: ~F.array_contains(title_arr, c))) == 0)) \
+                & (F.size(coding.unknown_codes(F.col("codes"), title_arr)) == 0)) \
         .select("comment_id", "attempt", "codes")
     winners = valid.groupBy("comment_id").applyInPandasWithState(
         _first_valid_once, _WINNER_SCHEMA, _DONE_SCHEMA, "append", GroupStateTimeout.NoTimeout)

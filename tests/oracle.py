@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["activity", "schooling", "schools", "responses", "questions", "comments",
-          "topics", "replies", "sheet_cells", "report_files", "routes"]
+          "topics", "replies", "sheet_cells", "report_files", "routes",
+          "report_requests", "corrections"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,10 +9,10 @@ import inspect
 import pytest
 
 from oracle import check_against_sql
-from tallyho.plans import admissions, comments, exports, studies, survey
+from tallyho.plans import admissions, comments, exports, labelling, preparation, requests, studies, survey
 from tallyho.streaming import feeds
 
-MODULES = [survey, studies, admissions, exports, comments, feeds]
+MODULES = [survey, studies, preparation, admissions, requests, exports, comments, labelling, feeds]
 
 
 def _jobs():
