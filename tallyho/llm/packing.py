@@ -12,6 +12,7 @@ opened once more, and their pieces packed together.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -36,7 +37,8 @@ class WordEncoder:
     """Token ids of whole texts, each distinct word encoded once.
 
     For tokenizers that drop white space and see A-Z as a-z: the ids of a text
-    are then those of its white-space separated words in a row.
+    are then those of its white-space separated words in a row, unless it holds
+    a special token.
     """
 
     def __init__(self, path: str):
@@ -51,6 +53,8 @@ class WordEncoder:
         kept = {*range(33, 127), *range(161, 173), *range(174, 256)}
         shifted = [b for b in range(256) if b not in kept]
         self.byte_names = {b: 256 + i for i, b in enumerate(shifted)}
+        tokens = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(tokens)) if tokens else None
         self.clear()
 
     def clear(self) -> None:
@@ -74,6 +78,18 @@ class WordEncoder:
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a batch of texts in a row, and each text's offsets into them."""
+        ids, at = self._by_words(data, offsets)
+        raw = data.tobytes()
+        special = {int(np.searchsorted(offsets, m.start(), "right")) - 1 for m in self.special.finditer(raw)} if self.special else set()
+        if special:
+            # Special tokens are found in the text before it is cut into words.
+            texts = np.split(ids, at[1:-1])
+            for i in special:
+                texts[i] = np.array(self.tokenizer.encode(raw[offsets[i]:offsets[i + 1]].decode(), add_special_tokens=False).ids, np.uint32)
+            ids, at = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        return ids, at
+
+    def _by_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, at = word_hashes(data, offsets)
         if not len(hashes):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
