@@ -20,6 +20,8 @@ from tallyho.llm.tables import stored
 #: Vectors of a shard and queries of a block.
 SHARD_VECTORS = 10_000
 BLOCK_QUERIES = 1_000
+#: Cosines equal in so many digits are ties; rounding errors are smaller.
+TIE_DIGITS = 13
 
 
 class SmallWorld:
@@ -147,6 +149,7 @@ def _build(shard: pd.DataFrame) -> pd.DataFrame:
     graph = SmallWorld(_unit(vectors))
     return pd.DataFrame({
         "width": [vectors.shape[1]], "shard": [int(shard["shard"].iat[0])], "keys": [shard["vector_key"].to_numpy().tobytes()],
+        "first_ids": [shard["vec_id"].to_numpy(np.int64).tobytes()],
         "vectors": [vectors.tobytes()], "entry": [graph.entry], "links": [[x.tobytes() for x in graph.links]]})
 
 
@@ -154,7 +157,7 @@ def _searcher(neighbours: int, effort: int):
     def run(pairs: pd.DataFrame) -> pd.DataFrame:
         out: list[pd.DataFrame] = []
         for r in pairs.itertuples():
-            keys = np.frombuffer(r.keys, np.int64)
+            keys, first = np.frombuffer(r.keys, np.int64), np.frombuffer(r.first_ids, np.int64)
             vectors = np.frombuffer(r.vectors, np.float64).reshape(len(keys), -1)
             unit = _unit(vectors)
             graph = SmallWorld.load(unit, r.entry, [np.frombuffer(x, np.int32).reshape(len(keys), -1) for x in r.links])
@@ -162,7 +165,7 @@ def _searcher(neighbours: int, effort: int):
                 own = _unit(np.array(query["vector"], np.float64)[None])[0]
                 found = graph.search(own.astype(np.float32), effort)
                 scores = unit[found] @ own
-                best = np.lexsort((keys[found], -scores))[:neighbours + 1]
+                best = np.lexsort((first[found], -scores.round(TIE_DIGITS)))[:neighbours + 1]
                 out.append(pd.DataFrame({"query_id": query["vec_id"], "vector_key": keys[found[best]], "score": scores[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vector_key": [], "score": []})
     return run
@@ -197,7 +200,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
               .dropDuplicates(["vector_key"]).join(shards, "width")
               .withColumn("shard", F.pmod(F.xxhash64("vector_key"), F.col("shards")).cast("int")))
     graphs = stored(placed.groupBy("width", "shard").applyInPandas(
-        _build, "width int, shard int, keys binary, vectors binary, entry int, links array<binary>"), "vector-graphs")
+        _build, "width int, shard int, keys binary, first_ids binary, vectors binary, entry int, links array<binary>"), "vector-graphs")
 
     asked = clean(queries).dropDuplicates(["vec_id"])
     totals = asked.groupBy("width").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("blocks"))
@@ -207,7 +210,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
              .join(graphs, ["width", "shard"]))
     found = pairs.groupBy("width", "shard", "block").applyInPandas(
         _searcher(neighbours, effort), "query_id long, vector_key long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.round("score", TIE_DIGITS).desc(), "vec_id")
     return (found.join(ids.select("vector_key", F.explode("vec_ids").alias("vec_id")), "vector_key")
             .filter("vec_id != query_id").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))
