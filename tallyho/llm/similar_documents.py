@@ -94,11 +94,14 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> tuple[list[np.ndarray], l
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
         seed = np.uint64(size_class * 1_000_003)
         own_keys = mix(np.add.reduceat(scrambled, starts) ^ mix(segment[starts] + (seed << np.uint64(32))))
-        if len(own_keys) <= spoilt:
+        shared = len(own_keys) - spoilt
+        if shared <= 0:
+            # A linked set without empty segments has an unspoilt one in common.
+            shared = 1
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), segment[starts])
             own_keys = np.concatenate([own_keys, mix(mix(empty + (seed << np.uint64(32))))])
         keys.append(own_keys)
-        least.append(len(own_keys) - spoilt)
+        least.append(shared)
     return keys, least
 
 
