@@ -54,6 +54,27 @@ def test_similar_documents_match_all_pairs(documents, texts, size, percent):
     assert _rows(map(tuple, got)) == _rows(want)
 
 
+def test_small_sets_lose_no_link(spark):
+    # Texts made up for the test: of each pair the second has words more at its end, up to the threshold.
+    rng = random.Random(9)
+    rows = []
+    for pair in range(1500):
+        size = rng.randint(1, 20)
+        words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(size + 4 + size // 4)]
+        rows += [(2 * pair, " ".join(words[:size + 4])), (2 * pair + 1, " ".join(words))]
+    found = {r["doc_id"]: r["component_id"] for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()}
+    assert all(found[i] == i - i % 2 for i in found) and len(found) == len(rows)
+
+
+def test_special_tokens_match_the_tokenizer():
+    encode = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Texts made up for the test.
+    texts = ["a b", "one<|endoftext|>two <|ENDOFTEXT|>", "", "<|endoftext|>", "b a"]
+    data = "".join(texts).encode()
+    ids, at = encode(np.frombuffer(data, np.uint8), np.cumsum([0, *(len(t) for t in texts)]))
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_one_document_of_each_group_stays(documents):
     kept = one_of_each(documents, 3, 90)
     assert kept.columns == documents.columns

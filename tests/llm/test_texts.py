@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from tallyho.llm.main_text import main_text
+from tallyho.llm.main_text import blocks, main_text
 from tallyho.llm.quality import isotonic, score_quality
 from tallyho.llm.token_counts import PieceCounts, SegmentTree, count_tokens, recount_tokens
 from tallyho.llm.vector_search import nearest_vectors
@@ -38,6 +38,26 @@ def test_copied_pages_without_markup_keep_their_text(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == [(1, story), (2, story), (3, "other news"), (4, story), (5, story)]
 
 
+def test_end_tags_may_be_left_out():
+    # Markup made up for the test.
+    cases = {"<article><p class=ad>Buy now<p>Real text here.<p>More text.</article>": ["Real text here.", "More text."],
+             '<article><ul><li class="share">Share<li>First<li>Second</ul>End</article>': ["First", "Second", "End"],
+             "<article><table><tr><td class=ad>Ad<td>Cell<tr><td>Next</table></article>": ["Cell", "Next"],
+             "<article><p>super<wbr>market</article>": ["supermarket"], "<article><p title=it's>Hello</article>": ["Hello"],
+             '<article><p title="a>b" class=\'x>y\'>Hello</p><div class="ad"><p>Buy<p>now</div>you</article>': ["Hello", "you"]}
+    for page, want in cases.items():
+        assert [text for text, _ in blocks(page)] == want, page
+
+
+def test_ties_go_to_the_smaller_ids(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=8)
+    rows = [(i, (base * (1 + i / 7)).tolist()) for i in range(20)] + [(i, rng.normal(size=8).tolist()) for i in range(20, 60)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(df, df.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.normal(size=16).tolist() for i in range(1200)}
