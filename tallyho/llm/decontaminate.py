@@ -4,8 +4,7 @@ A text's fingerprints are the smallest of every few neighbouring k-gram
 hashes.  Two texts that share a long enough run of words share a fingerprint,
 so joining the fingerprints of documents and benchmark items misses no shared
 span.  Each hit is then extended: the document's windows are compared with the
-items' windows word by word, and the words inside matching windows are
-counted.
+items' windows by hash, and the words inside matching windows are counted.
 """
 
 from __future__ import annotations
