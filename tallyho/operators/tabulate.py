@@ -1,7 +1,7 @@
 """Weighted tabulation: frequencies, select-all options, crosstab cell tables.
 
 All operators return *long* tables with fixed schemas.  Display forms
-(wide layouts, labels) are built from them in :mod:`tallyho.operators.layout`.
+(wide layouts, labels) are built from them by :func:`crosstab_wide`.
 
 Scale notes
 -----------

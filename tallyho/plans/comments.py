@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tallyho.functions.text import trim_ws
 from tallyho.operators import coding, models
+from tallyho.operators.scans import in_slices, row_number
 from tallyho.operators.windows import batch_rows, number_rows as number_in_order
 from tallyho.session import materialize
 from tallyho.sources.tables import read_table
@@ -105,12 +106,12 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case numbers of comments in ``comment_id`` order, overall and per question.
 
-    Numbering is range-sliced (see :func:`tallyho.operators.windows.number_rows`),
-    so no single task sees the whole table or a whole question.
+    The comments are cut into ranges once, for both numbers, so no single task
+    sees the whole table or a whole question.
     """
     c = read_table(spark, data_dir, "comments").select("comment_id", "question")
-    overall = number_in_order(c, ["comment_id"], name="case_no")
-    both = number_in_order(overall, ["comment_id"], by=["question"], name="case_in_question")
+    sliced = in_slices(c, ["comment_id"])
+    both = row_number(row_number(sliced, ["comment_id"], "case_no"), ["comment_id"], "case_in_question", by=["question"])
     return both.select("comment_id", "question", "case_no", "case_in_question")
 
 
