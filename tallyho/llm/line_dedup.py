@@ -8,22 +8,24 @@ each component stays, the first by document and position.
 A band's lines are compared until every pair is, or is connected over others.
 Comparing all pairs at once would cost the square of a large group's size.
 
-Everything is DataFrame work.  A line's minima are plain ``min`` aggregates
-over its shingles, computed where the line is read, so only signatures are
-shuffled.  The hashes of one signature are a single 32-bit hash combined with
-different masks: each mask orders the shingles anew.
+Joins, groups and components are DataFrame work.  Shingles are hashed and
+counted in NumPy passes over whole batches of lines.  The hashes of one
+signature are a single 32-bit hash combined with different masks: each mask
+orders the shingles anew.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.columns import let
 from tallyho.llm.components import components
 from tallyho.llm.tables import SMALL_ROWS, small_side, stored
+from tallyho.llm.words import chunks, mix, text_bytes
 
 #: Rows of several numbers that are still cheap to send to every executor.
 WIDE_ROWS = SMALL_ROWS // 4
@@ -43,25 +45,77 @@ BANDS = [[(hash_ + band) % HASHES for hash_ in (0, 1, 4, 14, 16)] for band in ra
 AGREEING = 12
 _FIRST_BITS = sum(1 << (3 * i) for i in range(HASHES))
 
-_RANDOM = random.Random(5)
-_MASKS = [_RANDOM.getrandbits(32) - (1 << 31) for _ in range(HASHES)]
-
-
-def _characters(line: Column) -> Column:
-    """A line in four bytes a character, so that shingles lie at known places."""
-    return F.encode(line, "UTF-32")
-
-
-def _shingle(characters: Column, at: Column) -> Column:
-    return F.substring(characters, at * 4 + 1, F.lit(4 * SHINGLE))
-
-
-def _positions(characters: Column) -> Column:
-    return F.sequence(F.lit(0), F.greatest(F.lit(0), (F.octet_length(characters) / 4).cast("int") - SHINGLE))
-
-
-def _shingles(line: Column) -> Column:
-    return let(_characters(line), lambda c: F.transform(_positions(c), lambda i: F.xxhash64(_shingle(c, i))))
+#: Bytes of lines hashed at once; a longer line is hashed by itself.
+CHUNK_BYTES = 250_000
+
+_MASKS = np.random.default_rng(5).integers(0, 2**32, HASHES, dtype=np.uint32)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingles of some lines, repeats included, and how many each
+    has.  A line of fewer characters is one shingle, an empty one too."""
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    first_bytes = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    at = first_bytes[offsets]
+    length = np.diff(at)
+    # Zeros after each line: its last shingles don't run into the next one.
+    padded = np.zeros(len(characters) + SHINGLE * len(length), np.uint64)
+    gaps = SHINGLE * np.arange(len(length))
+    padded[np.arange(len(characters)) + np.repeat(gaps, length)] = characters
+    count = np.maximum(length - SHINGLE + 1, 1)
+    starts = np.repeat(at[:-1] + gaps - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    hashes = np.zeros(len(padded) - SHINGLE + 1, np.uint64)
+    for k in range(SHINGLE):
+        hashes *= _BASE
+        hashes += padded[k:len(hashes) + k]
+    return mix(hashes[starts]), count
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``line_id`` and the hashes ``m0``, ``m1``, ... of every line."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("line"))
+        for first, last in chunks(offsets, CHUNK_BYTES):
+            shingles, count = _shingles(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
+            high, starts = (shingles >> np.uint64(32)).astype(np.uint32), np.cumsum(count) - count
+            least = [np.minimum.reduceat(high ^ mask, starts).view(np.int32) for mask in _MASKS]
+            yield pa.RecordBatch.from_arrays([batch.column("line_id").slice(first, last - first), *map(pa.array, least)],
+                                             ["line_id", *(f"m{i}" for i in range(HASHES))])
+
+
+def _distinct(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Every line's set of shingles: the line's number in the upper 16 bits,
+    48 bits of a shingle's hash below."""
+    shingles, count = _shingles(data, offsets)
+    marked = np.sort((np.repeat(np.arange(len(count), dtype=np.uint64), count) << np.uint64(48)) | (shingles >> np.uint64(16)))
+    return marked[np.concatenate([[True], marked[1:] != marked[:-1]])]
+
+
+def similar(lines: pa.Array, others: pa.Array) -> np.ndarray:
+    """Whether the Jaccard similarity of the shingle sets of each line and its
+    counterpart reaches the threshold."""
+    (data_a, at_a), (data_b, at_b) = text_bytes(lines), text_bytes(others)
+    result = np.zeros(len(lines), bool)
+    for start in range(0, len(lines), 1 << 16):
+        stop = min(start + (1 << 16), len(lines))
+        both = at_a[start:stop + 1] + at_b[start:stop + 1]
+        for first, last in chunks(both - both[0], CHUNK_BYTES):
+            first, last = first + start, last + start
+            a = _distinct(data_a[at_a[first]:at_a[last]], at_a[first:last + 1] - at_a[first])
+            b = _distinct(data_b[at_b[first]:at_b[last]], at_b[first:last + 1] - at_b[first])
+            together = np.sort(np.concatenate([a, b]))
+            common = together[1:][together[1:] == together[:-1]]
+            shared, total = (np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=last - first) for x in (common, together))
+            result[first:last] = shared >= SIMILARITY * (total - shared)
+    return result
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``a``, ``b`` of the pairs that are similar."""
+    for batch in batches:
+        if len(batch):
+            yield batch.select(["a", "b"]).filter(pa.array(similar(batch.column("line_a"), batch.column("line_b"))))
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -72,19 +126,10 @@ def _may_be_similar(a: str, b: str) -> Column:
     return F.bit_count(differing.bitwiseAND(F.lit(_FIRST_BITS))) <= HASHES - AGREEING
 
 
-def similar(a: Column, size_a: Column, b: Column, size_b: Column) -> Column:
-    """Whether the Jaccard similarity of two lines' shingle sets, of known
-    sizes, reaches the threshold.  Only sets of similar sizes are compared."""
-    alike = F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b)
-    return alike & ((1 + SIMILARITY) * F.size(F.array_union(_shingles(a), _shingles(b))) <= size_a + size_b)
-
-
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``line_id`` and the hashes ``m0``, ``m1``, ... of every distinct line."""
-    shingles = (lines.select("line_id", _characters(F.col("line")).alias("characters"))
-                .select("line_id", "characters", F.explode(_positions(F.col("characters"))).alias("at"))
-                .select("line_id", F.hash(_shingle(F.col("characters"), F.col("at"))).alias("h")))
-    return shingles.groupBy("line_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_MASKS)))
+    """``line_id`` and the hashes of every distinct line."""
+    hashes = ", ".join(f"m{i} int" for i in range(HASHES))
+    return lines.select("line_id", "line").mapInArrow(_sign, f"line_id long, {hashes}").dropDuplicates(["line_id"])
 
 
 def _banded(signatures: DataFrame) -> DataFrame:
@@ -110,7 +155,6 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """
     open_lines = candidates.withColumn("component", F.col("line_id"))
     linked, compared, centres = None, None, 1
-    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         bands = (open_lines.groupBy("band", "component").agg(F.count("*").alias("lines"), F.min("line_id").alias("first")).groupBy("band")
                  .agg(F.sum("lines").alias("lines"), F.min("first").alias("first"), F.max(F.struct("lines", "component")).alias("largest"))
@@ -125,9 +169,8 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
                  .select(F.least("line_id", "centre").alias("a"), F.greatest("line_id", "centre").alias("b")).distinct())
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "line-pairs")
         compared = pairs if compared is None else compared.union(pairs)
-        # Few bytes, much work: as many tasks as a shuffle has.
-        links = (pairs.repartition(tasks, "a").join(texts.toDF("a", "line_a", "size_a"), "a").join(texts.toDF("b", "line_b", "size_b"), "b")
-                 .filter(similar(F.col("line_a"), F.col("size_a"), F.col("line_b"), F.col("size_b"))).select("a", "b"))
+        links = (pairs.join(texts.toDF("b", "line_b"), "b").join(texts.toDF("a", "line_a"), "a")
+                 .select("a", "b", "line_a", "line_b").mapInArrow(_compare, "a long, b long"))
         linked = stored(components(links if linked is None else links.union(linked)).toDF("line_id", "component"), "linked-lines")
         unfinished = bands.filter(F.col("outside") > centres).select("band")
         if unfinished.isEmpty():
@@ -157,8 +200,7 @@ def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataF
     shared = small_side(stored(members.groupBy("band").count().filter("count > 1").select("band"), "shared-bands"), 2 * SMALL_ROWS)
     candidates = stored(members.join(shared, "band"), "candidate-lines")
     needed = small_side(stored(candidates.select("line_id").distinct(), "compared-lines"))
-    texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"])
-                   .withColumn("size", F.size(F.array_distinct(_shingles(F.col("line"))))), "compared-texts")
+    texts = stored(lines.select("line_id", "line").join(needed, "line_id", "left_semi").dropDuplicates(["line_id"]), "compared-texts")
     linked = small_side(_linked(candidates, texts))
 
     places = (lines.select("line_id", "doc_id", "row_key", "at").join(linked, "line_id", "left")

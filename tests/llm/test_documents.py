@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyho.llm.components import components
 from tallyho.llm.decontaminate import contamination
 from tallyho.llm.language_model import LogBilinear, score_texts
-from tallyho.llm.line_dedup import deduplicate_lines
+from tallyho.llm.line_dedup import deduplicate_lines, similar
 from tallyho.llm.packing import encoder, pack_documents
 from tallyho.llm.sharding import shard_documents, shard_of
 from tallyho.llm.similar_documents import one_of_each, similar_documents
@@ -185,3 +185,17 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 5)]
     found = {r[0]: r[1] for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 140)}}
+
+
+def test_line_similarity_matches_sets():
+    # Lines made up for the test, some of them empty, short or not in ASCII.
+    rng = random.Random(3)
+    lines = ["", "", "ab", "ab€", "ab€", "abcde"] + ["".join(rng.choices("abc dé€", k=rng.randrange(3, 90))) for _ in range(300)]
+    others = ["", "x", "ab", "ab€", "ab", "abcdef"] + [line[:at] + "#" * rng.randrange(3) + line[at:] for line in lines[6:] for at in [rng.randrange(len(line))]]
+
+    def shingles(line):
+        return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+
+    expected = [len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in zip(lines, others)]
+    assert similar(pa.array(lines), pa.array(others)).tolist() == expected
+    assert 50 < sum(expected) < 300
