@@ -5,7 +5,8 @@
 
 ``run`` builds a session (or joins the one ``spark-submit`` started), calls
 the job with the data folder and writes the result to ``--out`` as Parquet
-or CSV, or shows the first rows when no output is given.
+or CSV, or shows the first rows when no output is given.  Jobs that ask a
+language model also need ``--model-url`` and ``--model``.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ import argparse
 import inspect
 import sys
 
+from tallyho.operators.models import HttpChatModel
 from tallyho.plans import admissions, comments, exports, intake, labelling, preparation, requests, studies, survey
 from tallyho.streaming import feeds
 
 MODULES = [survey, studies, preparation, admissions, requests, exports, intake, comments, labelling, feeds]
 
 
-def jobs() -> dict:
-    """Every job: a public function of ``(spark, data_dir)`` in the plan modules,
-    any further parameters having defaults."""
+def jobs(first: tuple[str, ...] = ("spark", "data_dir")) -> dict:
+    """Every job: a public function of ``first`` in the plan modules, any
+    further parameters having defaults."""
     out = {}
     for mod in MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
@@ -30,12 +32,17 @@ def jobs() -> dict:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             names = [p.name for p in params]
-            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
-            if names[:2] == ["spark", "data_dir"] and rest_optional:
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[len(first):])
+            if tuple(names[:len(first)]) == first and rest_optional:
                 out[name] = fn
     return out
 
 
+def model_jobs() -> dict:
+    """The jobs that ask a language model."""
+    return jobs(("spark", "data_dir", "model"))
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="tallyho")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,9 +53,11 @@ def main(argv=None) -> int:
     run.add_argument("--out", help="where to write the result; shown on screen when absent")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--master", help="Spark master for a local run (spark-submit sets its own)")
+    run.add_argument("--model-url", help="chat endpoint (OpenAI-compatible) for the jobs that ask a language model")
+    run.add_argument("--model", help="name of the model there")
     args = parser.parse_args(argv)
 
-    table = jobs()
+    table = jobs() | model_jobs()
     if args.command == "list":
         for name in sorted(table):
             doc = (inspect.getdoc(table[name]) or "").splitlines()
@@ -57,9 +66,15 @@ def main(argv=None) -> int:
     if args.job not in table:
         print(f"unknown job {args.job!r}; see 'python -m tallyho list'", file=sys.stderr)
         return 2
+    more = {}
+    if args.job in model_jobs():
+        if not (args.model_url and args.model):
+            print(f"{args.job} asks a language model: give --model-url and --model", file=sys.stderr)
+            return 2
+        more["model"] = HttpChatModel(args.model_url, args.model)
     from tallyho.session import build_session
     spark = build_session(args.master) if args.master else build_session()
-    result = table[args.job](spark, args.data_dir)
+    result = table[args.job](spark, args.data_dir, **more)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

@@ -20,7 +20,6 @@ Two models ship with the package:
 from __future__ import annotations
 
 import json
-import re
 import time
 from dataclasses import dataclass
 from typing import Iterator
@@ -87,8 +86,16 @@ class Reply:
     model: str | None = None
 
 
+#: Statuses below 500 after which the same request may succeed: timeout, too many requests.
+PASSING_ERRORS = (408, 429)
+
+
 class HttpChatModel:
-    """Client for an OpenAI-compatible ``/v1/chat/completions`` endpoint."""
+    """Client for an OpenAI-compatible ``/v1/chat/completions`` endpoint.
+
+    A failed connection or a busy server counts as a missing reply, which may be
+    asked for again.  A request that the server refuses stops the job.
+    """
 
     def __init__(self, url: str, model: str, timeout_s: float = 120.0, json_schema: dict | None = None):
         self.url = url
@@ -100,6 +107,7 @@ class HttpChatModel:
         return self
 
     def complete(self, prompt: str, temperature: float) -> Reply:
+        import urllib.error
         import urllib.request
         request = {"model": self.model, "temperature": temperature,
                    "messages": [{"role": "user", "content": prompt}]}
@@ -112,7 +120,11 @@ class HttpChatModel:
         try:
             with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
                 data = json.loads(resp.read().decode("utf-8"))
-        except Exception:
+        except urllib.error.HTTPError as e:
+            if e.code < 500 and e.code not in PASSING_ERRORS:
+                raise  # a wrong address, model name or key fails for every comment
+            return Reply(None)
+        except (OSError, ValueError):
             return Reply(None)
         usage = data.get("usage") or {}
         choices = data.get("choices") or [{}]
@@ -120,73 +132,15 @@ class HttpChatModel:
         return Reply(text, usage.get("prompt_tokens"), usage.get("completion_tokens"), data.get("model"))
 
 
-_WORD = re.compile(r"[^\W\d_]+", re.UNICODE)
-
-
-class KeywordModel:
-    """Deterministic rule-based stand-in for a language model.
-
-    Labelling prompts: a topic is coded when a word of its title or
-    description (four letters or more) occurs in the comment.  Topic
-    prompts: the most frequent words of the comments become topics.
-    """
-
-    name = "keyword-rules"
-
-    def open(self) -> "KeywordModel":
-        return self
-
-    @staticmethod
-    def _section(prompt: str, head: str, stops: tuple[str, ...]) -> str:
-        start = prompt.find(head)
-        if start < 0:
-            return ""
-        start += len(head)
-        end = len(prompt)
-        for s in stops:
-            i = prompt.find(s, start)
-            if i >= 0:
-                end = min(end, i)
-        return prompt[start:end]
-
-    def complete(self, prompt: str, temperature: float) -> Reply:
-        n_words = len(prompt.split())
-        if "COMMENT:\n" in prompt:
-            topics = self._section(prompt, "TOPICS:\n", ("COMMENT:\n",))
-            comment = self._section(prompt, "COMMENT:\n", ("\nAnswer with",)).lower()
-            words = set(_WORD.findall(comment))
-            codes = []
-            for line in topics.splitlines():
-                if not line.startswith("- "):
-                    continue
-                title, _, desc = line[2:].partition(": ")
-                keys = {w for w in _WORD.findall((title + " " + desc).lower()) if len(w) >= 4}
-                if keys & words:
-                    codes.append(title)
-            text = json.dumps({"coding": codes})
-        else:
-            body = self._section(prompt, "COMMENTS:\n", ("\nAnswer with",))
-            if not body:  # a merge or a final list: the titles of all topics listed
-                lists = (self._section(prompt, "BASELINE:\n", ("\nAnswer with",))
-                         or self._section(prompt, "TOPICS:\n", ("\nAnswer with",)))
-                body = "\n".join(line[2:].partition(": ")[0] for line in lists.splitlines() if line.startswith("- "))
-            goal = int((re.search(r"at most (\d+)", prompt) or re.search(r"up to (\d+)", prompt)
-                        or [None, "8"])[1])
-            counts: dict[str, int] = {}
-            for w in _WORD.findall(body.lower()):
-                if len(w) >= 5 and w not in ("title", "description"):
-                    counts[w] = counts.get(w, 0) + 1
-            top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:goal]
-            text = json.dumps({"topics": [{"title": w.capitalize(), "description": f"Mentions of {w}"}
-                                          for w, _ in top]})
-        return Reply(text, n_words, len(text.split()), self.name)
-
-
 # ---------------------------------------------------------------------------
 # Reply checks (the same rules as the Spark-side log analysis)
 # ---------------------------------------------------------------------------
 
-_DECODER = json.JSONDecoder()
+def _refuse(constant: str):
+    raise ValueError(f"{constant} isn't JSON")
+
+
+_DECODER = json.JSONDecoder(parse_constant=_refuse)
 
 
 def first_object(text: str | None):
@@ -208,7 +162,7 @@ def codes_if_valid(text: str | None, titles: set[str]) -> list[str] | None:
     obj = first_object(text)
     if obj is None:
         return None
-    codes = obj.get("coding", [])
+    codes = [] if obj.get("coding") is None else obj["coding"]
     if not isinstance(codes, list) or not all(isinstance(c, str) for c in codes):
         return None
     return codes if all(c in titles for c in codes) else None
@@ -364,9 +318,9 @@ def merge_topic_lists(steps: DataFrame, model, topic_goal: int = 18, temperature
 
     Each round groups neighbouring nodes (``node // 2``) and asks the model
     to merge each pair; a merge must give 1 to ``topic_goal`` topics and is
-    retried hotter until the temperature passes the cap, after which the
-    earlier lists are kept concatenated.  Every group holds two bounded
-    lists, never the comments.  When the last list still holds more than
+    retried hotter until the temperature passes the cap, after which both
+    lists stay as one, each title once, for the next round to merge.  A group
+    holds two topic lists, never the comments.  When the last list still holds more than
     ``topic_goal`` topics it is condensed once more (kept as it is if that
     fails).  Returns the steps of every round.
     """
@@ -392,7 +346,7 @@ def merge_topic_lists(steps: DataFrame, model, topic_goal: int = 18, temperature
                     result = topics_if_valid(client.complete(prompt, temp).text, topic_goal)
                     temp = round(temp + temp_increase, 10)
             ok = result is not None or not new
-            merged = result if result is not None else baseline or new
+            merged = result if result is not None else list({t["title"]: t for t in new + baseline}.values())
             node = int(pdf["node"].iloc[0]) // 2
             return pd.DataFrame([(node, f"merge level {level} node {node}", ok, merged)],
                                 columns=["node", "source", "success", "topics"])

@@ -4,9 +4,7 @@ Open-ended answers are numbered, cut into prompt batches, coded against a
 topic frame by a language model and audited.  The log-analysis jobs
 (``parse_replies`` ... ``upsert_label_log``) read the stored reply log; the
 model jobs (``model_replies``, ``code_comments``, ``discover_topics``) call
-a model on the executors.  Without a model argument they use
-:class:`~tallyho.operators.models.KeywordModel`, a deterministic rule-based
-stand-in, so the pipelines run end to end without a model server.
+the model they are given on the executors.
 
 Scale: everything is keyed by ``comment_id``.  A comment has a handful of
 logged attempts, so per-comment groups stay small however large the log
@@ -455,10 +453,9 @@ def build_label_prompts(spark: SparkSession, data_dir: str, size: int = BATCH_SI
     return label.unionByName(propose).unionByName(condense)
 
 
-def model_replies(spark: SparkSession, data_dir: str, model=None, partitions: int | None = None) -> DataFrame:
+def model_replies(spark: SparkSession, data_dir: str, model, partitions: int | None = None) -> DataFrame:
     """The model's reply to every comment's labelling prompt, with token
     counts and model name; one client per partition."""
-    model = model or models.KeywordModel()
     prompts = label_prompts(read_table(spark, data_dir, "comments"), read_table(spark, data_dir, "topics"))
     out = models.model_replies(prompts, model, partitions=partitions)
     return out.select("comment_id", "question", "prompt", "reply", "prompt_tokens", "completion_tokens", "model")
@@ -481,7 +478,7 @@ def newest_labels(stored: DataFrame) -> DataFrame:
     return best.select("comment_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def code_comments(spark: SparkSession, data_dir: str, model=None, out_dir: str | None = None,
+def code_comments(spark: SparkSession, data_dir: str, model, out_dir: str | None = None,
                   partitions: int | None = None) -> DataFrame:
     """Code every comment with zero or more topics, retrying at a rising
     temperature, and store the labelling results, the coded rows and the
@@ -495,7 +492,6 @@ def code_comments(spark: SparkSession, data_dir: str, model=None, out_dir: str |
     newest result wins.  Returns the label log with each comment's codes.
     """
     from tallyho.session import new_work_dir
-    model = model or models.KeywordModel()
     comments = read_table(spark, data_dir, "comments")
     topics = read_table(spark, data_dir, "topics")
     titles = [r["title"] for r in clean_topics(topics).select("title").collect()]  # small fixed frame
@@ -526,7 +522,7 @@ def code_comments(spark: SparkSession, data_dir: str, model=None, out_dir: str |
 TOPIC_LOG_SCHEMA = ["step", "source", "success", "position", "title", "description"]
 
 
-def discover_topics(spark: SparkSession, data_dir: str, model=None, size: int = BATCH_SIZE,
+def discover_topics(spark: SparkSession, data_dir: str, model, size: int = BATCH_SIZE,
                     topic_goal: int = 18, batch_topics_max: int = 8) -> DataFrame:
     """Propose topics per comment batch, merge them pairwise towards
     ``topic_goal`` and log every step: ``(step, source, success, position,
@@ -539,7 +535,6 @@ def discover_topics(spark: SparkSession, data_dir: str, model=None, size: int =
     """
     from tallyho.session import shared_dir
     shared_dir(spark)  # proposals and merge rounds are checkpointed there
-    model = model or models.KeywordModel()
     batches = batch_comments(spark, data_dir, size)
     proposals = models.propose_topics(batches, model, batch_topics_max=batch_topics_max)
     proposals = proposals.checkpoint()

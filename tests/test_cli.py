@@ -9,7 +9,7 @@ from tallyho.plans import survey
 def test_list_names_every_job(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
-    for name in ["crosstab_report", "reports_by_area", "tidy_cube_export", "coded_rows", "stream_survey_freq"]:
+    for name in ["crosstab_report", "reports_by_area", "tidy_cube_export", "coded_rows", "code_comments", "stream_survey_freq"]:
         assert f"{name}:" in out
     assert len(jobs()) >= 80
 
@@ -20,6 +20,7 @@ def test_run_writes_the_result(spark, small_dir, scratch_dir):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(tuple(r) for r in survey.freq_table(spark, small_dir).collect())
     assert main(["run", "no_such_job", "--data-dir", small_dir]) == 2
+    assert main(["run", "code_comments", "--data-dir", small_dir]) == 2  # no model named
 
 
 def test_shared_folder_comes_from_the_session(spark):

@@ -4,6 +4,7 @@ label-log merge, against brute-force Python versions and hand-worked cases."""
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pytest
@@ -73,6 +74,28 @@ class ScriptedModel:
         return models.Reply(replies[min(i, len(replies) - 1)], 10, 3, self.name)
 
 
+class WordModel:
+    """Codes a comment with the topics whose first word it holds, and makes topics of
+    the words or topics that a prompt lists (made up for the test)."""
+
+    def __init__(self, merges=True):
+        self.merges = merges
+
+    def open(self):
+        return self
+
+    def complete(self, prompt, temperature):
+        listed = re.findall(r"^- ([^:\n]*):", prompt, re.M)
+        if "COMMENT:\n" in prompt:
+            comment = prompt.rsplit("COMMENT:\n", 1)[1].lower()
+            return models.Reply(json.dumps({"coding": [t for t in listed if t.split()[0].lower() in comment]}), model="words")
+        if "BASELINE:\n" in prompt and not self.merges:
+            return models.Reply(None)
+        goal = int(re.search(r"(?:at most|up to) (\d+)", prompt)[1])
+        names = listed or re.findall(r"[a-z]{5,}", prompt.split("COMMENTS:\n", 1)[1])
+        return models.Reply(json.dumps({"topics": list(dict.fromkeys(names))[:goal]}))
+
+
 def test_label_comments_retry_cases(spark):
     script = {
         "c1": ['Sure: {"coding":["Food","Parking"]} done'],
@@ -166,7 +189,7 @@ def test_fill_down_and_take_until_blank(spark):
 
 
 def test_code_comments_with_rule_model(spark, small_dir, scratch_dir):
-    log = comments.code_comments(spark, small_dir, out_dir=f"{scratch_dir}/coding")
+    log = comments.code_comments(spark, small_dir, WordModel(), out_dir=f"{scratch_dir}/coding")
     titles = {r["title"] for r in comments.load_topics(spark, small_dir).collect()}
     n_comments = spark.read.parquet(f"{small_dir}/comments.parquet").count()
     rows = log.collect()
@@ -178,7 +201,7 @@ def test_code_comments_with_rule_model(spark, small_dir, scratch_dir):
 
 
 def test_discover_topics_logs_every_step(spark, small_dir):
-    log = comments.discover_topics(spark, small_dir, size=40, topic_goal=6).collect()
+    log = comments.discover_topics(spark, small_dir, WordModel(), size=40, topic_goal=6).collect()
     steps = {r["step"] for r in log}
     final = [r for r in log if r["step"] == max(steps)]
     assert 0 in steps and final and all(r["title"] for r in final if r["success"])
@@ -224,13 +247,29 @@ def test_prompts_filled_in_spark_equal_python_formatting(spark):
 
 
 def test_discover_topics_condenses_an_oversized_final_list(spark, small_dir):
-    log = comments.discover_topics(spark, small_dir, size=10000, topic_goal=3, batch_topics_max=8).collect()
+    log = comments.discover_topics(spark, small_dir, WordModel(), size=10000, topic_goal=3, batch_topics_max=8).collect()
     last = max(r["step"] for r in log)
     final = [r for r in log if r["step"] == last]
     assert {r["source"] for r in final} == {"condense final list"}
     assert all(r["success"] for r in final) and len(final) <= 3
 
 
+def test_a_failed_merge_keeps_both_lists(spark):
+    # Topic lists made up for the test.
+    steps = spark.createDataFrame([(i, f"batch {i}", True, [(f"T{i}", ""), ("Shared", "")]) for i in range(5)], models.TOPIC_STEP_SCHEMA)
+    last = models.merge_topic_lists(steps, WordModel(merges=False), topic_goal=18)[-1].collect()
+    assert len(last) == 1 and sorted(t["title"] for t in last[0]["topics"]) == ["Shared", "T0", "T1", "T2", "T3", "T4"]
+
+
+def test_model_and_log_judge_replies_alike(spark):
+    # Replies made up for the test.
+    replies = ['{"coding": null}', '{"coding": ["Food"]}', '{"coding": [null]}', '{"coding": "Food"}', "{'coding': ['Food']}", '{"a": NaN}', "{}", "", None]
+    rows = spark.createDataFrame(list(enumerate(replies)), "i int, reply string")
+    status, codes = coding.parse_reply_columns(F.col("reply"))
+    judged = coding.validate(rows.select("i", status.alias("status"), codes.alias("codes")), F.array(F.lit("Food")))
+    assert [r["valid"] for r in judged.orderBy("i").collect()] == [models.codes_if_valid(r, {"Food"}) is not None for r in replies]
+
+
 def test_label_summary(spark):
     log = spark.createDataFrame([(1, True, 2.0, 10, 3), (2, False, 4.0, 0, 0), (3, True, 1.0, 8, 2)],
                                 "comment_id long, success boolean, duration_s double, prompt_tokens long, "

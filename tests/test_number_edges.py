@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tallyho.functions.numbers import percent_label, whole_number
 from tallyho.operators.coding import validate
-from tallyho.operators.models import MERGE_TEMPLATE, KeywordModel
 from tallyho.operators.stats import cell_flags, chi_square_test, histogram_by_group
 
 
@@ -34,10 +33,3 @@ def test_a_value_on_an_edge_opens_its_bin(spark):
 def test_a_null_code_is_not_a_topic(spark):
     parsed = spark.createDataFrame([("ok", [None]), ("ok", ["Food"])], "status string, codes array<string>")
     assert [r["valid"] for r in validate(parsed, F.array(F.lit("Food"))).collect()] == [False, True]
-
-
-def test_merging_topics_sees_both_lists():
-    # Topic lists made up for the test.
-    prompt = MERGE_TEMPLATE.format(goal=3, baseline="- Parking: Mentions of parking", topics="- Housing: Mentions of housing")
-    reply = KeywordModel().complete(prompt, 0.0).text
-    assert "Parking" in reply and "Housing" in reply and '"Mentions"' not in reply

@@ -13,7 +13,7 @@ import pytest
 from tallyho.__main__ import jobs
 
 PYTHON_ALLOWED = {"chi_square", "cell_significance", "crosstab_report", "banner_crosstabs",
-                  "model_replies", "stream_coded_rows", "crosstab_multi_significance"}
+                  "stream_coded_rows", "crosstab_multi_significance"}
 ARROW_NODES = ("ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "FlatMapGroupsInPandasWithState")
 
 
