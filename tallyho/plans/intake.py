@@ -19,10 +19,12 @@ from tallyho.functions.text import trim_ws
 from tallyho.session import materialize, new_work_dir
 from tallyho.sources.tables import read_table
 from tallyho.sources.workbooks import UNREADABLE, value_rows
-from tallyho.sources.writers import replace_table, write_json
+from tallyho.sources.writers import append_table, replace_table, write_json
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 COMMENT_SCHEMA = "case bigint, path string, record bigint, encoding string, text string"
+RECORD_SCHEMA = "path string, record bigint, encoding string, text string"
+LISTING_SCHEMA = "version int, path string, length bigint, modificationTime timestamp"
 
 
 # ---------------------------------------------------------------------------
@@ -121,12 +123,66 @@ def load_comment_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     files = read_table(spark, data_dir, "comment_files").select("path", "content")
     records = materialize(files.mapInPandas(
-        _decode_comments, "path string, record bigint, encoding string, text string"))
+        _decode_comments, RECORD_SCHEMA))
     path = out_dir or new_work_dir(spark, "comment-files")
     write_json(numbered_records(records).select("case", "path", "record", "encoding", "text"), path)
     return spark.read.schema(COMMENT_SCHEMA).option("encoding", "UTF-8").json(path)
 
 
+def _last_listing(spark: SparkSession, store: str) -> tuple[int, DataFrame]:
+    """The number and the files of the listing stored last; 0 and none at first."""
+    # An empty append makes the folder, so that it can be read.
+    append_table(spark.createDataFrame([], LISTING_SCHEMA), f"{store}/files")
+    listings = spark.read.schema(LISTING_SCHEMA).parquet(f"{store}/files")
+    version = listings.agg(F.max("version")).first()[0] or 0
+    return version, listings.filter(F.col("version") == version).drop("version")
+
+
+def file_changes(files: DataFrame, store: str) -> DataFrame:
+    """``path`` and ``change`` of every file in the folder or in the listing that
+    :func:`refresh_comments` stored last: ``new``, ``vanished``, ``changed`` (another
+    size or time of change) or ``same``.  No file is opened.
+    """
+    state = lambda name: F.struct("length", "modificationTime").alias(name)
+    found = files.select("path", state("found"))
+    known = _last_listing(files.sparkSession, store)[1].select("path", state("known"))
+    change = (F.when(F.col("known").isNull(), "new").when(F.col("found").isNull(), "vanished")
+              .when(F.col("known") != F.col("found"), "changed").otherwise("same"))
+    return found.join(known, "path", "full").select("path", change.alias("change"))
+
+
+def refresh_comments(files: DataFrame, store: str) -> DataFrame:
+    """Bring the comment list in ``store`` up to date with a folder of exports.
+
+    ``files`` has the columns of Spark's ``binaryFile`` source.  Only files changed
+    since the earliest new or changed one are opened; comments of other files are
+    taken from the stored list.  The new list is stored beside the earlier ones and
+    its listing last, so a run that stops half-way is done again by the next.
+    Without changes nothing is written.
+    """
+    spark = files.sparkSession
+    version, _ = _last_listing(spark, store)
+    saved = lambda number: spark.read.schema(COMMENT_SCHEMA).option("encoding", "UTF-8").json(f"{store}/comments/version={number}")
+    listing = materialize(files.select("path", "length", "modificationTime"))
+    changes = materialize(file_changes(listing, store).filter("change != 'same'"))
+    if version and changes.isEmpty():
+        return saved(version)
+
+    arrived = changes.filter("change != 'vanished'").select("path")
+    since = listing.join(arrived, "path", "left_semi").agg(F.min("modificationTime")).first()[0]
+    records = spark.createDataFrame([], RECORD_SCHEMA)
+    if since is not None:
+        # The source skips older files by this filter, before it reads their content.
+        opened = files.filter(F.col("modificationTime") >= F.lit(since)).select("path", "content").join(arrived, "path", "left_semi")
+        records = opened.mapInPandas(_decode_comments, RECORD_SCHEMA)
+    if version:
+        records = records.union(saved(version).join(changes, "path", "left_anti").select("path", "record", "encoding", "text"))
+    version += 1
+    write_json(numbered_records(materialize(records)).select("case", "path", "record", "encoding", "text"), f"{store}/comments/version={version}")
+    append_table(listing.select(F.lit(version).alias("version"), "path", "length", "modificationTime"), f"{store}/files")
+    return saved(version)
+
+
 def topic_lists(files: DataFrame) -> DataFrame:
     """``path`` and ``topics``, the elements of each file's list as JSON values.
 

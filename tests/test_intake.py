@@ -39,6 +39,26 @@ def test_comment_list_of_mixed_encodings(spark, scratch_dir):
         (4, "b.csv", 3, "UTF-8", "NA"), (5, "c.csv", 1, "UTF-8", "café")]
 
 
+def test_refreshed_comment_list(spark, scratch_dir, tmp_path):
+    # Comment exports made up for the test.
+    def refresh():
+        files = spark.read.format("binaryFile").load(str(tmp_path))
+        changes = {r["path"][-5:]: r["change"] for r in intake.file_changes(files, scratch_dir).collect()}
+        return changes, [(r["case"], r["path"][-5:], r["text"]) for r in intake.refresh_comments(files, scratch_dir).orderBy("case").collect()]
+
+    (tmp_path / "a.csv").write_text("Text\none\ntwo\n")
+    (tmp_path / "c.csv").write_text("Text\nthree\n")
+    assert refresh() == ({"a.csv": "new", "c.csv": "new"}, [(1, "a.csv", "one"), (2, "a.csv", "two"), (3, "c.csv", "three")])
+    (tmp_path / "b.csv").write_text("Text\nfour\n")
+    (tmp_path / "a.csv").write_text("Text\nfive\n")
+    then = [(1, "a.csv", "five"), (2, "b.csv", "four"), (3, "c.csv", "three")]
+    assert refresh() == ({"a.csv": "changed", "b.csv": "new", "c.csv": "same"}, then)
+    assert refresh() == ({"a.csv": "same", "b.csv": "same", "c.csv": "same"}, then)
+    assert not (tmp_path / scratch_dir / "comments" / "version=3").exists()
+    (tmp_path / "a.csv").unlink()
+    assert refresh() == ({"a.csv": "vanished", "b.csv": "same", "c.csv": "same"}, [(1, "b.csv", "four"), (2, "c.csv", "three")])
+
+
 def test_comment_file_without_the_column():
     with pytest.raises(ValueError, match="Text"):
         intake.comment_records(b"Question\r\nQ30\r\n")
