@@ -79,16 +79,19 @@ def auto_recode_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dummy_code(df: DataFrame, key: str, options: Column, option_name: str = "option",
-               flag_name: str = "chosen") -> DataFrame:
+               flag_name: str = "chosen", observed: DataFrame | None = None) -> DataFrame:
     """Long dummy coding: one ``(key, option, chosen)`` row per row and option.
 
     The option list is every option observed anywhere; it is gathered by a
     scalar subquery (a set of distinct answer labels, never data-sized) so
     each row expands locally with no join.  ``chosen`` is NULL when the cell
     is NULL, 1 when the option is among the row's options, else 0.
+
+    ``observed`` are rows with the same options that are cheaper to read, such
+    as those ``df`` is derived from.
     """
     rows = df.select(F.col(key), options.alias("_opts"))
-    levels = rows.select(F.explode("_opts").alias("_o")).agg(
+    levels = (observed or df).select(F.explode(options).alias("_o")).agg(
         F.array_sort(F.collect_set("_o")).alias("_levels"))
     expanded = rows.withColumn("_levels", levels.scalar()) \
                    .select(key, "_opts", F.explode("_levels").alias(option_name))

@@ -10,9 +10,8 @@ Scale notes
 * The p-value needs the regularized upper incomplete gamma function, which
   Spark SQL lacks; it runs in a vectorised ``pandas_udf`` over one row per
   table.
-* Histograms and summaries are single grouped aggregates; quantiles use
-  Spark's exact ``percentile`` (memory bounded by distinct values) or
-  ``percentile_approx`` with a stated rank error.
+* Histograms are single grouped aggregates.  Quantiles are exact, from counts
+  per value added up in ranges, or ``percentile_approx`` with a stated rank error.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyho.operators.scans import in_slices, running_sum
 from tallyho.operators.tabulate import share
 from tallyho.session import materialize
 
@@ -49,6 +49,8 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * 1e-16:
                 break
+        else:
+            raise ArithmeticError(f"the series for Q({a}, {x}) doesn't converge")
         return max(0.0, 1.0 - total * math.exp(log_front))
     # Modified Lentz evaluation of the continued fraction.
     tiny = 1e-300
@@ -66,8 +68,10 @@ def _upper_gamma_regularized(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"the fraction for Q({a}, {x}) doesn't converge")
     return min(1.0, math.exp(log_front) * h)
 
 
@@ -300,17 +304,28 @@ def histogram_by_group(df: DataFrame, value: str, group: str, width: float = 1.0
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Five-number summary and mean of numeric columns, one row per column.
 
-    Quantiles interpolate linearly between order statistics at position
-    ``1 + p(n - 1)`` (Spark's exact ``percentile``, whose memory is bounded by
-    the number of distinct values).  One unpivot, one aggregate.
+    Quantiles are exact and interpolate linearly between order statistics at
+    position ``1 + p(n - 1)``.  Equal values are counted first.  The counts are
+    added up in ranges of the values, so no task holds all distinct values of a
+    column.
     """
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]) \
              .unpivot([], list(columns), "column_name", "_v").filter(F.col("_v").isNotNull())
-    agg = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("_v").alias("min"),
-        F.percentile("_v", 0.25).alias("q1"), F.percentile("_v", 0.5).alias("median"),
-        F.avg("_v").alias("mean"), F.percentile("_v", 0.75).alias("q3"), F.max("_v").alias("max"))
-    return agg.withColumn("mean_rounded", F.bround("mean", 0))
+    order = ["column_name", "_v"]
+    counts = in_slices(long.groupBy(*order).agg(F.count(F.lit(1)).alias("_n")), order)
+    totals = counts.groupBy("column_name").agg(
+        F.sum("_n").alias("n"), F.min("_v").alias("min"), (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"), F.max("_v").alias("max"))
+    upto = running_sum(counts, "_n", ["_v"], "_upto", by=["column_name"]).join(F.broadcast(totals), "column_name")
+    found, quantiles = [], []
+    for name, share in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        place = share * (F.col("n") - 1)
+        found += [F.min(F.when(F.col("_upto") > at, F.col("_v"))).alias(f"_{name}_{side}")
+                  for side, at in (("low", F.floor(place)), ("high", F.ceil(place)))]
+        low, high, part = F.col(f"_{name}_low"), F.col(f"_{name}_high"), place - F.floor(place)
+        quantiles.append(F.when(low == high, low).otherwise(low * (1 - part) + high * part).alias(name))
+    q1, median, q3 = quantiles
+    out = upto.groupBy("column_name", "n", "min", "mean", "max").agg(*found)
+    return out.select("column_name", "n", "min", q1, median, "mean", q3, "max", F.bround("mean", 0).alias("mean_rounded"))
 
 
 def approx_quartiles(df: DataFrame, value: str, group: str, accuracy: int = 10_000) -> DataFrame:

@@ -204,7 +204,7 @@ def coded_rows(spark: SparkSession, data_dir: str, out_path: str | None = None)
     header once.
     """
     from tallyho.session import new_work_dir
-    rows = coded_rows_table(spark, data_dir)
+    rows = materialize(coded_rows_table(spark, data_dir))
     write_under_one_header(rows, out_path or new_work_dir(spark, "coded-rows"))
     return rows
 

@@ -65,7 +65,7 @@ def crawl_evaluation_workbooks(spark: SparkSession, data_dir: str, out_dir: str
     """Harvest every evaluation workbook into one table and write it as one
     delimited file with a header (the harvest itself runs in parallel)."""
     from tallyho.session import new_work_dir
-    rows = harvest_evaluations(_grids(spark, data_dir, "evaluations"))
+    rows = materialize(harvest_evaluations(_grids(spark, data_dir, "evaluations")))
     write_delimited(rows, out_dir or new_work_dir(spark, "evaluation-comments"), single_file=True)
     return rows
 

@@ -158,8 +158,8 @@ from o join k using (campus) group by o.campus, o.option, k.cases
 
 def multi_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 dummy of every observed option for every submission (NULL when unanswered)."""
-    s = submissions(spark, data_dir)
-    return dummy_code(s, "resp_id", split_options("q2"))
+    # Copies of a submission add no options, so the list needs no de-duplication.
+    return dummy_code(submissions(spark, data_dir), "resp_id", split_options("q2"), observed=read_table(spark, data_dir, "responses"))
 
 
 MULTI_CODE_SQL = f"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyho.operators.scans import fill_down, in_slices, row_number, running_sum
+from tallyho.operators.stats import describe_numeric
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +51,16 @@ def test_empty_and_single_row_tables(spark):
     assert row_number(fill_down(empty, ["v"], ["id"]), ["id"], "no").count() == 0
     one = in_slices(spark.range(1).withColumn("v", F.lit(None).cast("string")), ["id"])
     assert [tuple(r) for r in row_number(fill_down(one, ["v"], ["id"]), ["id"], "no").select("v", "no").collect()] == [(None, 1)]
+
+
+def test_quantiles_of_continuous_columns(spark):
+    # Random values made up for the test; "same" holds one value only, "few" a single row, "none" no value.
+    rng = np.random.default_rng(4)
+    rows = [(float(a), float(b), 7.0, 1.5 if i == 0 else None, None) for i, (a, b) in enumerate(zip(rng.normal(size=3001), rng.integers(0, 5, 3001)))]
+    got = {r["column_name"]: r for r in describe_numeric(spark.createDataFrame(rows, "x double, y double, same double, few double, none double"),
+                                                         ["x", "y", "same", "few", "none"]).collect()}
+    assert set(got) == {"x", "y", "same", "few"}
+    for at, name in enumerate(["x", "y", "same", "few"]):
+        values = [r[at] for r in rows if r[at] is not None]
+        expected = [len(values), min(values), *np.quantile(values, [0.25, 0.5, 0.75]), np.mean(values), max(values)]
+        assert np.allclose([got[name][c] for c in ("n", "min", "q1", "median", "q3", "mean", "max")], expected)
