@@ -38,19 +38,11 @@ from tallyho.operators import coding
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
-                 file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (names matching ``file_glob``) as a stream."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table file ``<data_dir>/<name>.parquet`` read as a stream."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    return stream_files(spark, data_dir, schema, f"{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, one file or a folder of them, read as a stream."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    # A stream takes a single file only from a pattern that matches it.
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path.removesuffix("parquet") + "{parquet}")
 
 
 def _batch_writer(path: str, transform):
@@ -299,4 +291,4 @@ def stream_coded_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     comments = read_table(spark, data_dir, "comments")
     _run_to_end(lambda: start_coded_rows(stream_table(spark, data_dir, "replies"), titles, comments,
                                         f"{base}/rows", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/rows").select("comment_id", "comment", "code")
+    return spark.read.schema("comment_id long, comment string, code string").parquet(f"{base}/rows")

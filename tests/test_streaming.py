@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyho.operators import coding
@@ -120,6 +121,17 @@ def test_streaming_jobs_match_batch_jobs(spark, small_dir):
         sorted(tuple(r) for r in comments.coded_rows_table(spark, small_dir).collect())
 
 
+@pytest.mark.parametrize("rows", [0, None])
+def test_streaming_jobs_read_tables_of_many_files(spark, small_dir, scratch_dir, rows):
+    for name in ("activity", "responses", "replies", "topics", "comments"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (table if rows is None else table.limit(rows)).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    expected = comments.coded_rows_table(spark, scratch_dir)
+    assert sorted(map(tuple, feeds.stream_coded_rows(spark, scratch_dir).collect())) == sorted(map(tuple, expected.collect()))
+    for job in (feeds.stream_registration_counts, feeds.stream_survey_freq):
+        assert job(spark, scratch_dir).count() == (job(spark, small_dir).count() if rows is None else 0)
+
+
 def test_bounded_lateness_gives_the_same_counts_within_the_bound(spark, scratch_dir):
     landing, store, cp = f"{scratch_dir}/in", f"{scratch_dir}/store", f"{scratch_dir}/cp"
     schema = spark.createDataFrame([], ACTIVITY).schema
