@@ -1,9 +1,10 @@
 """Cohort reports asked for in a parameter table.
 
 Every row of the table asks for one report and brings its own area, college,
-term and years.  All reports come out of one scan of the feed: the parameters
-travel with the cohort's members, and an activity row joins the reports whose
-limits it meets.  Requests with equal parameters are computed once.
+term and years.  All reports come out of one scan of the feed.  Applicants and
+their activity are counted by area first, in groups that no request's limits
+can tell apart; only these counts are joined to the requests.  The work grows
+with the feed and with the requests, never with one times the other.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyho.operators.tabulate import attach_total, join_on_keys, share
 from tallyho.plans.admissions import TOP_K, is_application, is_first_level_registration, smallest_titles
-from tallyho.session import materialize, new_work_dir
+from tallyho.session import new_work_dir, stored
 from tallyho.sources.tables import read_table
 from tallyho.sources.writers import replace_table
 
@@ -36,30 +37,52 @@ def requested_sections(requests: DataFrame, schools: DataFrame, schooling: DataF
     the college report's.  Headline figures always appear, 0 if nothing matches.
     """
     asked = with_limits(requests)
-    reports = materialize(asked.groupBy(*LIMITS).agg(F.min("request_id").alias("report")))
-    of_college = F.col("college").isNotNull()
-    records = schooling.distinct().join(schools.select("mident", F.col("city").alias("area")).join(reports, "area"), F.col("mident_code") == F.col("mident"))
-    records = materialize(records.select("report", *LIMITS[1:], "mident", "applicant_id"))
-
-    members = records.select("report", F.col("college").alias("of"), F.col("term").alias("in_term"), "years", "applicant_id").distinct()
-    within = ((F.col("in_term").isNull() | (F.col("term") == F.col("in_term")))
-              & (F.col("years").isNull() | F.array_contains("years", F.col("app_cycle")))
-              & (F.col("of").isNull() | (F.col("college_name") == F.col("of"))))
+    reports = stored(asked.groupBy(*LIMITS).agg(F.min("request_id").alias("report")), "reports")
+    limits = reports.select("report", "area", F.col("college").alias("of"), F.col("term").alias("in_term"), "years")
+    within = lambda season: ((F.col("in_term").isNull() | (season["term"] == F.col("in_term")))
+                             & (F.col("years").isNull() | F.array_contains("years", season["app_cycle"])))
+
+    places = schools.select("mident", F.col("city").alias("area")).join(reports.select("area").distinct(), "area")
+    records = stored(schooling.distinct().join(places, F.col("mident_code") == F.col("mident")).select("area", "mident", "applicant_id"), "area-records")
+    members = records.filter("applicant_id is not null").select("area", "applicant_id").distinct()
     stage = F.when(is_application(), "app").when(is_first_level_registration(), "reg")
-    events = materialize(activity.join(members, "applicant_id").filter(within).select("report", "of", *activity.columns).distinct()
-                         .select("report", F.col("of").alias("college"), stage.alias("stage"), "college_name", "mcu_code", "app_cycle", "applicant_id")
-                         .filter(F.col("stage").isNotNull() | of_college))
-    # A college report is about those who dealt with the college at all.
-    there = events.filter(of_college).select("report", "applicant_id").distinct()
-    records = materialize(records.filter(~of_college).unionByName(records.filter(of_college).join(there, ["report", "applicant_id"], "left_semi"), True))
+    # Rows are dealt by applicant once, for dropping repeated ones and for the join.
+    rows = activity.filter("applicant_id is not null").repartition("applicant_id").distinct()
+    events = stored(rows.join(members, "applicant_id").select("area", "applicant_id", stage.alias("stage"), "college_name", "mcu_code",
+                                                              F.struct("term", "app_cycle").alias("season")), "area-events")
+
+    # When each applicant dealt with a college, and when they registered there or, without a college, anywhere.
+    asked_of = limits.select("area", "of").distinct()
+    seen = (events.select("area", "applicant_id", "stage", "season", F.explode(F.array(F.lit(None).cast("string"), "college_name")).alias("of"))
+            .filter("of is not null or stage = 'reg'"))
+    seasons = lambda kept: F.sort_array(F.collect_set(F.when(kept, F.col("season"))))
+    habits = stored(seen.join(asked_of.withColumnRenamed("of", "_of").withColumnRenamed("area", "_area"),
+                              (F.col("area") == F.col("_area")) & F.col("of").eqNullSafe(F.col("_of")), "left_semi")
+                    .groupBy("area", "of", "applicant_id")
+                    .agg(seasons(F.col("of").isNotNull()).alias("active"), seasons(F.col("stage") == "reg").alias("registered")), "applicant-seasons")
+    alike = habits.groupBy("area", F.coalesce("of", F.lit("")).alias("at"), "active", "registered").agg(F.count("*").alias("n"))
+    keyed = limits.withColumn("at", F.coalesce("of", F.lit("")))
+    total = lambda kept: F.sum(F.when(kept, F.col("n")))
+    people = keyed.join(alike, ["area", "at"]).groupBy("report").agg(
+        total(F.exists("active", within)).alias("there"), total(F.exists("registered", within)).alias("registrants"))
 
-    staged = events.filter("stage is not null")
+    # A college report is about those who dealt with the college at all.
+    whole = records.groupBy("area", "mident").agg(F.count("*").alias("n")).join(limits.filter("of is null"), "area").select("report", "mident", "n")
+    partly = (records.join(habits.filter("of is not null"), ["area", "applicant_id"]).groupBy("area", F.col("of").alias("at"), "mident", "active")
+              .agg(F.count("*").alias("n")).join(keyed.filter("of is not null"), ["area", "at"]).filter(F.exists("active", within))
+              .groupBy("report", "mident").agg(F.sum("n").alias("n")))
+    by_school = stored(whole.union(partly), "report-schools")
+
+    cells = events.filter("stage is not null").groupBy("area", "stage", "season", "college_name", "mcu_code").agg(F.count("*").alias("n"))
+    staged = stored(cells.join(limits, "area").filter(within(F.col("season")) & (F.col("of").isNull() | (F.col("college_name") == F.col("of"))))
+                    .groupBy("report", "of", "stage", "college_name", "mcu_code", F.col("season.app_cycle").alias("app_cycle"))
+                    .agg(F.sum("n").alias("n")), "report-cells")
     item = lambda what, key: F.struct(F.lit(what).alias("what"), key.alias("key"))
-    items = F.array(item("colleges", F.when(~of_college, F.col("college_name"))), item("programmes", F.col("mcu_code")), item("years", F.col("app_cycle")))
-    counted = (staged.select("report", "stage", F.explode(items).alias("item"))
-               .select("report", F.concat_ws("_", "stage", "item.what").alias("section"), "item.key")
-               .unionByName(records.select("report", F.lit("schools").alias("section"), F.col("mident").alias("key")))
-               .filter("key is not null").groupBy("report", "section", "key").agg(F.count("*").alias("count")))
+    items = F.array(item("colleges", F.when(F.col("of").isNull(), F.col("college_name"))), item("programmes", F.col("mcu_code")), item("years", F.col("app_cycle")))
+    counted = (staged.select("report", "stage", "n", F.explode(items).alias("item"))
+               .select("report", F.concat_ws("_", "stage", "item.what").alias("section"), "item.key", "n")
+               .unionByName(by_school.select("report", F.lit("schools").alias("section"), F.col("mident").alias("key"), "n"))
+               .filter("key is not null").groupBy("report", "section", "key").agg(F.sum("n").alias("count")))
     order = Window.partitionBy("report", "section").orderBy(F.col("count").desc(), "key")
     yearly = F.endswith("section", F.lit("_years"))
     ranked = (attach_total(counted, "count", ["report", "section"], "total").withColumn("place", F.row_number().over(order))
@@ -69,13 +92,14 @@ def requested_sections(requests: DataFrame, schools: DataFrame, schooling: DataF
               .union(schools.select(F.lit("schools"), "mident", "school_name")))
     ranked = ranked.withColumn("kind", F.substring_index("section", "_", -1)).join(labels, ["kind", "key"], "left").drop("kind")
 
-    people = records.groupBy("report").agg(F.countDistinct("mident").alias("schools"), F.count("*").alias("prospect_records"),
-                                           F.countDistinct("applicant_id").alias("prospects"))
-    activities = staged.groupBy("report").agg(F.count(F.when(F.col("stage") == "app", 1)).alias("applications"),
-                                              F.countDistinct(F.when(F.col("stage") == "reg", F.col("applicant_id"))).alias("registrants"))
+    cohort = limits.filter("of is null").join(members.groupBy("area").agg(F.count("*").alias("all")), "area").select("report", "all")
+    of_schools = by_school.groupBy("report").agg(F.countDistinct("mident").alias("schools"), F.sum("n").alias("prospect_records"))
+    applications = staged.filter("stage = 'app'").groupBy("report").agg(F.sum("n").alias("applications"))
+    of_college = F.col("college").isNotNull()
     figures = F.array(*(F.struct(F.lit(name).alias("key"), F.coalesce(name, F.lit(0)).alias("count")) for name in AREA_HEADLINES))
     wanted = F.when(of_college, F.array(*map(F.lit, COLLEGE_HEADLINES))).otherwise(F.array(*map(F.lit, AREA_HEADLINES)))
-    headline = (reports.join(people, "report", "left").join(activities, "report", "left")
+    headline = (reports.join(people, "report", "left").join(cohort, "report", "left").join(of_schools, "report", "left").join(applications, "report", "left")
+                .withColumn("prospects", F.when(of_college, F.col("there")).otherwise(F.col("all")))
                 .select("report", wanted.alias("wanted"), F.explode(figures).alias("f")).filter(F.array_contains("wanted", F.col("f.key")))
                 .select("report", F.lit("headline").alias("section"), "f.key", "f.count"))
     found = ranked.unionByName(headline, allowMissingColumns=True)
