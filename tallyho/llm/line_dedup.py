@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import components
-from tallyho.llm.tables import SMALL_ROWS, small_side, stored
+from tallyho.llm.tables import SMALL_ROWS, in_small_batches, small_side, stored
 from tallyho.llm.words import chunks, mix, text_bytes
 
 #: Rows of several numbers that are still cheap to send to every executor.
@@ -180,6 +180,7 @@ def _linked(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         centres *= 16
 
 
+@in_small_batches
 def deduplicate_lines(documents: DataFrame, drop_emptied: bool = False) -> DataFrame:
     """``documents`` with one line of each group of near-identical lines left.
 

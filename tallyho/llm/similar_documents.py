@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import components
-from tallyho.llm.tables import small_side, stored
+from tallyho.llm.tables import in_small_batches, small_side, stored
 from tallyho.llm.words import chunks, mix, text_bytes, word_hashes
 
 #: A block of one family holds about so many shingles and so many sets.
@@ -173,6 +173,7 @@ def _verify(percent: int):
     return run
 
 
+@in_small_batches
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: ``doc_id``, ``row_key``, ``n_shingles`` and ``component_id``.
 

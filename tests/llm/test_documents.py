@@ -21,7 +21,7 @@ from tallyho.llm.language_model import LogBilinear, score_texts
 from tallyho.llm.line_dedup import deduplicate_lines, similar
 from tallyho.llm.packing import encoder, pack_documents
 from tallyho.llm.sharding import shard_documents, shard_of
-from tallyho.llm.similar_documents import one_of_each, similar_documents
+from tallyho.llm.similar_documents import _describe, one_of_each, similar_documents
 
 LOWER = {65 + i: 97 + i for i in range(26)}
 
@@ -66,6 +66,23 @@ def test_small_sets_lose_no_link(spark):
     assert all(found[i] == i - i % 2 for i in found) and len(found) == len(rows)
 
 
+def test_python_gets_few_texts_at_once(spark, monkeypatch):
+    def checked(words, percent):
+        def run(batches):
+            def small():
+                for batch in batches:
+                    assert len(batch) <= 1000
+                    yield batch
+            yield from _describe(words, percent)(small())
+        return run
+    monkeypatch.setattr("tallyho.llm.similar_documents._describe", checked)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    docs = spark.range(2500).selectExpr("id AS doc_id", "concat('text ', id) AS text").coalesce(1)
+    assert similar_documents(docs).filter("component_id = doc_id").count() == 2500
+    assert spark.conf.get(key) == before
+
+
 def test_special_tokens_match_the_tokenizer():
     encode = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Texts made up for the test.
