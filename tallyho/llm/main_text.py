@@ -1,11 +1,16 @@
 """The main text of web pages.
 
 A page is cut into blocks of text.  Where the markup says which part is the
-article, that part without its notices, forms and comments is the main text.
-Elsewhere the site decides: the words of a host's pages form one token stream,
-its suffixes are brought together by their first tokens, and a run of tokens
-that occurs on distinct pages is boilerplate.  What remains of such a page are
-its unique runs.
+article, only that part without its notices, forms and comments is read on.
+Then the site decides: the words of a host's pages form one token stream, its
+suffixes are brought together by their first tokens, and runs of tokens that
+recur on distinct pages are boilerplate.  What remains of a page is its main
+text.
+
+How often a run must recur depends on the markup.  Without an article, two
+pages are enough.  Articles quote each other and share passages, so there only
+a run on most of the site's pages is boilerplate, such as a notice that no
+class name marks.
 """
 
 from __future__ import annotations
@@ -15,13 +20,21 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.tables import stored
+from tallyho.llm.columns import let
+from tallyho.llm.tables import small_side, stored
 
 #: Tokens that a run on two pages must have to be boilerplate.
 RUN = 8
+#: Different articles that a site must have for its runs to be judged by how
+#: many of them they are on.
+SITE_PAGES = 10
+#: Articles of one site whose runs are first counted together, and how many such
+#: bundles a task gets on a large table.
+BUNDLE = 100
+TASK_BUNDLES = 20
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title", "textarea", "noscript", "template", "iframe", "svg")}
@@ -111,16 +124,70 @@ def blocks(page: str) -> list[tuple[str, str, bool]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every page's blocks, only those of the article if the page is ``marked``."""
     for batch in batches:
-        article, page = [], []
+        marked, texts = [], []
         for value in batch.column("html"):
             found = blocks(value.as_py() or "")
-            marked = [text for text, inside in found if inside]
-            article.append("\n".join(marked) if marked else None)
-            page.append(None if marked else [text for text, _ in found])
+            article = [text for text, inside in found if inside]
+            marked.append(bool(article))
+            texts.append(article or [text for text, _ in found])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array(article, pa.string()), pa.array(page, pa.list_(pa.string()))],
-            ["page_id", "url", "article", "blocks"])
+            [batch.column("page_id"), batch.column("url"), pa.array(marked, pa.bool_()), pa.array(texts, pa.list_(pa.string()))],
+            ["page_id", "url", "marked", "blocks"])
+
+
+def _start(words: Column, at: Column) -> Column:
+    """The first tokens, hashed, of the suffix at a position counted from 0."""
+    return F.xxhash64(F.slice(words, at + 1, RUN))
+
+
+def _outside(words: Column, starts: Column) -> Column:
+    """The words that no run from one of these positions covers."""
+    return F.filter(words, lambda w, i: ~F.exists(starts, lambda s: (s <= i) & (i < s + RUN)))
+
+
+def _full_runs(words: Column) -> Column:
+    """The positions of a block that a whole run follows."""
+    return F.when(F.size(words) >= RUN, F.sequence(F.lit(0), F.size(words) - RUN)).otherwise(F.array().cast("array<int>"))
+
+
+def _site_runs(articles: DataFrame) -> DataFrame:
+    """``host`` and ``site_runs``, the starts of the runs that are on more than
+    half of a site's different articles.
+
+    Such a run is on more than its share of pages in one bundle of them at
+    least.  So runs are counted within bundles first, where each page is sent
+    once, as two bytes a word.  Only the few runs found there are counted over
+    the whole site, by their words.
+    """
+    keys = stored(articles.select("host", "page_key", "page_id"), "article-keys")
+    sites = (keys.groupBy("host").agg(F.count_distinct("page_key").alias("pages")).filter(F.col("pages") >= SITE_PAGES)
+             .withColumn("bundles", F.ceil(F.col("pages") / BUNDLE)))
+    sites = small_side(stored(sites, "sites"))
+    copied = small_side(stored(keys.groupBy("page_key").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+                               .filter("copies > 1").select("page_key", "first"), "copied-articles"))
+    different = articles.join(copied, "page_key", "left").filter("first is null or page_id = first").join(sites, "host")
+
+    def short(words: Column) -> Column:
+        return F.transform(words, lambda word: F.shiftright(F.hash(word), 16).cast("short"))
+
+    def starts(words: Column) -> Column:
+        return F.transform(_full_runs(words), lambda at: _start(words, at))
+
+    partitions = max(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")), (sites.agg(F.sum("bundles")).first()[0] or 0) // TASK_BUNDLES)
+    sent = (different.select("host", "pages", "bundles", F.pmod("page_key", "bundles").alias("bundle"),
+                             F.transform("blocks", lambda block: short(F.split(block, " "))).alias("blocks"))
+            .repartition(partitions, "host", "bundle"))
+    frequent = (sent.withColumn("short_start", F.explode(F.array_distinct(F.flatten(F.transform("blocks", starts)))))
+                .groupBy("host", "bundle", "short_start", "pages", "bundles").agg(F.count("*").alias("found"))
+                .filter("2 * found * bundles > pages").select("host", "short_start").distinct())
+    frequent = small_side(stored(frequent, "frequent-runs"))
+    both = F.flatten(F.transform("blocks", lambda block: let(
+        F.split(block, " "), lambda words: F.arrays_zip(let(short(words), starts), starts(words)))))
+    return (different.select("host", "page_key", "pages", F.inline(both).alias("short_start", "start"))
+            .join(frequent, ["host", "short_start"]).groupBy("host", "start", "pages").agg(F.count_distinct("page_key").alias("found"))
+            .filter("2 * found > pages").groupBy("host").agg(F.collect_set("start").alias("site_runs")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -129,16 +196,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks are joined by line breaks in page order; inside a block white space
     is one space.  A page without main text, such as a NULL one, has an empty
     text.  Pages of a site with the same blocks, such as repeated rows or copies
-    under another id, never make each other's text boilerplate.  A page without a URL belongs to a site of its own with
-    all such pages.  Other columns are ignored; an empty table gives an empty
+    under another id, never make each other's text boilerplate.  Pages without a
+    URL belong to one site.  Other columns are ignored; an empty table gives an empty
     result.
     """
     parsed = stored(pages.select("page_id", "url", "html")
-                    .mapInArrow(_parse, "page_id long, url string, article string, blocks array<string>"), "page-blocks")
+                    .mapInArrow(_parse, "page_id long, url string, marked boolean, blocks array<string>"), "page-blocks")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     # Pages of a host with the same blocks are one page: copies of an article
     # don't make it boilerplate.
-    unmarked = parsed.filter("blocks is not null").withColumn("host", host).withColumn("page_key", F.xxhash64("host", "blocks"))
+    keyed = parsed.withColumn("host", host).withColumn("page_key", F.xxhash64("host", "blocks"))
+    articles, unmarked = keyed.filter("marked"), keyed.filter("not marked")
     tokens = (unmarked.dropDuplicates(["page_key"]).select("page_key", "host", F.posexplode("blocks").alias("block", "text"))
               .select("page_key", "host", "block", F.split("text", " ").alias("words")))
     # A suffix is known by its first tokens: equal neighbours of the suffix
@@ -150,11 +218,18 @@ def main_text(pages: DataFrame) -> DataFrame:
               .filter("a != b").select("host", "start"))
     covered = (suffixes.join(shared, ["host", "start"]).groupBy("page_key", "block")
                .agg(F.collect_set("at").alias("starts")))
-    unique = F.filter("words", lambda w, i: ~F.exists("starts", lambda s: (s <= i) & (i < s + RUN)))
+    unique = _outside(F.col("words"), F.col("starts"))
     runs = (tokens.join(covered, ["page_key", "block"], "left")
             .select("page_key", "block", F.array_join(F.when(F.col("starts").isNull(), F.col("words")).otherwise(unique), " ").alias("text"))
             .filter("text != ''").groupBy("page_key")
             .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block", "text"))), lambda b: b["text"]), "\n").alias("runs")))
-    return (parsed.filter("blocks is null").select("page_id", "url", F.coalesce("article", F.lit("")).alias("text"))
+
+    def own(block: Column) -> Column:
+        return let(F.split(block, " "), lambda words: F.array_join(let(
+            F.filter(_full_runs(words), lambda at: F.array_contains("site_runs", _start(words, at))), lambda starts: _outside(words, starts)), " "))
+
+    kept = F.when(F.col("site_runs").isNull(), F.col("blocks")).otherwise(F.filter(F.transform("blocks", own), lambda text: text != ""))
+    site_runs = small_side(stored(_site_runs(articles), "site-runs"))
+    return (articles.join(site_runs, "host", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
             .union(unmarked.join(runs, "page_key", "left").select("page_id", "url", F.coalesce("runs", F.lit(""))))
             .withColumn("n_chars", F.char_length("text").cast("long")))

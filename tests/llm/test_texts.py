@@ -6,7 +6,9 @@ import os
 import random
 
 import numpy as np
+import pytest
 
+from tallyho.llm import main_text as main_text_module
 from tallyho.llm.main_text import blocks, main_text
 from tallyho.llm.quality import isotonic, score_quality
 from tallyho.llm.token_counts import PieceCounts, SegmentTree, count_tokens, recount_tokens
@@ -38,6 +40,24 @@ def test_copied_pages_without_markup_keep_their_text(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == [(1, story), (2, story), (3, "other news"), (4, story), (5, story)]
 
 
+@pytest.mark.parametrize("bundle", [100, 4])
+def test_a_notice_on_most_articles_of_a_site_is_boilerplate(spark, monkeypatch, bundle):
+    # Pages made up for the test.  No class name marks the notice; fewer than half of the articles quote the passage.
+    monkeypatch.setattr(main_text_module, "BUNDLE", bundle)
+    notice = "please support our small paper with a gift of any size today"
+    quote = "we shall build the bridge before the winter comes to the valley"
+    rows, want = [], []
+    for site, pages in (("a", 12), ("b", 9)):
+        for i in range(pages):
+            own = f"Summary\nstory {i} of site {site}" + f"\n{quote}" * (i % 3 == 0)
+            body = "".join(f"<p>{text}</p>" for text in [*own.split("\n"), *[notice] * (i != 5)])
+            rows += [(100 * (site == "b") + i, f"http://{site}.org/{i}", f"<article>{body}</article>")]
+            want += [(rows[-1][0], own if site == "a" or i == 5 else f"{own}\n{notice}")]
+    copies = [(1000 + i, "http://a.org/copy", rows[5][2]) for i in range(30)]
+    found = main_text(spark.createDataFrame(rows + copies, "page_id long, url string, html string")).collect()
+    assert sorted((r["page_id"], r["text"]) for r in found) == sorted(want + [(i, want[5][1]) for i, _, _ in copies])
+
+
 def test_end_tags_may_be_left_out():
     # Markup made up for the test.
     cases = {"<article><p class=ad>Buy now<p>Real text here.<p>More text.</article>": ["Real text here.", "More text."],
